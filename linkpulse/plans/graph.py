@@ -88,3 +88,66 @@ def pagerank_top_pages_query(spark: SparkSession, data_dir: str, rounds: int = D
     ranks = graph.pagerank(link_edges(spark, data_dir), rounds=rounds)
     return top_n(ranks, [F.desc("rank"), F.asc("node")], n, rank_col="rank_no").select(
         "rank_no", "node", "rank")
+
+
+# -- DuckDB statements of what the queries return (tables are views by name) ----
+
+_WS = r"[\t\n\x0B\f\r\x{85}\pZ]"
+LINK_EDGES_SQL = rf"""
+parsed AS (
+  SELECT line, regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS t FROM web_links),
+toks AS (
+  SELECT line, t, regexp_split_to_array(t, '{_WS}+') AS a FROM parsed
+  WHERE t <> '' AND NOT starts_with(t, '#')),
+edges AS (SELECT a[1] AS src, a[2] AS dst FROM toks WHERE len(a) >= 2)"""
+
+PAGE_OUT_LINKS_SQL = f"""
+WITH {LINK_EDGES_SQL}
+SELECT src, list_sort(list(dst)) AS neighbors, count(*) AS out_degree FROM edges GROUP BY src
+"""
+
+BAD_LINK_LINES_SQL = f"""
+WITH {LINK_EDGES_SQL}
+SELECT line FROM toks WHERE len(a) < 2
+"""
+
+RANK_CONTRIBUTIONS_SQL = f"""
+WITH {LINK_EDGES_SQL}
+SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS contribution FROM edges
+"""
+
+
+def _pagerank_sql(edges_cte: str, rounds: int, node_alias: str = "node") -> str:
+    """Unrolled rounds: each one joins the previous ranks to the edges."""
+    parts = [edges_cte,
+             "deg AS (SELECT src, count(*) AS d FROM edges GROUP BY src)",
+             "r0 AS (SELECT DISTINCT src AS node, 1.0::DOUBLE AS rank FROM edges)"]
+    for i in range(1, rounds + 1):
+        parts.append(
+            f"r{i} AS (SELECT e.dst AS node, 0.15 + 0.85 * sum(r.rank / deg.d) AS rank "
+            f"FROM edges e JOIN deg ON e.src = deg.src JOIN r{i - 1} r ON e.src = r.node "
+            f"GROUP BY e.dst)")
+    return "WITH " + ",\n".join(parts) + f"\nSELECT node AS {node_alias}, rank FROM r{rounds}\n"
+
+
+PAGERANK_SQL = _pagerank_sql(LINK_EDGES_SQL.strip(), DEFAULT_ROUNDS)
+
+MENTION_RANK_SQL = _pagerank_sql(
+    "edges AS (SELECT user1 AS src, user2 AS dst FROM interactions "
+    "WHERE interaction = 'MT' AND user1 IS NOT NULL AND user2 IS NOT NULL)",
+    DEFAULT_ROUNDS, "user_id")
+
+PAGERANK_TOP_PAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rank DESC, node) AS INTEGER) AS rank_no, node, rank
+FROM ({PAGERANK_SQL}) ORDER BY rank DESC, node LIMIT 10
+"""
+
+ORACLES = {
+    "pagerank": PAGERANK_SQL,
+    "pagerank_partitioned": PAGERANK_SQL,
+    "page_out_links": PAGE_OUT_LINKS_SQL,
+    "bad_link_lines": BAD_LINK_LINES_SQL,
+    "rank_contributions": RANK_CONTRIBUTIONS_SQL,
+    "mention_rank": MENTION_RANK_SQL,
+    "pagerank_top_pages": PAGERANK_TOP_PAGES_SQL,
+}

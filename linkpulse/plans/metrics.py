@@ -50,3 +50,51 @@ def merge_partial_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_value(reports(spark, data_dir), ["component", "worker"], "total",
                           ["reported_at", "report_id"])
     return latest.groupBy("component").agg(F.sum("total").cast("long").alias("total"))
+
+
+# -- DuckDB statements of what the queries return (tables are views by name) ----
+
+_REPORTS = """rep AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY report_id) AS rn FROM worker_metrics) WHERE rn = 1)"""
+
+COUNTER_RATE_SQL = f"""
+WITH {_REPORTS},
+l AS (
+  SELECT report_id, worker, component, uptime, total,
+         lag(uptime) OVER w AS pu, lag(total) OVER w AS pt
+  FROM rep WINDOW w AS (PARTITION BY worker, component ORDER BY reported_at, report_id)),
+d AS (
+  SELECT report_id, worker, component,
+         CASE WHEN pu IS NULL OR uptime <= pu THEN total ELSE total - pt END AS delta,
+         CASE WHEN pu IS NULL OR uptime <= pu THEN uptime ELSE uptime - pu END AS span
+  FROM l)
+SELECT report_id, worker, component, CAST(delta AS BIGINT) AS delta,
+       CASE WHEN span = 0 THEN NULL ELSE delta::DOUBLE / span END AS rate
+FROM d
+"""
+
+THROUGHPUT_SUMMARY_SQL = f"""
+WITH {_REPORTS}
+SELECT component, CAST(sum(acked) AS BIGINT) AS acked, CAST(sum(failed) AS BIGINT) AS failed,
+       CASE WHEN sum(acked) FILTER (WHERE avg_latency IS NOT NULL) = 0 THEN NULL
+            ELSE sum(avg_latency * acked) FILTER (WHERE avg_latency IS NOT NULL)
+                 / sum(acked) FILTER (WHERE avg_latency IS NOT NULL) END AS avg_latency
+FROM rep GROUP BY component
+"""
+
+MERGE_PARTIAL_COUNTS_SQL = f"""
+WITH {_REPORTS},
+latest AS (
+  SELECT component, worker, total,
+         row_number() OVER (PARTITION BY component, worker
+                            ORDER BY reported_at DESC, report_id DESC) AS rn
+  FROM rep)
+SELECT component, CAST(sum(total) AS BIGINT) AS total FROM latest WHERE rn = 1 GROUP BY component
+"""
+
+ORACLES = {
+    "counter_rate": COUNTER_RATE_SQL,
+    "throughput_summary": THROUGHPUT_SUMMARY_SQL,
+    "merge_partial_counts": MERGE_PARTIAL_COUNTS_SQL,
+}

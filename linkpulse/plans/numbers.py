@@ -138,3 +138,113 @@ def latency_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_summary_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency_stats(read_table(spark, data_dir, "latency_samples"), exact=False)
+
+
+# -- DuckDB statements of what the queries return (tables are views by name) ----
+
+_ORD = """ord AS (
+  SELECT row_number() OVER (ORDER BY received_at, msgid) AS ordinal, msgid, value, ts, received_at
+  FROM number_stream)"""
+
+STATEFUL_RUNNING_SUM_SQL = f"""
+WITH {_ORD}
+SELECT ordinal, msgid, value,
+       CAST(sum(coalesce(value, 0)) OVER (ORDER BY ordinal ROWS UNBOUNDED PRECEDING) AS BIGINT)
+         AS running_sum
+FROM ord
+"""
+
+
+def _count_windows_sql(size: int, slide: int) -> str:
+    return f"""
+WITH {_ORD},
+ks AS (SELECT unnest(range(1, (SELECT count(*) FROM ord) // {slide} + 1)) AS k)
+SELECT CAST(k AS BIGINT) AS window_no, count(*) AS rows,
+       CAST(coalesce(sum(value), 0) AS BIGINT) AS sum
+FROM ks JOIN ord ON ordinal BETWEEN greatest(1, k * {slide} - {size - 1}) AND k * {slide}
+GROUP BY k
+"""
+
+
+SLIDING_COUNT_WINDOW_SUM_SQL = _count_windows_sql(30, 10)
+
+TUMBLING_COUNT_AVERAGE_SQL = f"""
+WITH w AS ({SLIDING_COUNT_WINDOW_SUM_SQL}),
+b AS (SELECT (window_no - 1) // 3 + 1 AS block_no, count(*) AS n, sum(sum) AS t FROM w GROUP BY 1)
+SELECT CAST(block_no AS BIGINT) AS block_no,
+       CAST(CASE WHEN t >= 0 THEN t // 3 ELSE -((-t) // 3) END AS BIGINT) AS avg
+FROM b WHERE n = 3
+"""
+
+CUMULATIVE_WINDOW_SUM_SQL = f"""
+WITH w AS ({_count_windows_sql(5, 3)})
+SELECT window_no, sum AS window_sum,
+       CAST(sum(sum) OVER (ORDER BY window_no ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM w
+"""
+
+WATERMARKED_WINDOW_SUM_SQL = """
+WITH o AS (
+  SELECT ts, value, epoch_us(ts) AS t,
+         max(epoch_us(ts)) OVER (ORDER BY received_at, msgid
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM number_stream),
+w AS (
+  SELECT value, seen, (t // 3000000) * 3000000 AS s, t FROM o WHERE value IS NOT NULL
+  UNION ALL
+  SELECT value, seen, (t // 3000000) * 3000000 - 3000000 AS s, t FROM o WHERE value IS NOT NULL)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS sum
+FROM w WHERE t < s + 5000000 AND (seen IS NULL OR s + 5000000 > seen - 5000000)
+GROUP BY s
+"""
+
+DURATION_WINDOW_COUNT_SQL = """
+WITH b AS (SELECT (epoch_us(ts) // 3000000) * 3000000 AS s FROM number_stream WHERE ts IS NOT NULL),
+w AS (SELECT s FROM b UNION ALL SELECT s - 3000000 FROM b)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 6000000) AS window_end,
+       count(*) AS count
+FROM w GROUP BY s
+"""
+
+SEQUENCE_CHECK_SQL = """
+WITH RECURSIVE o AS (
+  SELECT source_id, msgid, seq,
+         row_number() OVER (PARTITION BY source_id ORDER BY received_at, msgid) AS rn
+  FROM number_stream),
+r(source_id, rn, msgid, seq, expected) AS (
+  SELECT source_id, rn, msgid, seq, CAST(0 AS BIGINT) FROM o WHERE rn = 1
+  UNION ALL
+  SELECT o.source_id, o.rn, o.msgid, o.seq,
+         CASE WHEN r.seq = r.expected THEN r.expected + 1 ELSE r.expected END
+  FROM r JOIN o ON o.source_id = r.source_id AND o.rn = r.rn + 1)
+SELECT source_id, msgid, seq, expected FROM r WHERE seq <> expected
+"""
+
+LATENCY_SUMMARY_SQL = """
+WITH v AS (
+  SELECT (epoch_us(ts) // 30000000) * 30000000 AS s, latency FROM latency_samples
+  WHERE latency IS NOT NULL),
+r AS (
+  SELECT s, latency, row_number() OVER (PARTITION BY s ORDER BY latency) AS rn,
+         count(*) OVER (PARTITION BY s) AS n
+  FROM v)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 30000000) AS window_end,
+       CAST(count(*) AS BIGINT) AS n,
+       min(latency) FILTER (WHERE rn * 100 >= n * 99) AS p99,
+       min(latency) FILTER (WHERE rn * 1000 >= n * 999) AS p999,
+       min(latency) AS min, max(latency) AS max, avg(latency) AS mean,
+       stddev_pop(latency) AS stddev
+FROM r GROUP BY s
+"""
+
+ORACLES = {
+    "stateful_running_sum": STATEFUL_RUNNING_SUM_SQL,
+    "sliding_count_window_sum": SLIDING_COUNT_WINDOW_SUM_SQL,
+    "tumbling_count_average": TUMBLING_COUNT_AVERAGE_SQL,
+    "cumulative_window_sum": CUMULATIVE_WINDOW_SUM_SQL,
+    "watermarked_window_sum": WATERMARKED_WINDOW_SUM_SQL,
+    "duration_window_count": DURATION_WINDOW_COUNT_SQL,
+    "sequence_check": SEQUENCE_CHECK_SQL,
+    "latency_summary": LATENCY_SUMMARY_SQL,
+}

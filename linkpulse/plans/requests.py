@@ -116,3 +116,67 @@ def exclamation_replies(reqs: DataFrame, suffix: str = "!", times: int = 1) -> D
 
 def exclamation_replies_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclamation_replies(requests(spark, data_dir, "exclamation"))
+
+
+# -- DuckDB statements of what the queries return (tables are views by name) ----
+
+_REACH = """
+posters AS (SELECT DISTINCT url, user_id FROM (SELECT unnest(urls) AS url, user_id FROM tweets)
+            WHERE url IS NOT NULL),
+fl AS (SELECT DISTINCT user_id, f FROM (SELECT user_id, unnest(followers) AS f FROM followers)
+       WHERE f IS NOT NULL),
+aud AS (SELECT DISTINCT p.url, fl.f FROM posters p JOIN fl ON p.user_id = fl.user_id),
+reach AS (SELECT p.url, count(DISTINCT p.user_id) AS posters,
+                 (SELECT count(*) FROM aud WHERE aud.url = p.url) AS reach
+          FROM posters p GROUP BY p.url)"""
+
+URL_REACH_ALL_SQL = f"""
+WITH {_REACH}
+SELECT url, posters, CAST(reach AS BIGINT) AS reach FROM reach
+"""
+
+TOP_REACH_URLS_SQL = f"""
+WITH {_REACH}
+SELECT CAST(row_number() OVER (ORDER BY reach DESC, url) AS INTEGER) AS rank, url,
+       CAST(reach AS BIGINT) AS reach
+FROM reach ORDER BY reach DESC, url LIMIT 10
+"""
+
+URL_REACH_SQL = f"""
+WITH {_REACH}
+SELECT r.request_id, r.args AS url, CAST(coalesce(reach.reach, 0) AS BIGINT) AS reach
+FROM drpc_requests r LEFT JOIN reach ON r.args = reach.url
+WHERE r.func = 'reach'
+"""
+
+_WS = r"[\t\n\x0B\f\r\x{85}\pZ]"
+_COUNTS = f"""wc AS (SELECT word, count(*) AS count FROM
+  (SELECT unnest(list_filter(regexp_split_to_array(text, '{_WS}+'), lambda x: x <> '')) AS word FROM tweets)
+  GROUP BY word),
+pieces AS (SELECT request_id, unnest(list_filter(string_split(args, ' '), lambda x: x <> '')) AS word
+           FROM drpc_requests WHERE func = 'words' AND args IS NOT NULL)"""
+
+WORD_REQUEST_SUMS_SQL = f"""
+WITH {_COUNTS},
+s AS (SELECT p.request_id, sum(wc.count) AS s FROM pieces p JOIN wc ON p.word = wc.word GROUP BY 1)
+SELECT r.request_id, CAST(coalesce(s.s, 0) AS BIGINT) AS sum
+FROM drpc_requests r LEFT JOIN s ON r.request_id = s.request_id WHERE r.func = 'words'
+"""
+
+WORD_REQUEST_LOOKUP_SQL = f"""
+WITH {_COUNTS}
+SELECT p.request_id, p.word, wc.count FROM pieces p JOIN wc ON p.word = wc.word
+"""
+
+EXCLAMATION_REPLIES_SQL = """
+SELECT request_id, args || '!' AS reply FROM drpc_requests WHERE func = 'exclamation'
+"""
+
+ORACLES = {
+    "url_reach": URL_REACH_SQL,
+    "url_reach_all": URL_REACH_ALL_SQL,
+    "top_reach_urls": TOP_REACH_URLS_SQL,
+    "word_request_sums": WORD_REQUEST_SUMS_SQL,
+    "word_request_lookup": WORD_REQUEST_LOOKUP_SQL,
+    "exclamation_replies": EXCLAMATION_REPLIES_SQL,
+}

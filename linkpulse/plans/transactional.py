@@ -94,3 +94,74 @@ def batch_word_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_histogram_query(spark: SparkSession, data_dir: str,
                                size: int = BUCKET_SIZE) -> DataFrame:
     return count_histogram(batch_word_totals_query(spark, data_dir), "count", size)
+
+
+# -- DuckDB statements of what the queries return (tables are views by name) ----
+
+_APPLIED = """applied AS (
+  SELECT * FROM word_batches w
+  WHERE attempt = (SELECT min(attempt) FROM word_batches x WHERE x.batch_id = w.batch_id))"""
+
+_CHANGELOG = f"""{_APPLIED},
+per AS (SELECT batch_id, word, count(*) AS n FROM applied WHERE word IS NOT NULL GROUP BY 1, 2),
+cl AS (
+  SELECT batch_id, word, n,
+         CAST(sum(n) OVER (PARTITION BY word ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT)
+           AS count
+  FROM per)"""
+
+TRANSACTIONAL_WORD_COUNTS_SQL = f"""
+WITH {_CHANGELOG}
+SELECT batch_id, word, count, CAST(CASE WHEN count - n > 0 THEN count - n END AS BIGINT) AS prev_count
+FROM cl
+"""
+
+_DELTAS = f"""{_CHANGELOG},
+ev AS (
+  SELECT batch_id, count // 10 AS bucket, 1 AS d FROM cl WHERE count - n = 0
+  UNION ALL
+  SELECT batch_id, count // 10, 1 FROM cl WHERE count - n > 0 AND count // 10 <> (count - n) // 10
+  UNION ALL
+  SELECT batch_id, (count - n) // 10, -1 FROM cl
+  WHERE count - n > 0 AND count // 10 <> (count - n) // 10),
+deltas AS (SELECT batch_id, CAST(bucket AS BIGINT) AS bucket, CAST(sum(d) AS BIGINT) AS delta
+           FROM ev GROUP BY 1, 2)"""
+
+TRANSACTIONAL_BUCKET_DELTAS_SQL = f"""
+WITH {_DELTAS}
+SELECT batch_id, bucket, delta FROM deltas
+"""
+
+TRANSACTIONAL_HISTOGRAM_SQL = f"""
+WITH {_DELTAS}
+SELECT batch_id, bucket,
+       CAST(sum(delta) OVER (PARTITION BY bucket ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT)
+         AS count
+FROM deltas
+"""
+
+TRANSACTIONAL_GLOBAL_COUNT_SQL = f"""
+WITH {_APPLIED},
+per AS (SELECT batch_id, count(*) AS n FROM applied GROUP BY batch_id)
+SELECT batch_id, CAST(sum(n) OVER (ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM per
+"""
+
+BATCH_WORD_TOTALS_SQL = f"""
+WITH {_APPLIED}
+SELECT word, count(*) AS count FROM applied WHERE word IS NOT NULL GROUP BY word
+"""
+
+WORD_COUNT_HISTOGRAM_SQL = f"""
+SELECT CAST(count // 10 AS BIGINT) AS bucket, count(*) AS n_keys
+FROM ({BATCH_WORD_TOTALS_SQL}) GROUP BY 1
+"""
+
+ORACLES = {
+    "transactional_word_counts": TRANSACTIONAL_WORD_COUNTS_SQL,
+    "transactional_bucket_deltas": TRANSACTIONAL_BUCKET_DELTAS_SQL,
+    "transactional_histogram": TRANSACTIONAL_HISTOGRAM_SQL,
+    "transactional_global_count": TRANSACTIONAL_GLOBAL_COUNT_SQL,
+    "batch_word_totals": BATCH_WORD_TOTALS_SQL,
+    "word_count_histogram": WORD_COUNT_HISTOGRAM_SQL,
+}

@@ -175,13 +175,13 @@ def post_hashtags(df: DataFrame) -> DataFrame:
 
 
 def rolling_counts(items: DataFrame, key: str, length: str = "300 seconds",
-                   every: str = "60 seconds", origin=None) -> DataFrame:
+                   every: str = "60 seconds", origin_us: int | None = None) -> DataFrame:
     """``(window_end, key, count, actual_seconds)`` every ``every`` over the last ``length``.
 
     A key is reported while its count is positive and once more, at 0, at the
     first report after it drops out. ``actual_seconds`` is how much of the
     window lies after ``origin`` (default: the earliest time floored to
-    ``every``), capped at the window length.
+    ``every``, in epoch microseconds), capped at the window length.
     """
     every_us = to_micros(every)
     length_us = (to_micros(length) // every_us) * every_us
@@ -191,13 +191,8 @@ def rolling_counts(items: DataFrame, key: str, length: str = "300 seconds",
     dropped = (nxt.join(positive.select("window_end", key), ["window_end", key], "left_anti")
                .withColumn("count", F.lit(0).cast("long")))
     out = positive.unionByName(dropped)
-    if origin is None:
-        first = items.agg(F.min("created_at").alias("t")).collect()[0]["t"]
-        origin_us = None if first is None else (
-            (int(first.timestamp() * 1_000_000) // every_us) * every_us)
-    else:
-        origin_us = to_micros(origin) if isinstance(origin, (int, str)) else int(
-            origin.timestamp() * 1_000_000)
+    if origin_us is None:
+        origin_us = earliest_micros(items, "created_at", every_us)
     if origin_us is None:
         return out.withColumn("actual_seconds", F.lit(None).cast("long"))
     since = (F.unix_micros("window_end") - F.lit(origin_us)) / F.lit(1_000_000)
@@ -205,6 +200,12 @@ def rolling_counts(items: DataFrame, key: str, length: str = "300 seconds",
     return out.withColumn("actual_seconds", actual.cast("long"))
 
 
+def earliest_micros(df: DataFrame, ts: str, floor_us: int) -> int | None:
+    """The earliest ``ts`` in epoch microseconds, floored to ``floor_us`` (one scalar)."""
+    first = df.agg(F.min(F.unix_micros(F.col(ts))).alias("t")).collect()[0]["t"]
+    return None if first is None else (int(first) // floor_us) * floor_us
+
+
 def running_word_occurrences(df: DataFrame) -> DataFrame:
     """``(id, pos, word, count)``: each raw word occurrence with its count so far.
 
@@ -317,8 +318,8 @@ def skewed_trending_words_query(spark: SparkSession, data_dir: str, length: str
 
 def rolling_hashtag_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     df = posts(spark, data_dir)
-    first = df.agg(F.min("created_at").alias("t")).collect()[0]["t"]
-    out = rolling_counts(post_hashtags(df), "tag", origin=first)
+    origin = earliest_micros(df, "created_at", to_micros("60 seconds"))
+    out = rolling_counts(post_hashtags(df), "tag", origin_us=origin)
     return out.select("window_end", "tag", "count", "actual_seconds")
 
 
@@ -360,3 +361,209 @@ def peek_posts(df: DataFrame):
 def peek_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     observed, _ = peek_posts(posts(spark, data_dir))
     return observed
+
+
+# -- DuckDB statements of what the queries return (tables are views by name) ----
+
+_TOKENS_EXPR = ("list_filter(string_split(lower(regexp_replace(regexp_replace(text, "
+                "'[!-/:-@\\[-`{-~]', ' ', 'g'), '[\\r\\n]', '', 'g')), ' '), lambda x: length(x) >= 1)")
+_WS = r"[\t\n\x0B\f\r\x{85}\pZ]"
+_RAW_WORDS_EXPR = f"list_filter(regexp_split_to_array(text, '{_WS}+'), lambda x: x <> '')"
+_STOP_LIST = "[" + ", ".join(f"'{w}'" for w in ENGLISH_STOP_WORDS) + "]"
+
+TWEET_TOKENS_SQL = f"""
+WITH t AS (SELECT id, {_TOKENS_EXPR} AS l FROM tweets)
+SELECT id, CAST(i - 1 AS INTEGER) AS pos, l[i] AS word
+FROM t, LATERAL (SELECT unnest(range(1, len(l) + 1)) AS i)
+"""
+
+_TAG_LIST = "list_filter(string_split(tags, '#'), lambda x: x <> '')"
+CONTROL_TAG_SETS_SQL = f"""
+WITH c AS (SELECT control_id, set_at, {_TAG_LIST} AS l FROM controls
+           WHERE source = 'hashtags' AND tags IS NOT NULL)
+SELECT control_id, set_at, list_filter(l, lambda x, i: list_position(l, x) = i) AS tags FROM c
+"""
+
+_SETTINGS = f"""
+tc AS (SELECT set_at, control_id, {_TAG_LIST} AS l FROM controls
+       WHERE source = 'hashtags' AND tags IS NOT NULL),
+hc AS (SELECT set_at, control_id, list_filter(l, lambda x, i: list_position(l, x) = i) AS tags FROM tc),
+fc AS (SELECT set_at, control_id, fcount FROM controls
+       WHERE source = 'friendscount' AND fcount IS NOT NULL),
+settings AS (
+  SELECT t.*,
+    coalesce((SELECT arg_max(hc.tags, epoch_us(hc.set_at)::HUGEINT * 1000000000 + hc.control_id)
+              FROM hc WHERE hc.set_at <= t.created_at), []::VARCHAR[]) AS cur_tags,
+    coalesce((SELECT arg_max(fc.fcount, epoch_us(fc.set_at)::HUGEINT * 1000000000 + fc.control_id)
+              FROM fc WHERE fc.set_at <= t.created_at), 300000) AS friend_limit
+  FROM tweets t),
+selected AS (
+  SELECT * FROM settings
+  WHERE len(list_filter(hashtags, lambda h: list_contains(cur_tags, h))) > 0
+    AND friends_count IS NOT NULL AND friends_count < friend_limit)"""
+
+TWEET_CONTROL_SETTINGS_SQL = f"""
+WITH {_SETTINGS}
+SELECT id, created_at, cur_tags AS tags, CAST(friend_limit AS INTEGER) AS friend_limit FROM settings
+"""
+
+SELECTED_TWEETS_SQL = f"""
+WITH {_SETTINGS}
+SELECT id, text FROM selected
+"""
+
+_REPORT = f"""{_SETTINGS},
+wp AS (SELECT (epoch_us(created_at) // 30000000) * 30000000 AS s, id,
+              arg_min(text, received_at) AS text
+       FROM selected GROUP BY 1, 2),
+ww AS (SELECT s, id, text,
+              list_filter({_TOKENS_EXPR}, lambda x: NOT list_contains({_STOP_LIST}, x)) AS words FROM wp),
+wc AS (SELECT s, word, count(*) AS count FROM (SELECT s, unnest(words) AS word FROM ww) GROUP BY 1, 2),
+wd AS (SELECT s, count(*) AS d FROM wc GROUP BY s)"""
+
+HASHTAG_TOP_WORDS_SQL = f"""
+WITH {_REPORT},
+r AS (SELECT wc.s, word, count, d,
+             row_number() OVER (PARTITION BY wc.s ORDER BY count DESC, word) AS rank
+      FROM wc JOIN wd ON wc.s = wd.s)
+SELECT make_timestamp(s) AS window_start, CAST(rank AS INTEGER) AS rank, word, count
+FROM r WHERE rank <= d // 2
+"""
+
+HASHTAG_TOP_WORDS_ONE_PER_COUNT_SQL = f"""
+WITH {_REPORT},
+pc AS (SELECT s, count, min(word) AS word FROM wc GROUP BY s, count),
+r AS (SELECT pc.s, word, count, d, row_number() OVER (PARTITION BY pc.s ORDER BY count DESC) AS rank
+      FROM pc JOIN wd ON pc.s = wd.s)
+SELECT make_timestamp(s) AS window_start, CAST(rank AS INTEGER) AS rank, word, count
+FROM r WHERE rank <= d // 2
+"""
+
+HASHTAG_WINDOW_TWEETS_SQL = f"""
+WITH {_REPORT}
+SELECT make_timestamp(s) AS window_start, id, text FROM ww WHERE len(words) > 0
+"""
+
+TWEET_WINDOW_DEDUP_SQL = """
+SELECT make_timestamp((epoch_us(created_at) // 30000000) * 30000000) AS window_start, id,
+       arg_min(created_at, received_at) AS created_at, arg_min(user_id, received_at) AS user_id,
+       arg_min(text, received_at) AS text
+FROM tweets GROUP BY 1, 2
+"""
+
+TOP_HASHTAGS_SQL = """
+WITH p AS (SELECT DISTINCT id, unnest(hashtags) AS tag FROM tweets),
+c AS (SELECT tag, count(*) AS posts FROM p WHERE tag IS NOT NULL GROUP BY tag)
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, tag) AS INTEGER) AS rank, tag, posts
+FROM c ORDER BY posts DESC, tag LIMIT 10
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({_RAW_WORDS_EXPR}) AS word FROM tweets)
+GROUP BY word
+"""
+
+WORD_COUNT_UPPER_FILTERED_SQL = """
+WITH p AS (SELECT upper(unnest(list_filter(string_split(text, ' '), lambda x: x <> ''))) AS word
+           FROM tweets)
+SELECT word, count(*) AS count FROM p WHERE word = 'THE' GROUP BY word
+"""
+
+WORD_COUNT_MESSAGES_SQL = f"""
+SELECT word AS key, CAST(count AS VARCHAR) AS value FROM ({WORD_COUNT_SQL})
+"""
+
+RUNNING_WORD_COUNT_SQL = f"""
+WITH c AS (SELECT id, received_at, text,
+                  row_number() OVER (PARTITION BY id, received_at, text) AS copy FROM tweets),
+o AS (SELECT id, received_at, copy, l[i] AS word, i - 1 AS pos
+      FROM (SELECT *, {_RAW_WORDS_EXPR} AS l FROM c), LATERAL (SELECT unnest(range(1, len(l) + 1)) AS i))
+SELECT id, CAST(pos AS INTEGER) AS pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY received_at, id, copy, pos) AS count
+FROM o
+"""
+
+
+def _sliding_sql(items: str, key: str, slide_us: int, n_slides: int) -> str:
+    return f"""
+b AS (SELECT {key}, epoch_us(created_at) // {slide_us} AS m FROM {items} WHERE created_at IS NOT NULL),
+e AS (SELECT {key}, m + k AS e FROM b, LATERAL (SELECT unnest(range(1, {n_slides + 1})) AS k)),
+counts AS (SELECT make_timestamp(e * {slide_us}) AS window_end, e, {key}, count(*) AS count
+           FROM e GROUP BY e, {key})"""
+
+
+_WORD_ITEMS = f"tok AS (SELECT created_at, unnest({_TOKENS_EXPR}) AS word FROM tweets)"
+TRENDING_WORDS_SQL = f"""
+WITH {_WORD_ITEMS}, {_sliding_sql('tok', 'word', 3_000_000, 3)},
+r AS (SELECT window_end, word, count,
+             row_number() OVER (PARTITION BY window_end ORDER BY count DESC, word) AS rank FROM counts)
+SELECT window_end, CAST(rank AS INTEGER) AS rank, word, count FROM r WHERE rank <= 5
+"""
+
+_TAG_ITEMS = "tg AS (SELECT created_at, tag FROM (SELECT created_at, unnest(hashtags) AS tag FROM tweets) WHERE tag IS NOT NULL)"
+ROLLING_HASHTAG_COUNTS_SQL = f"""
+WITH {_TAG_ITEMS}, {_sliding_sql('tg', 'tag', 60_000_000, 5)},
+z AS (SELECT c.e + 1 AS e, c.tag FROM counts c
+      WHERE NOT EXISTS (SELECT 1 FROM counts d WHERE d.e = c.e + 1 AND d.tag = c.tag)),
+allrows AS (SELECT e, tag, count FROM counts UNION ALL SELECT e, tag, 0 FROM z),
+origin AS (SELECT (min(epoch_us(created_at)) // 60000000) * 60000000 AS o FROM tweets)
+SELECT make_timestamp(e * 60000000) AS window_end, tag, CAST(count AS BIGINT) AS count,
+       CAST(least(300, (e * 60000000 - (SELECT o FROM origin)) // 1000000) AS BIGINT) AS actual_seconds
+FROM allrows
+"""
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH {_TAG_ITEMS}, {_sliding_sql('tg', 'tag', 60_000_000, 5)},
+r AS (SELECT window_end, tag, count,
+             row_number() OVER (PARTITION BY window_end ORDER BY count DESC, tag) AS rank FROM counts)
+SELECT window_end, CAST(rank AS INTEGER) AS rank, tag, count FROM r WHERE rank <= 10
+"""
+
+TUMBLING_WORD_COUNTS_SQL = f"""
+WITH tok AS (SELECT (epoch_us(created_at) // 30000000) * 30000000 AS s, unnest({_TOKENS_EXPR}) AS word
+             FROM tweets)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 30000000) AS window_end, word,
+       count(*) AS count
+FROM tok GROUP BY s, word
+"""
+
+
+def _keyword_sql(keywords, max_rows: int) -> str:
+    from linkpulse.operators.filters import keyword_phrases
+
+    phrases = keyword_phrases(keywords)
+    conds = " OR ".join(
+        "(" + " AND ".join(f"list_contains(tk, '{t}')" for t in p) + ")" for p in phrases)
+    return f"""
+WITH t AS (SELECT received_at, id, text, {_TOKENS_EXPR} AS tk FROM tweets WHERE lang = 'en')
+SELECT replace(replace(replace(text, '\\', '\\\\'), chr(10), '\\n'), chr(13), '\\r') AS line
+FROM t WHERE {conds} ORDER BY received_at, id LIMIT {max_rows}
+"""
+
+
+KEYWORD_COLLECTOR_SQL = _keyword_sql(DEFAULT_KEYWORDS, MAX_COLLECTED)
+
+PEEK_METRICS_SQL = "SELECT * FROM tweets"
+
+ORACLES = {
+    "tweet_tokens": TWEET_TOKENS_SQL,
+    "control_tag_sets": CONTROL_TAG_SETS_SQL,
+    "tweet_control_settings": TWEET_CONTROL_SETTINGS_SQL,
+    "selected_tweets": SELECTED_TWEETS_SQL,
+    "hashtag_top_words": HASHTAG_TOP_WORDS_SQL,
+    "hashtag_top_words_one_per_count": HASHTAG_TOP_WORDS_ONE_PER_COUNT_SQL,
+    "hashtag_window_tweets": HASHTAG_WINDOW_TWEETS_SQL,
+    "tweet_window_dedup": TWEET_WINDOW_DEDUP_SQL,
+    "top_hashtags": TOP_HASHTAGS_SQL,
+    "word_count": WORD_COUNT_SQL,
+    "word_count_upper_filtered": WORD_COUNT_UPPER_FILTERED_SQL,
+    "word_count_messages": WORD_COUNT_MESSAGES_SQL,
+    "running_word_count": RUNNING_WORD_COUNT_SQL,
+    "trending_words": TRENDING_WORDS_SQL,
+    "skewed_trending_words": TRENDING_WORDS_SQL,
+    "rolling_hashtag_counts": ROLLING_HASHTAG_COUNTS_SQL,
+    "trending_hashtags": TRENDING_HASHTAGS_SQL,
+    "tumbling_word_counts": TUMBLING_WORD_COUNTS_SQL,
+    "keyword_collector": KEYWORD_COLLECTOR_SQL,
+    "peek_metrics": PEEK_METRICS_SQL,
+}

@@ -43,3 +43,37 @@ def min_max_vehicles_query(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(_least(rid, speed).alias("slowest"), _greatest(rid, speed).alias("fastest"),
                  _least(rid, eff).alias("least_efficient"),
                  _greatest(rid, eff).alias("most_efficient")))
+
+
+# -- DuckDB statements of what the queries return (tables are views by name) ----
+
+MIN_MAX_DEVICES_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY count, reading_id) AS lo,
+            row_number() OVER (PARTITION BY batch_id ORDER BY count DESC, reading_id) AS hi
+  FROM vehicle_readings)
+SELECT a.batch_id, a.reading_id AS min_reading_id, a.device_id AS min_device_id,
+       a.count AS min_count, b.reading_id AS max_reading_id, b.device_id AS max_device_id,
+       b.count AS max_count
+FROM r a JOIN r b ON a.batch_id = b.batch_id AND a.lo = 1 AND b.hi = 1
+"""
+
+
+def _pick_sql(field: str, direction: str) -> str:
+    return (f"(SELECT reading_id FROM vehicle_readings v WHERE v.batch_id = b.batch_id "
+            f"AND v.vehicle.{field} IS NOT NULL "
+            f"ORDER BY v.vehicle.{field} {direction}, reading_id LIMIT 1)")
+
+
+MIN_MAX_VEHICLES_SQL = f"""
+SELECT batch_id, {_pick_sql('max_speed', 'ASC')} AS slowest,
+       {_pick_sql('max_speed', 'DESC')} AS fastest,
+       {_pick_sql('efficiency', 'ASC')} AS least_efficient,
+       {_pick_sql('efficiency', 'DESC')} AS most_efficient
+FROM (SELECT DISTINCT batch_id FROM vehicle_readings) b
+"""
+
+ORACLES = {
+    "min_max_devices": MIN_MAX_DEVICES_SQL,
+    "min_max_vehicles": MIN_MAX_VEHICLES_SQL,
+}

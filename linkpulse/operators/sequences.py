@@ -41,9 +41,6 @@ def sequence_violations(df: DataFrame, key: str, seq: str, order: Sequence[str],
     state = state.withColumn("_q0", F.col("_q0").cast(occ.schema["_pos"].dataType))
     accepted_parts = []
     while True:
-        state = materialize(state, "sequence_state")
-        if state.limit(1).count() == 0:
-            break
         cand = (occ.join(state, key)
                 .where((F.col(seq) > F.col("_k0"))
                        & (F.col("_q0").isNull() | (F.col("_pos") > F.col("_q0"))))
@@ -64,9 +61,13 @@ def sequence_violations(df: DataFrame, key: str, seq: str, order: Sequence[str],
                   .select(key, F.col("_b._K").alias("_K"), F.col("_b._stuck").alias("_stuck")))
         ranged = cand.join(state.select(key, "_k0"), key).join(breaks, key)
         accepted = ranged.where((F.col(seq) > F.col("_k0")) & (F.col(seq) < F.col("_K")))
-        accepted_parts.append(materialize(accepted.select(key, seq, "_c"), "sequence_accepted"))
-        state = (ranged.where(~F.col("_stuck") & (F.col(seq) == F.col("_K") - 1))
-                 .select(key, F.col(seq).cast("long").alias("_k0"), F.col("_c").alias("_q0")))
+        accepted_parts.append(accepted.select(key, seq, "_c"))
+        state = materialize(
+            ranged.where(~F.col("_stuck") & (F.col(seq) == F.col("_K") - 1))
+            .select(key, F.col(seq).cast("long").alias("_k0"), F.col("_c").alias("_q0")),
+            "sequence_state")
+        if state.isEmpty():
+            break
 
     flags = occ.withColumn("_acc", F.lit(0).cast("long"))
     if accepted_parts:

@@ -14,14 +14,18 @@ from linkpulse.operators import graph
 from linkpulse.operators.ranking import top_n
 from linkpulse.session import scratch_dir
 from linkpulse.sinks.files import write_text_lines
-from linkpulse.sources.links import bad_link_lines, parse_link_lines
+from linkpulse.sources.links import bad_link_lines, classify_link_lines, parse_link_lines
 from linkpulse.sources.tables import read_table
 
 DEFAULT_ROUNDS = 10
 
 
+def link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "web_links", spread_rows=True)
+
+
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_link_lines(read_table(spark, data_dir, "web_links"))
+    return parse_link_lines(link_lines(spark, data_dir))
 
 
 def pagerank_job(lines: DataFrame, out_dir: str, rounds: int = DEFAULT_ROUNDS,
@@ -30,26 +34,28 @@ def pagerank_job(lines: DataFrame, out_dir: str, rounds: int = DEFAULT_ROUNDS,
 
     Writes ``out_dir/bad_lines`` (one-token lines, as stored) and
     ``out_dir/ranks`` (one ``'<node> has rank: <rank>.'`` line per node), and
-    returns the ranks ``(node, rank)``.
+    returns the ranks ``(node, rank)``. Lines are parsed once; the parsed lines
+    are kept (memory, then disk) only while the job runs.
     """
-    write_text_lines(bad_link_lines(lines), f"{out_dir}/bad_lines")
-    ranks = graph.pagerank(parse_link_lines(lines), rounds=rounds, num_partitions=num_partitions)
+    classified = classify_link_lines(lines).persist()
+    write_text_lines(classified.where(F.col("kind") == "bad").select("line"), f"{out_dir}/bad_lines")
+    edges = classified.where(F.col("kind") == "edge").select("src", "dst")
+    ranks = graph.pagerank(edges, rounds=rounds, num_partitions=num_partitions)
     write_text_lines(graph.rank_report_lines(ranks), f"{out_dir}/ranks")
+    classified.unpersist()
     return ranks
 
 
 def pagerank_query(spark: SparkSession, data_dir: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """PageRank of the crawled pages, with the rank report written alongside."""
-    lines = read_table(spark, data_dir, "web_links")
-    return pagerank_job(lines, scratch_dir(spark, "pagerank"), rounds=rounds)
+    return pagerank_job(link_lines(spark, data_dir), scratch_dir(spark, "pagerank"), rounds=rounds)
 
 
 def pagerank_partitioned_query(spark: SparkSession, data_dir: str, rounds: int = DEFAULT_ROUNDS,
                                num_partitions: int = 50) -> DataFrame:
     """The same PageRank with links hash-partitioned by source once and reused each round."""
-    lines = read_table(spark, data_dir, "web_links")
-    return pagerank_job(lines, scratch_dir(spark, "pagerank_partitioned"), rounds=rounds,
-                        num_partitions=num_partitions)
+    return pagerank_job(link_lines(spark, data_dir), scratch_dir(spark, "pagerank_partitioned"),
+                        rounds=rounds, num_partitions=num_partitions)
 
 
 def page_out_links_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ MAX_COLLECTED = 499_999
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tweets")
+    return read_table(spark, data_dir, "tweets", spread_rows=True)
 
 
 def controls(spark: SparkSession, data_dir: str) -> DataFrame:

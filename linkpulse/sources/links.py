@@ -22,6 +22,21 @@ def _is_content(line: Column) -> Column:
     return (trimmed != F.lit("")) & ~trimmed.startswith("#")
 
 
+def classify_link_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(line, kind, src, dst)`` with ``kind`` one of ``edge``, ``bad`` or ``skip``.
+
+    The tokens are computed once per line in their own projection; Catalyst
+    does not merge it into the next one because the tokens are used several
+    times there.
+    """
+    toks = lines.select(F.col(line_col).alias("line"), _tokens(F.col(line_col)).alias("_toks"))
+    first = F.get(F.col("_toks"), 0)
+    kind = (F.when((first == F.lit("")) | first.startswith("#"), F.lit("skip"))
+            .when(F.size("_toks") >= 2, F.lit("edge")).otherwise(F.lit("bad")))
+    return toks.select("line", kind.alias("kind"), first.alias("src"),
+                       F.get(F.col("_toks"), 1).alias("dst"))
+
+
 def parse_link_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Edges ``(src, dst)`` from link lines; repeated lines and self-loops are kept."""
     trimmed = trim_whitespace(F.col(line_col))

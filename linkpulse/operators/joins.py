@@ -149,3 +149,38 @@ def anti_join(df: DataFrame, table: DataFrame, col: str, table_col: str | None =
     """Rows of ``df`` whose ``col`` is not in ``table``."""
     table_col = table_col or col
     return df.join(table.select(F.col(table_col).alias(col)), col, "left_anti")
+
+
+def natural_one_to_one_join(frames: Sequence[DataFrame], fields: Sequence[str],
+                            timeout: str | int = "30 seconds", ts: str = "ts") -> DataFrame:
+    """One-to-one join of several inputs on every field they all share (``ts`` excepted).
+
+    A key joins when it has exactly one row in every input and all their times
+    lie within ``timeout`` of each other. Output: the key fields and ``fields``.
+    """
+    shared = set(frames[0].columns)
+    for f in frames[1:]:
+        shared &= set(f.columns)
+    keys = sorted(shared - {ts})
+    if not keys:
+        raise ValueError("the inputs share no field to join on")
+    available = set().union(*[set(f.columns) for f in frames])
+    missing = [f for f in fields if f not in available]
+    if missing:
+        raise ValueError(f"unknown output fields: {missing}")
+    t_us = to_micros(timeout)
+    joined = None
+    for i, f in enumerate(frames):
+        counts = f.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
+        side = f.join(counts.select(*keys), keys, "left_semi")
+        side = side.select(*keys, *[F.col(c).alias(f"_{i}_{c}") for c in f.columns if c not in keys])
+        joined = side if joined is None else joined.join(side, keys)
+    times = [F.unix_micros(F.col(f"_{i}_{ts}")) for i in range(len(frames))]
+    within = (F.greatest(*times) - F.least(*times)) <= F.lit(t_us)
+    out = []
+    for name in fields:
+        for i, f in enumerate(frames):
+            if name in f.columns and name not in keys:
+                out.append(F.col(f"_{i}_{name}").alias(name))
+                break
+    return joined.where(within).select(*keys, *out)

@@ -59,3 +59,15 @@ def one_per_count_per_group(df: DataFrame, group: Sequence[str], key: str, count
             .withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= F.floor(F.col("_d") * F.lit(fraction)))
             .drop("_d"))
+
+
+def merge_rankings(rankings: Sequence[DataFrame], key: str, count: str, seq: str, n: int = 10,
+                   rank_col: str = "rank") -> DataFrame:
+    """Merge partial rankings ``(key, count, seq)``: for each key the entry with
+    the greatest ``seq`` replaces earlier ones, zero counts are dropped, and the
+    top ``n`` by count (ties by key) are numbered."""
+    merged = rankings[0]
+    for r in rankings[1:]:
+        merged = merged.unionByName(r)
+    latest = merged.groupBy(key).agg(F.max_by(F.col(count), F.col(seq)).alias(count))
+    return top_n(latest.where(F.col(count) > 0), [F.desc(count), F.asc(key)], n, rank_col)

@@ -82,3 +82,26 @@ def sliding_sums(df: DataFrame, ts: str, keys: Sequence[str], length: str | int,
             .groupBy("_end", *keys).agg(F.sum("_n").cast("long").alias(out_col))
             .select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
                     *keys, out_col))
+
+
+def tumbling_key_counts(df: DataFrame, ts: str, key: str, report_every: str | int = "30 seconds",
+                        reset_every: str | int | None = None) -> DataFrame:
+    """Counts per key reported every ``report_every``, reset every ``reset_every``.
+
+    With the two periods equal (the default) each report counts its own
+    window; with a longer reset period each report is cumulative since the
+    last reset. Output: ``(window_start, window_end, key, count)``.
+    """
+    from pyspark.sql import Window
+
+    report_us = to_micros(report_every)
+    reset_us = to_micros(reset_every) if reset_every else report_us
+    if reset_us % report_us:
+        raise ValueError("the reset period must be a whole number of report periods")
+    counts = window_counts(df, ts, [key], report_us)
+    if reset_us == report_us:
+        return counts
+    period = F.floor(F.unix_micros("window_start") / F.lit(reset_us))
+    w = (Window.partitionBy(key, period).orderBy("window_start")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    return counts.withColumn("count", F.sum("count").over(w).cast("long"))

@@ -223,3 +223,39 @@ def test_salted_count_equals_plain(spark):
     salted = {r.k: r["count"] for r in skewed_count(df.withColumn("i", F.rand(seed=3)), "k",
                                                     salts=5).collect()}
     assert plain == salted == {1: 500, 2: 3, None: 2}
+
+
+def test_user_function_hooks(spark):
+    import pandas as pd
+
+    from linkpulse.operators.udf import combine_by_key, flat_map, pandas_filter, pandas_map
+    df = spark.createDataFrame([(1, "a b"), (2, "c"), (1, "d e f")], "k long, s string")
+    upper = df.select(pandas_map(lambda s: s.str.upper(), "string", "s").alias("u"))
+    assert sorted(r.u for r in upper.collect()) == ["A B", "C", "D E F"]
+    assert pandas_filter(df, lambda k: k > 1, "k").count() == 1
+
+    def split(pdf):
+        rows = [(i, w) for i, s in enumerate(pdf["s"]) for w in s.split(" ")]
+        return pd.DataFrame({"_row": [r[0] for r in rows], "w": [r[1] for r in rows]})
+    each = flat_map(df, split, "w string", keep_input=True)
+    assert sorted((r.k, r.w) for r in each.collect()) == [(1, "a"), (1, "b"), (1, "d"), (1, "e"),
+                                                          (1, "f"), (2, "c")]
+    lens = df.select("k", F.length("s").alias("n"))
+    got = {r.k: r.value for r in combine_by_key(lens, ["k"], "n", lambda s: s.sum(), "long").collect()}
+    assert got == {1: 8, 2: 1}
+
+
+def test_merge_rankings_and_natural_join(spark):
+    from linkpulse.operators.joins import natural_one_to_one_join
+    from linkpulse.operators.ranking import merge_rankings
+    a = spark.createDataFrame([("x", 5, 1), ("y", 3, 1)], "key string, count long, seq long")
+    b = spark.createDataFrame([("x", 2, 2), ("y", 0, 3), ("z", 4, 1)], "key string, count long, seq long")
+    got = [(r.rank, r.key, r["count"]) for r in merge_rankings([a, b], "key", "count", "seq", 10)
+           .orderBy("rank").collect()]
+    assert got == [(1, "z", 4), (2, "x", 2)]
+    g = spark.createDataFrame([(i, "m", ts(i)) for i in range(4)], "id long, gender string, ts timestamp")
+    h = spark.createDataFrame([(i, 20 + i, ts(i + 1)) for i in range(4)], "id long, age int, ts timestamp")
+    c = spark.createDataFrame([(i, "c", ts(i + 100 * (i == 3))) for i in range(4)],
+                              "id long, city string, ts timestamp")
+    out = natural_one_to_one_join([g, h, c], ["gender", "age", "city"], "30 seconds")
+    assert sorted(r.id for r in out.collect()) == [0, 1, 2]

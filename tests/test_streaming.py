@@ -192,3 +192,30 @@ def test_post_records_quarantine(spark, scratch):
     q = stream_good.writeStream.format("memory").queryName("posts_ok").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.sql("SELECT count(*) FROM posts_ok").first()[0] == 1
+
+
+def test_transactional_streams_match_batch(spark, scratch):
+    schema = "batch_id long, src_partition int, batch_pos int, word string, attempt int"
+    words = ["cat"] * 5 + ["dog"] * 2 + ["chicken", "apple"]
+    batches = {0: words, 1: ["cat"] * 3 + ["dog"] * 2 + ["apple", "banana"], 2: ["dog"] * 3}
+    rows = [(b, 0, i, w, 1) for b, ws in batches.items() for i, w in enumerate(ws)]
+    replay = [(1, 0, i, w, 2) for i, w in enumerate(batches[1])]
+    land = os.path.join(scratch, "land")
+    for k, part in enumerate([rows[:9], rows[9:16] + replay, rows[16:]]):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(land, f"s={k}"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(land))
+    log_dir = os.path.join(scratch, "log")
+    jobs.word_changelog_stream(stream, log_dir, os.path.join(scratch, "c1"),
+                               available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(log_dir).collect())
+    batch = pt.applied_batches(spark.createDataFrame(rows + replay, schema))
+    want = sorted(tuple(r) for r in pt.word_changelog(batch).collect())
+    assert got == want
+    log_stream = spark.readStream.schema(spark.read.parquet(log_dir).schema).parquet(log_dir)
+    hist_dir = os.path.join(scratch, "hist")
+    jobs.histogram_stream(log_stream, hist_dir, os.path.join(scratch, "c2"), size=3,
+                          available_now=True).awaitTermination()
+    got_h = sorted(tuple(r) for r in spark.read.parquet(hist_dir).collect())
+    want_h = sorted(tuple(r) for r in pt.running_histogram(pt.bucket_deltas(pt.word_changelog(batch), 3)).collect())
+    assert got_h == want_h

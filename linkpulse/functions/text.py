@@ -17,9 +17,9 @@ WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 # The 32 ASCII punctuation characters (Java's \p{Punct}), among them # @ _ and '.
 ASCII_PUNCT_CLASS = r"[!-/:-@\[-`{-~]"
 
-# English stop words. These are the entries of the reference list that can ever
-# match a token, i.e. it skips the entries holding an apostrophe (they are split
-# by tokenising) and the one entry that fuses two words with a tab. 122 words.
+# English stop words dropped from post tokens (122 words). Contractions such as
+# "don't" are absent on purpose: tokenising splits them at the apostrophe, so
+# they could never match a token.
 ENGLISH_STOP_WORDS = (
     "a", "about", "above", "after", "again", "against", "all", "am", "an", "and", "any",
     "are", "as", "at", "be", "because", "been", "before", "being", "below",

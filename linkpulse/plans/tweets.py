@@ -333,6 +333,16 @@ def tumbling_word_counts_query(spark: SparkSession, data_dir: str,
     return window_counts(tokens, "created_at", ["word"], length)
 
 
+def cumulative_tumbling_word_counts_query(spark: SparkSession, data_dir: str,
+                                          report_every: str = REPORT_WINDOW,
+                                          reset_every: str = "300 seconds") -> DataFrame:
+    """Word counts per 30-second report, cumulative since the last 5-minute reset."""
+    from linkpulse.operators.windows import tumbling_key_counts
+
+    tokens = post_tokens(posts(spark, data_dir), keep=["created_at"])
+    return tumbling_key_counts(tokens, "created_at", "word", report_every, reset_every)
+
+
 def keyword_collection(df: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
                        max_rows: int = MAX_COLLECTED) -> DataFrame:
     """The first ``max_rows`` matching English posts in landing order, one escaped line each."""
@@ -541,6 +551,14 @@ FROM t WHERE {conds} ORDER BY received_at, id LIMIT {max_rows}
 """
 
 
+CUMULATIVE_TUMBLING_WORD_COUNTS_SQL = f"""
+WITH c AS ({TUMBLING_WORD_COUNTS_SQL})
+SELECT window_start, window_end, word,
+       CAST(sum(count) OVER (PARTITION BY word, epoch_us(window_start) // 300000000
+                             ORDER BY window_start ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
+FROM c
+"""
+
 KEYWORD_COLLECTOR_SQL = _keyword_sql(DEFAULT_KEYWORDS, MAX_COLLECTED)
 
 PEEK_METRICS_SQL = "SELECT * FROM tweets"
@@ -564,6 +582,7 @@ ORACLES = {
     "rolling_hashtag_counts": ROLLING_HASHTAG_COUNTS_SQL,
     "trending_hashtags": TRENDING_HASHTAGS_SQL,
     "tumbling_word_counts": TUMBLING_WORD_COUNTS_SQL,
+    "cumulative_tumbling_word_counts": CUMULATIVE_TUMBLING_WORD_COUNTS_SQL,
     "keyword_collector": KEYWORD_COLLECTOR_SQL,
     "peek_metrics": PEEK_METRICS_SQL,
 }

@@ -219,3 +219,42 @@ def test_transactional_streams_match_batch(spark, scratch):
     got_h = sorted(tuple(r) for r in spark.read.parquet(hist_dir).collect())
     want_h = sorted(tuple(r) for r in pt.running_histogram(pt.bucket_deltas(pt.word_changelog(batch), 3)).collect())
     assert got_h == want_h
+
+
+def test_trending_and_report_streams(spark, scratch):
+    rows = []
+    for i in range(24):
+        t = EPOCH + dt.timedelta(seconds=i * 2)
+        rows.append((i, t, t, 1, "en", ["cat dog", "dog bird", "the fish"][i % 3], ["a"], [], 5))
+    land = os.path.join(scratch, "land")
+    _land_parquet(spark, rows, POST_SCHEMA, land, 3)
+
+    def stream():
+        return (spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", "1")
+                .option("recursiveFileLookup", "true").parquet(land))
+
+    items = pw.post_tokens(stream(), keep=["created_at"]).select("created_at", "word")
+    out = os.path.join(scratch, "trend")
+    jobs.trending_stream(items, "word", out, os.path.join(scratch, "c1"),
+                         available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in read_all_batches(spark, out).collect())
+    batch = pw.trending(pw.post_tokens(spark.createDataFrame(rows, POST_SCHEMA), keep=["created_at"])
+                        .select("created_at", "word"), "word", "9 seconds", "3 seconds", 5)
+    want = sorted(tuple(r) for r in batch.collect())
+    # closed windows only: every emitted report equals the batch report for that window
+    assert got and set(got) <= set(want)
+
+    ctl_path = os.path.join(scratch, "controls")
+    spark.createDataFrame([(1, EPOCH - dt.timedelta(hours=1), "hashtags", "#a", None)],
+                          "control_id long, set_at timestamp, source string, tags string, fcount int") \
+        .write.parquet(ctl_path)
+    rep = os.path.join(scratch, "reports")
+    jobs.hashtag_reports_stream(stream(), ctl_path, rep, os.path.join(scratch, "c2"),
+                                available_now=True).awaitTermination()
+    words = spark.read.text(os.path.join(rep, "reports", "top_words"))
+    assert words.count() > 0
+    ctl = spark.read.parquet(ctl_path)
+    full = pw.hashtag_reports(spark.createDataFrame(rows, POST_SCHEMA), ctl)[1]
+    lines = {r.value for r in words.collect()}
+    want_lines = {f"{r.word}:{r['count']}" for r in full.collect()}
+    assert lines <= want_lines

@@ -258,3 +258,30 @@ def test_trending_and_report_streams(spark, scratch):
     lines = {r.value for r in words.collect()}
     want_lines = {f"{r.word}:{r['count']}" for r in full.collect()}
     assert lines <= want_lines
+
+
+def test_topic_word_count_stream_publishes_running_counts(spark, scratch):
+    schema = ("key binary, value binary, topic string, partition int, offset long, "
+              "timestamp timestamp, timestampType int")
+    msgs = [(None, s.encode("utf-8"), "sentences", 0, i, EPOCH, 0)
+            for i, s in enumerate(["red fox red", "blue fox", "red"])]
+    land = os.path.join(scratch, "land")
+    for i, m in enumerate(msgs):
+        spark.createDataFrame([m], schema).write.parquet(os.path.join(land, f"s={i}"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(land))
+    published = os.path.join(scratch, "published")
+
+    def publish(messages, batch_id):
+        messages.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(published)
+
+    out = os.path.join(scratch, "counts")
+    jobs.topic_word_count_stream(stream, out, os.path.join(scratch, "ckpt"), publish=publish,
+                                 available_now=True).awaitTermination()
+    final = {r.word: r["count"] for r in latest_snapshot(spark, out).collect()}
+    assert final == {"red": 3, "fox": 2, "blue": 1}
+    last = (spark.read.parquet(published).groupBy("key").agg(F.max_by("value", "batch_id").alias("v")))
+    assert {r.key: r.v for r in last.collect()} == {"red": "3", "fox": "2", "blue": "1"}
+    reqs = spark.createDataFrame([(1, "red"), (1, "owl")], "request_id long, word string")
+    assert [tuple(r) for r in jobs.lookup_counts(reqs, latest_snapshot(spark, out)).collect()] \
+        == [(1, "red", 3)]

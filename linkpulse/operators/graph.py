@@ -48,19 +48,20 @@ def first_round_contributions(edges: DataFrame) -> DataFrame:
 def weighted_links(edges: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """``(src, dst, weight)``, one row per distinct link, ``weight = copies / out_degree``.
 
-    With ``num_partitions`` the links are hash-partitioned by ``src`` first; the
-    multiplicity and out-degree aggregations then run inside those partitions
-    without another exchange, and the result keeps that partitioning.
+    The edges are hash-partitioned by ``src`` once (into ``num_partitions``,
+    default the session's shuffle partitions); the multiplicity and out-degree
+    aggregations then run inside those partitions without another exchange,
+    and the result keeps that partitioning for the joins of every round.
     """
-    if num_partitions:
-        edges = edges.repartition(num_partitions, "src")
+    n = num_partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.repartition(n, "src")
     copies = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
     degree = F.sum("copies").over(Window.partitionBy("src"))
     return copies.select("src", "dst", (F.col("copies") / degree).alias("weight"))
 
 
 def pagerank(edges: DataFrame, rounds: int = 10, num_partitions: int | None = None,
-             checkpoint_every: int = 4, cache_links: bool = True) -> DataFrame:
+             checkpoint_every: int = 5, cache_links: bool = True) -> DataFrame:
     """Ranks ``(node, rank)`` after ``rounds`` rounds; see the module notes for the rule.
 
     The loop is driven from the driver but moves no data through it: each round
@@ -72,21 +73,30 @@ def pagerank(edges: DataFrame, rounds: int = 10, num_partitions: int | None = No
     """
     if rounds < 0:
         raise ValueError("rounds must be >= 0")
-    links = weighted_links(edges, num_partitions)
-    if cache_links:
-        links = links.persist()
-    ranks = links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
-    for i in range(1, rounds + 1):
-        contributions = (links.join(ranks, links.src == ranks.node)
-                         .select(F.col("dst"), (F.col("rank") * F.col("weight")).alias("c")))
-        ranks = (contributions.groupBy("dst")
-                 .agg((F.lit(BASE_RANK) + F.lit(DAMPING) * F.sum("c")).alias("rank"))
-                 .withColumnRenamed("dst", "node"))
-        if checkpoint_every and i % checkpoint_every == 0 and i < rounds:
-            ranks = materialize(ranks, "pagerank_rounds")
-    ranks = materialize(ranks, "pagerank_ranks")
-    if cache_links:
-        links.unpersist()
+    conf = edges.sparkSession.conf
+    saved = conf.get("spark.sql.shuffle.partitions")
+    if num_partitions:
+        # the per-round aggregation by target then lands in the links' partitioning,
+        # so the next join reads both sides in place instead of re-shuffling ranks
+        conf.set("spark.sql.shuffle.partitions", str(num_partitions))
+    try:
+        links = weighted_links(edges, num_partitions)
+        if cache_links:
+            links = links.persist()
+        ranks = links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
+        for i in range(1, rounds + 1):
+            contributions = (links.join(ranks, links.src == ranks.node)
+                             .select(F.col("dst"), (F.col("rank") * F.col("weight")).alias("c")))
+            ranks = (contributions.groupBy("dst")
+                     .agg((F.lit(BASE_RANK) + F.lit(DAMPING) * F.sum("c")).alias("rank"))
+                     .withColumnRenamed("dst", "node"))
+            if checkpoint_every and i % checkpoint_every == 0 and i < rounds:
+                ranks = materialize(ranks, "pagerank_rounds")
+        ranks = materialize(ranks, "pagerank_ranks")
+        if cache_links:
+            links.unpersist()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", saved)
     return ranks
 
 

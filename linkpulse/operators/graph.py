@@ -38,11 +38,25 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 
 def first_round_contributions(edges: DataFrame) -> DataFrame:
-    """``(src, dst, contribution)``: one row per edge, ``1.0 / out_degree(src)``."""
-    per_src = Window.partitionBy("src")
-    return edges.select(
-        "src", "dst",
-        (F.lit(1.0) / F.count(F.lit(1)).over(per_src)).alias("contribution"))
+    """``(src, dst, contribution)``: one row per edge, ``1.0 / out_degree(src)``.
+
+    The out-degrees are a grouped count joined back by source, which adaptive
+    execution can split when one source holds many edges.
+    """
+    return (edges.join(out_degrees(edges), "src")
+            .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("contribution")))
+
+
+def hot_sources(edges: DataFrame, num_partitions: int, min_edges: int = 100_000) -> list:
+    """Sources with more than ``max(min_edges, edges / (2 * num_partitions))`` edges.
+
+    At most ``2 * num_partitions`` sources can pass that bar, so the list that
+    comes back to the driver has a proven bound.
+    """
+    deg = out_degrees(edges)
+    total = deg.agg(F.sum("out_degree").alias("t")).first()["t"] or 0
+    bar = max(min_edges, total // (2 * num_partitions))
+    return [r["src"] for r in deg.where(F.col("out_degree") > bar).select("src").collect()]
 
 
 def weighted_links(edges: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -60,10 +74,29 @@ def weighted_links(edges: DataFrame, num_partitions: int | None = None) -> DataF
     return copies.select("src", "dst", (F.col("copies") / degree).alias("weight"))
 
 
+def salted_links(edges: DataFrame, hot: list, salts: int, num_partitions: int) -> DataFrame:
+    """Weighted links keyed by ``(src, salt)``: a hot source's links are spread
+    over ``salts`` partitions by a hash of the target, every other source keeps
+    salt 0. Out-degrees come from a grouped count joined back, not a window,
+    so no source has to sit in one task."""
+    deg = out_degrees(edges)
+    copies = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
+    salt = F.when(F.col("src").isin(hot), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0))
+    return (copies.join(deg, "src")
+            .select("src", salt.cast("int").alias("salt"), "dst",
+                    (F.col("copies") / F.col("out_degree")).alias("weight"))
+            .repartition(num_partitions, "src", "salt"))
+
+
 def pagerank(edges: DataFrame, rounds: int = 10, num_partitions: int | None = None,
-             checkpoint_every: int = 5, cache_links: bool = True) -> DataFrame:
+             checkpoint_every: int = 5, cache_links: bool = True, salt_hot: bool = True,
+             salts: int = 8) -> DataFrame:
     """Ranks ``(node, rank)`` after ``rounds`` rounds; see the module notes for the rule.
 
+    Sources with a large share of all edges (see ``hot_sources``) have their
+    links split over ``salts`` partitions so that no task holds them all;
+    without such sources links and ranks stay co-partitioned by node.
+
     The loop is driven from the driver but moves no data through it: each round
     is one join of the (persisted) links with the current ranks and one
     aggregation by target. Every ``checkpoint_every`` rounds, and at the end,
@@ -80,13 +113,26 @@ def pagerank(edges: DataFrame, rounds: int = 10, num_partitions: int | None = No
         # so the next join reads both sides in place instead of re-shuffling ranks
         conf.set("spark.sql.shuffle.partitions", str(num_partitions))
     try:
-        links = weighted_links(edges, num_partitions)
+        n = num_partitions or int(saved)
+        hot = hot_sources(edges, n) if salt_hot else []
+        if hot:
+            links = salted_links(edges, hot, salts, n)
+        else:
+            links = weighted_links(edges, num_partitions)
         if cache_links:
             links = links.persist()
         ranks = links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
         for i in range(1, rounds + 1):
-            contributions = (links.join(ranks, links.src == ranks.node)
-                             .select(F.col("dst"), (F.col("rank") * F.col("weight")).alias("c")))
+            if hot:
+                # a hot node's rank row is copied once per salt to meet its split links
+                spread = F.when(F.col("node").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
+                keyed = ranks.select("node", "rank",
+                                     F.explode(F.coalesce(spread, F.array(F.lit(0)))).alias("_salt"))
+                joined = links.join(keyed, (links.src == keyed.node) & (links.salt == keyed._salt))
+            else:
+                joined = links.join(ranks, links.src == ranks.node)
+            contributions = joined.select(F.col("dst"),
+                                          (F.col("rank") * F.col("weight")).alias("c"))
             ranks = (contributions.groupBy("dst")
                      .agg((F.lit(BASE_RANK) + F.lit(DAMPING) * F.sum("c")).alias("rank"))
                      .withColumnRenamed("dst", "node"))

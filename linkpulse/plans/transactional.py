@@ -7,7 +7,7 @@ replay changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.operators.aggregates import count_by_key, count_histogram
@@ -32,12 +32,11 @@ def word_changelog(df: DataFrame) -> DataFrame:
 
     ``count`` is the word's total up to and including the batch and
     ``prev_count`` its total before it (null when it had none). Words are
-    counted per batch first, so a frequent word has one row per batch before
-    the running sum over batches.
+    counted per batch first; the running sum over batches is a keyed parallel
+    prefix scan, so a word present in every batch is split over tasks.
     """
     per_batch = count_by_key(df.where(F.col("word").isNotNull()), ["batch_id", "word"], "_n")
-    w = Window.partitionBy("word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_batch.withColumn("count", F.sum("_n").over(w).cast("long"))
+    running = running_aggregates(per_batch, ["batch_id"], [("count", "_n", "sum")], keys=["word"])
     prev = F.col("count") - F.col("_n")
     return running.select("batch_id", "word", "count",
                           F.when(prev > 0, prev).cast("long").alias("prev_count"))

@@ -259,3 +259,21 @@ def test_merge_rankings_and_natural_join(spark):
                               "id long, city string, ts timestamp")
     out = natural_one_to_one_join([g, h, c], ["gender", "age", "city"], "30 seconds")
     assert sorted(r.id for r in out.collect()) == [0, 1, 2]
+
+
+def test_pagerank_with_a_hot_source_matches_plain(spark):
+    rows = [("hub", f"n{i}") for i in range(300)] + [(f"n{i}", "hub") for i in range(0, 300, 3)] \
+        + [("n1", "n2"), ("n2", "n1"), ("hub", "hub")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    from linkpulse.operators.graph import hot_sources
+    assert hot_sources(edges, 4, min_edges=50) == ["hub"]
+    plain = {r.node: r.rank for r in graph.pagerank(edges, 3, salt_hot=False).collect()}
+    import linkpulse.operators.graph as g
+    original = g.hot_sources
+    g.hot_sources = lambda e, n, min_edges=50: original(e, n, min_edges=50)
+    try:
+        salted = {r.node: r.rank for r in graph.pagerank(edges, 3, num_partitions=4).collect()}
+    finally:
+        g.hot_sources = original
+    assert plain.keys() == salted.keys()
+    assert all(abs(plain[k] - salted[k]) < 1e-9 for k in plain)

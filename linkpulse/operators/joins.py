@@ -15,39 +15,46 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def asof_lookup(events: DataFrame, event_ts: str, changes: DataFrame, change_ts: str,
                 change_id: str, value: Column, out_col: str, default: Column,
-                bucket: str | int = "1 hour") -> DataFrame:
+                bucket: str | int | None = None, per_bucket: int = 32) -> DataFrame:
     """Attach to each event the ``value`` of the latest change with ``change_ts <= event_ts``.
 
     Ties on time go to the greater ``change_id``; changes whose value is null
     are ignored; before the first change an event gets ``default``. No event
     ever sees a later change.
 
-    Plan: time is cut into buckets. For each bucket between the first and last
-    change (plus one on each side) one row holds the change in force when the
-    bucket opens and the sorted changes made inside it. Events join that small
-    table on their (clamped) bucket and pick the last in-bucket change at or
-    before their time, else the one in force at the bucket's start. The table
-    has one row per bucket in the changes' span plus one entry per change, so
-    its size does not depend on the events; it is broadcast when it is small
-    (checked), and joined by bucket otherwise.
+    Plan: time is cut into buckets (by default sized so that a bucket holds
+    about ``per_bucket`` changes on average). For each bucket between the
+    first and last change (plus one on each side) one row holds the change in
+    force when the bucket opens and the sorted changes made inside it. Events
+    join that table on their (clamped) bucket and pick the last in-bucket
+    change at or before their time, else the one in force at the bucket's
+    start. The table has one row per bucket plus one entry per change, so its
+    size does not depend on the events; it is broadcast when its row counts
+    are under a checked bound, and joined by bucket otherwise.
     """
-    b_us = to_micros(bucket)
     spark = events.sparkSession
     ch = (changes.select(F.col(change_ts).alias("_t"), F.col(change_id).alias("_id"),
                          value.alias("_v"))
-          .where(F.col("_v").isNotNull() & F.col("_t").isNotNull())
-          .withColumn("_b", F.floor(F.unix_micros("_t") / F.lit(b_us)).cast("long")))
-    stats = ch.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi"),
+          .where(F.col("_v").isNotNull() & F.col("_t").isNotNull()))
+    stats = ch.agg(F.min(F.unix_micros("_t")).alias("lo"), F.max(F.unix_micros("_t")).alias("hi"),
                    F.count(F.lit(1)).alias("n")).collect()[0]
     if not stats["n"]:
         return events.withColumn(out_col, default)
-    lo, hi, n = int(stats["lo"]) - 1, int(stats["hi"]) + 1, int(stats["n"])
+    n = int(stats["n"])
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    if bucket is not None:
+        b_us = to_micros(bucket)
+    else:
+        b_us = max(1_000_000, -(-span * per_bucket // n), -(-span // 1_000_000))
+    ch = ch.withColumn("_b", F.floor(F.unix_micros("_t") / F.lit(b_us)).cast("long"))
+    lo = int(stats["lo"]) // b_us - 1
+    hi = int(stats["hi"]) // b_us + 1
     entry = F.struct(F.col("_t"), F.col("_id"), F.col("_v"))
     in_bucket = ch.groupBy("_b").agg(
         F.array_sort(F.collect_list(entry)).alias("_changes"),
         F.max(entry).alias("_last"))
     # One row per bucket of the changes' span (bounded by that span, not by the
-    # events), so numbering the buckets in order is a small single-task window.
+    # events), so carrying the last change forward is a small single-task window.
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     table = (spark.range(lo, hi + 1).select(F.col("id").alias("_b"))
              .join(in_bucket, "_b", "left")

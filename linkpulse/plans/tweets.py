@@ -20,7 +20,7 @@ from linkpulse.functions.text import (ENGLISH_STOP_WORDS, escape_line, split_spa
 from linkpulse.operators.aggregates import count_by_key
 from linkpulse.operators.filters import keyword_filter, stable_sample
 from linkpulse.operators.joins import anti_join, asof_lookup
-from linkpulse.operators.ordered import running_aggregates
+from linkpulse.operators.ordered import running_aggregates, with_ordinal
 from linkpulse.operators.ranking import (one_per_count_per_group, top_fraction_per_group, top_n,
                                          top_n_per_group)
 from linkpulse.operators.windows import interval, sliding_sums, to_micros, window_counts
@@ -343,12 +343,25 @@ def cumulative_tumbling_word_counts_query(spark: SparkSession, data_dir: str,
     return tumbling_key_counts(tokens, "created_at", "word", report_every, reset_every)
 
 
+# Above this many rows a "first n" is taken by numbering rows in parallel
+# rather than by a top-k whose final merge runs in one task.
+TOP_K_MAX = 10_000
+
+
 def keyword_collection(df: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
                        max_rows: int = MAX_COLLECTED) -> DataFrame:
-    """The first ``max_rows`` matching English posts in landing order, one escaped line each."""
-    kept = keyword_filter(df, keywords, "en")
-    return (kept.orderBy("received_at", "id").limit(max_rows)
-            .select(escape_line("text").alias("line")))
+    """The first ``max_rows`` matching English posts in landing order, one escaped line each.
+
+    For a large ``max_rows`` the matching posts are numbered in landing order
+    with the parallel prefix scan and cut at ``max_rows``; a small one uses
+    Spark's top-k (each task keeps only its best rows).
+    """
+    kept = keyword_filter(df, keywords, "en").select("received_at", "id", "text")
+    if max_rows <= TOP_K_MAX:
+        first = kept.orderBy("received_at", "id").limit(max_rows)
+    else:
+        first = with_ordinal(kept, ["received_at", "id"]).where(F.col("ordinal") <= max_rows)
+    return first.select(escape_line("text").alias("line"))
 
 
 def keyword_collector_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -277,3 +277,13 @@ def test_pagerank_with_a_hot_source_matches_plain(spark):
         g.hot_sources = original
     assert plain.keys() == salted.keys()
     assert all(abs(plain[k] - salted[k]) < 1e-9 for k in plain)
+
+
+def test_keyword_collection_cut_both_ways(spark):
+    rows = [(i, ts(100 - i), "en" if i % 4 else "fr", f"Breaking: item {i}") for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, received_at timestamp, lang string, text string")
+    big = [r.line for r in pw.keyword_collection(df, ["breaking"], max_rows=20_000).collect()]
+    assert len(big) == 45
+    small = sorted(r.line for r in pw.keyword_collection(df, ["BREAKING"], max_rows=5).collect())
+    # landing order is received_at, which falls as i rises: the five latest English ids
+    assert small == sorted(f"Breaking: item {i}" for i in (59, 58, 57, 55, 54))

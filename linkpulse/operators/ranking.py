@@ -44,6 +44,34 @@ def top_fraction_per_group(df: DataFrame, group: Sequence[str], order: Sequence[
             .where(F.col(rank_col) <= F.col("_keep")).drop("_keep"))
 
 
+def parallel_rank_fraction(df: DataFrame, group: Sequence[str], count: str, tie: str,
+                           fraction: float = 0.5, rank_col: str = "rank") -> DataFrame:
+    """Same result as ``top_fraction_per_group`` ordered by ``count`` desc, ``tie`` asc,
+    without putting a whole group in one task.
+
+    A row's rank is the number of rows of its group with a greater count plus
+    its position among the rows tied on its count (by ``tie``). The first part
+    is a running sum over the small ``(group, count)`` table; the second a
+    keyed prefix count over ``(group, count)`` ordered by ``tie``. Both are
+    parallel prefix scans, so a group with a large share of the rows is split
+    over many tasks.
+    """
+    from linkpulse.operators.ordered import running_aggregates
+
+    group = list(group)
+    per_count = df.groupBy(*group, count).agg(F.count(F.lit(1)).alias("_same"))
+    desc_key = F.lit(0) - F.col(count)
+    higher = running_aggregates(per_count.withColumn("_desc", desc_key), ["_desc"],
+                                [("_higher", "_same", "sum", True)], keys=group)
+    sizes = per_count.groupBy(*group).agg(F.sum("_same").alias("_d"))
+    within = running_aggregates(df, [tie], [("_pos", None, "count")], keys=[*group, count])
+    ranked = (within.join(higher.select(*group, count, "_higher"), [*group, count])
+              .join(sizes, group)
+              .withColumn(rank_col, (F.col("_higher") + F.col("_pos")).cast("int")))
+    return (ranked.where(F.col(rank_col) <= F.floor(F.col("_d") * F.lit(fraction)))
+            .drop("_higher", "_pos", "_d"))
+
+
 def one_per_count_per_group(df: DataFrame, group: Sequence[str], key: str, count: str,
                             fraction: float = 0.5, rank_col: str = "rank") -> DataFrame:
     """Per group, one row for each of the highest distinct ``count`` values.

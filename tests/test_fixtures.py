@@ -287,3 +287,15 @@ def test_keyword_collection_cut_both_ways(spark):
     small = sorted(r.line for r in pw.keyword_collection(df, ["BREAKING"], max_rows=5).collect())
     # landing order is received_at, which falls as i rises: the five latest English ids
     assert small == sorted(f"Breaking: item {i}" for i in (59, 58, 57, 55, 54))
+
+
+def test_parallel_rank_fraction_equals_window_rank(spark):
+    from linkpulse.operators.ranking import parallel_rank_fraction
+    import random
+    rnd = random.Random(5)
+    rows = [(w, f"w{i}", rnd.choice([1, 1, 1, 2, 3, 5])) for w in range(4) for i in range(rnd.randint(0, 60))]
+    counts = spark.createDataFrame(rows, "window_start int, word string, count long")
+    a = top_fraction_per_group(counts, ["window_start"], [F.desc("count"), F.asc("word")])
+    b = parallel_rank_fraction(counts, ["window_start"], "count", "word")
+    assert sorted(tuple(r) for r in a.select("window_start", "word", "count", "rank").collect()) == \
+        sorted(tuple(r) for r in b.select("window_start", "word", "count", "rank").collect())

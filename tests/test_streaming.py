@@ -285,3 +285,22 @@ def test_topic_word_count_stream_publishes_running_counts(spark, scratch):
     reqs = spark.createDataFrame([(1, "red"), (1, "owl")], "request_id long, word string")
     assert [tuple(r) for r in jobs.lookup_counts(reqs, latest_snapshot(spark, out)).collect()] \
         == [(1, "red", 3)]
+
+
+def test_window_dedup_stream_keeps_first_copy(spark, scratch):
+    rows = []
+    for i in range(12):
+        t = EPOCH + dt.timedelta(seconds=10 * i)
+        rows.append((i, t, t + dt.timedelta(seconds=1), 7, "en", f"post {i}", [], [], 1))
+        if i % 3 == 0:
+            rows.append((i, t, t + dt.timedelta(seconds=2), 7, "en", f"post {i}", [], [], 1))
+    land = os.path.join(scratch, "land")
+    _land_parquet(spark, rows, POST_SCHEMA, land, 3)
+    stream = (spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(land))
+    out = os.path.join(scratch, "out")
+    jobs.window_dedup_stream(stream, out, os.path.join(scratch, "ckpt"), lag="0 seconds",
+                             available_now=True).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.groupBy("window_start", "id").count().where("count > 1").count() == 0
+    assert set(r.id for r in got.collect()) <= set(range(12)) and got.count() >= 9

@@ -69,7 +69,31 @@ def parallel_rank_fraction(df: DataFrame, group: Sequence[str], count: str, tie:
               .join(sizes, group)
               .withColumn(rank_col, (F.col("_higher") + F.col("_pos")).cast("int")))
     return (ranked.where(F.col(rank_col) <= F.floor(F.col("_d") * F.lit(fraction)))
-            .drop("_higher", "_pos", "_d"))
+            .select(*df.columns, rank_col))
+
+
+# A group of up to this many rows is ranked by a window function in one task.
+MAX_GROUP_ROWS = 1_000_000
+
+
+def rank_fraction(df: DataFrame, group: Sequence[str], count: str, tie: str,
+                  fraction: float = 0.5, rank_col: str = "rank",
+                  max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Top ``floor(rows * fraction)`` per group by ``count`` desc, ``tie`` asc.
+
+    ``df`` is written once under the checkpoint folder and its largest group
+    measured: when every group has at most ``max_group_rows`` rows a window
+    function ranks each group in one task, otherwise ``parallel_rank_fraction``
+    splits the groups. Both give the same rows.
+    """
+    from linkpulse.session import materialize
+
+    stored = materialize(df, "rank_fraction_input")
+    largest = (stored.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n").alias("m")).first()["m"] or 0)
+    if largest <= max_group_rows:
+        return top_fraction_per_group(stored, group, [F.desc(count), F.asc(tie)], fraction, rank_col)
+    return parallel_rank_fraction(stored, group, count, tie, fraction, rank_col)
 
 
 def one_per_count_per_group(df: DataFrame, group: Sequence[str], key: str, count: str,

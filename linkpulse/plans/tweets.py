@@ -21,7 +21,7 @@ from linkpulse.operators.aggregates import count_by_key
 from linkpulse.operators.filters import keyword_filter, stable_sample
 from linkpulse.operators.joins import anti_join, asof_lookup
 from linkpulse.operators.ordered import running_aggregates, with_ordinal
-from linkpulse.operators.ranking import (one_per_count_per_group, parallel_rank_fraction, top_n,
+from linkpulse.operators.ranking import (one_per_count_per_group, rank_fraction, top_n,
                                          top_n_per_group)
 from linkpulse.operators.windows import interval, sliding_sums, to_micros, window_counts
 from linkpulse.sources.tables import read_table
@@ -119,7 +119,7 @@ def top_half_words(counts: DataFrame, one_per_count: bool = False) -> DataFrame:
     if one_per_count:
         out = one_per_count_per_group(counts, ["window_start"], "word", "count", 0.5)
     else:
-        out = parallel_rank_fraction(counts, ["window_start"], "count", "word", 0.5)
+        out = rank_fraction(counts, ["window_start"], "count", "word", 0.5)
     return out.select("window_start", "rank", "word", "count")
 
 

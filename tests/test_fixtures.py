@@ -299,3 +299,12 @@ def test_parallel_rank_fraction_equals_window_rank(spark):
     b = parallel_rank_fraction(counts, ["window_start"], "count", "word")
     assert sorted(tuple(r) for r in a.select("window_start", "word", "count", "rank").collect()) == \
         sorted(tuple(r) for r in b.select("window_start", "word", "count", "rank").collect())
+
+
+def test_rank_fraction_switches_plan_with_same_rows(spark):
+    from linkpulse.operators.ranking import rank_fraction
+    rows = [(w, f"w{i}", (i * 7) % 5 + 1) for w in range(3) for i in range(40)]
+    counts = spark.createDataFrame(rows, "window_start int, word string, count long")
+    small = rank_fraction(counts, ["window_start"], "count", "word", max_group_rows=10_000)
+    split = rank_fraction(counts, ["window_start"], "count", "word", max_group_rows=5)
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in split.collect())

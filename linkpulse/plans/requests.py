@@ -26,19 +26,22 @@ def link_posters(tweets: DataFrame) -> DataFrame:
 
 
 def follower_pairs(followers: DataFrame) -> DataFrame:
-    """``(user_id, follower)``: distinct non-null followers of each user."""
+    """``(user_id, follower)``: the non-null followers of each user (repeats kept;
+    the audience is de-duplicated after the join, which covers them)."""
     return (followers.select("user_id", F.explode("followers").alias("follower"))
-            .where(F.col("follower").isNotNull()).distinct())
+            .where(F.col("follower").isNotNull()))
 
 
 def link_reach(posters: DataFrame, followers: DataFrame) -> DataFrame:
     """``(url, posters, reach)``: distinct posters and distinct followers of the posters.
 
-    The audience is built as distinct ``(url, follower)`` pairs and then
-    counted, both with partial aggregation, so a popular link or account is
-    spread over tasks rather than collected into one set.
+    Only the posters' follower lists are exploded (a semi join first). The
+    audience is built as distinct ``(url, follower)`` pairs and then counted,
+    both with partial aggregation, so a popular link or account is spread over
+    tasks rather than collected into one set.
     """
-    audience = (posters.join(follower_pairs(followers), "user_id")
+    relevant = followers.join(posters.select("user_id").distinct(), "user_id", "left_semi")
+    audience = (posters.join(follower_pairs(relevant), "user_id")
                 .select("url", "follower").distinct())
     reach = count_by_key(audience, ["url"], "reach")
     n_posters = count_by_key(posters, ["url"], "posters")

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkpulse.functions.text import tokenize
 from linkpulse.operators import graph

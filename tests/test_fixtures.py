@@ -307,3 +307,16 @@ def test_rank_fraction_switches_plan_with_same_rows(spark):
     small = rank_fraction(counts, ["window_start"], "count", "word", max_group_rows=10_000)
     split = rank_fraction(counts, ["window_start"], "count", "word", max_group_rows=5)
     assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in split.collect())
+
+
+def test_quarantine_job_keeps_source_file(spark, scratch):
+    import os
+    rows = [(1, 2, ts(1), "MT", ts(2)), (1, None, ts(1), "MT", ts(2)), (3, 4, ts(5), "mt", ts(6)),
+            (5, 6, None, "RT", ts(7))]
+    src = os.path.join(scratch, "landed")
+    spark.createDataFrame(rows, "user1 long, user2 long, ts timestamp, interaction string, "
+                                "arrived_at timestamp").write.parquet(src)
+    pi.quarantine_job(spark.read.parquet(src), os.path.join(scratch, "good"), os.path.join(scratch, "bad"))
+    bad = spark.read.parquet(os.path.join(scratch, "bad"))
+    assert bad.count() == 3 and all(r.source_file.endswith(".parquet") for r in bad.collect())
+    assert spark.read.parquet(os.path.join(scratch, "good")).count() == 1

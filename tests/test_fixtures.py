@@ -320,3 +320,21 @@ def test_quarantine_job_keeps_source_file(spark, scratch):
     bad = spark.read.parquet(os.path.join(scratch, "bad"))
     assert bad.count() == 3 and all(r.source_file.endswith(".parquet") for r in bad.collect())
     assert spark.read.parquet(os.path.join(scratch, "good")).count() == 1
+
+
+def test_missing_key_list_is_empty(spark, scratch):
+    import os
+    from linkpulse.sources.keys import clean_id_list, read_key_lines
+    assert clean_id_list(read_key_lines(spark, os.path.join(scratch, "absent.txt"))).count() == 0
+    path = os.path.join(scratch, "list.txt")
+    with open(path, "w") as fh:
+        fh.write(" 42\r\n\n# comment\nn/a\n+7\n42\n-3\t\n99999999999999999999\n")
+    got = sorted(r.user_id for r in clean_id_list(read_key_lines(spark, path)).collect())
+    assert got == [-3, 7, 42]
+
+
+def test_peek_metrics_observes_without_changing_rows(spark):
+    df = spark.createDataFrame([(1, "en"), (2, None), (2, None)], "id long, lang string")
+    observed, obs = pw.peek_posts(df)
+    assert sorted(tuple(r) for r in observed.collect()) == sorted(tuple(r) for r in df.collect())
+    assert obs.get == {"rows": 3, "null_lang": 2}

@@ -304,3 +304,27 @@ def test_window_dedup_stream_keeps_first_copy(spark, scratch):
     got = spark.read.parquet(out)
     assert got.groupBy("window_start", "id").count().where("count > 1").count() == 0
     assert set(r.id for r in got.collect()) <= set(range(12)) and got.count() >= 9
+
+
+def test_text_ingest_resumes_without_rereading(spark, scratch):
+    from linkpulse.streaming.ingest import start_text_ingest
+    land = os.path.join(scratch, "landing")
+    os.makedirs(land)
+    dirs = {k: os.path.join(scratch, k) for k in ("archive", "bad", "out", "ckpt")}
+
+    def write(name, data):
+        with open(os.path.join(land, name), "wb") as fh:
+            fh.write(data)
+
+    def run():
+        start_text_ingest(spark, land, dirs["archive"], dirs["bad"], dirs["out"], dirs["ckpt"],
+                          available_now=True, max_files_per_trigger=1).awaitTermination()
+
+    write("a.txt", "one\n\ntwo  \n".encode())
+    write("b.txt", b"made-up invalid bytes \xff\xfe\n")
+    run()
+    write("c.txt", "three\n".encode())
+    run()
+    lines = sorted(r.line for r in spark.read.parquet(dirs["out"]).collect())
+    assert lines == ["", "one", "three", "two  "]
+    assert os.listdir(dirs["bad"]) == ["b.txt"]

@@ -328,3 +328,58 @@ def test_text_ingest_resumes_without_rereading(spark, scratch):
     lines = sorted(r.line for r in spark.read.parquet(dirs["out"]).collect())
     assert lines == ["", "one", "three", "two  "]
     assert os.listdir(dirs["bad"]) == ["b.txt"]
+
+
+def test_watermark_and_latency_streams_emit_closed_windows(spark, scratch):
+    rows = _numbers_rows(90)
+    land = os.path.join(scratch, "land")
+    _land_parquet(spark, rows, NUMBER_SCHEMA, land, 3)
+    out = os.path.join(scratch, "sums")
+    jobs.watermarked_sum_stream(_number_stream(spark, land), out, os.path.join(scratch, "c1"),
+                                available_now=True).awaitTermination()
+    got = {r.window_start: r.sum for r in spark.read.parquet(out).collect()}
+    want = {r.window_start: r.sum for r in pn.watermarked_sums(spark.createDataFrame(rows, NUMBER_SCHEMA)).collect()}
+    # in-order input: every emitted window is final and equals the batch rule
+    assert got and all(want[w] == v for w, v in got.items())
+
+    lat_schema = "sample_id long, ts timestamp, worker string, latency long"
+    lat = [(i, EPOCH + dt.timedelta(seconds=i), "w", (i * 37) % 100) for i in range(200)]
+    lat_land = os.path.join(scratch, "lat")
+    for k in range(4):
+        spark.createDataFrame(lat[k * 50:(k + 1) * 50], lat_schema).coalesce(1).write.parquet(
+            os.path.join(lat_land, f"s={k}"))
+    stream = (spark.readStream.schema(lat_schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(lat_land))
+    lat_out = os.path.join(scratch, "lat_out")
+    jobs.latency_summary_stream(stream, lat_out, os.path.join(scratch, "c2"),
+                                available_now=True).awaitTermination()
+    got_l = {r.window_start: (r.n, r.min, r.max) for r in spark.read.parquet(lat_out).collect()}
+    exact = {r.window_start: (r.n, r.min, r.max)
+             for r in pn.latency_stats(spark.createDataFrame(lat, lat_schema)).collect()}
+    assert got_l and all(exact[w] == v for w, v in got_l.items())
+
+
+def test_stream_one_to_one_join(spark, scratch):
+    from linkpulse.operators.joins import one_to_one_join, stream_one_to_one_join
+    left_rows = [(i, "en" if i % 2 else "fr", EPOCH + dt.timedelta(seconds=i)) for i in range(40)]
+    right_rows = [(i, 10 * i, EPOCH + dt.timedelta(seconds=i + (45 if i % 5 == 0 else 3)))
+                  for i in range(40)]
+    ls, rs = "id long, lang string, ts timestamp", "id long, friends_count int, ts timestamp"
+    for name, rows, schema in (("l", left_rows, ls), ("r", right_rows, rs)):
+        for k in range(4):
+            spark.createDataFrame(rows[k * 10:(k + 1) * 10], schema).coalesce(1).write.parquet(
+                os.path.join(scratch, name, f"s={k}"))
+
+    def stream(name, schema):
+        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+                .option("recursiveFileLookup", "true").parquet(os.path.join(scratch, name)))
+
+    joined = stream_one_to_one_join(stream("l", ls), stream("r", rs), "id", ["lang", "friends_count"],
+                                    "30 seconds")
+    out = os.path.join(scratch, "out")
+    jobs.append_parquet(joined, out, os.path.join(scratch, "ckpt"), available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in one_to_one_join(
+        spark.createDataFrame(left_rows, ls), spark.createDataFrame(right_rows, rs), "id",
+        ["lang", "friends_count"], "30 seconds").collect())
+    assert got == want and len(want) == 32

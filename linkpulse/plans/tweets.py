@@ -138,13 +138,13 @@ def write_window_reports(window_tweets: DataFrame, top_words: DataFrame, path: s
     Both are partitioned by ``window_start`` and written with dynamic partition
     overwrite, so writing a window again (a replay) replaces its reports.
     """
-    spark = window_tweets.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (window_tweets.select("window_start", escape_line("text").alias("value"))
-     .write.mode("overwrite").partitionBy("window_start").text(f"{path}/tweets"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("window_start").text(f"{path}/tweets"))
     (top_words.select("window_start",
                       F.concat_ws(":", "word", F.col("count").cast("string")).alias("value"))
-     .write.mode("overwrite").partitionBy("window_start").text(f"{path}/top_words"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("window_start").text(f"{path}/top_words"))
 
 
 # -- sliding word and tag counts -------------------------------------------------

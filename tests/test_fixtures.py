@@ -338,3 +338,17 @@ def test_peek_metrics_observes_without_changing_rows(spark):
     observed, obs = pw.peek_posts(df)
     assert sorted(tuple(r) for r in observed.collect()) == sorted(tuple(r) for r in df.collect())
     assert obs.get == {"rows": 3, "null_lang": 2}
+
+
+def test_window_reports_rewrite_only_their_windows(spark, scratch):
+    import os
+    path = os.path.join(scratch, "reports")
+    tw = spark.createDataFrame([(ts(0), 1, "a b"), (ts(30), 2, "c")], "window_start timestamp, id long, text string")
+    top = spark.createDataFrame([(ts(0), 1, "a", 1), (ts(30), 1, "c", 1)],
+                                "window_start timestamp, rank int, word string, count long")
+    pw.write_window_reports(tw, top, path)
+    again = top.where(F.col("window_start") == ts(30)).withColumn("count", F.lit(5).cast("long"))
+    pw.write_window_reports(tw.where(F.col("window_start") == ts(30)), again, path)
+    lines = sorted(r.value for r in spark.read.text(os.path.join(path, "top_words")).collect())
+    assert lines == ["a:1", "c:5"]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"

@@ -193,7 +193,7 @@ w AS (
   SELECT value, seen, (t // 3000000) * 3000000 AS s, t FROM o WHERE value IS NOT NULL
   UNION ALL
   SELECT value, seen, (t // 3000000) * 3000000 - 3000000 AS s, t FROM o WHERE value IS NOT NULL)
-SELECT make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end,
+SELECT to_timestamp((s) / 1000000) AS window_start, to_timestamp((s + 5000000) / 1000000) AS window_end,
        CAST(sum(value) AS BIGINT) AS sum
 FROM w WHERE t < s + 5000000 AND (seen IS NULL OR s + 5000000 > seen - 5000000)
 GROUP BY s
@@ -202,7 +202,7 @@ GROUP BY s
 DURATION_WINDOW_COUNT_SQL = """
 WITH b AS (SELECT (epoch_us(ts) // 3000000) * 3000000 AS s FROM number_stream WHERE ts IS NOT NULL),
 w AS (SELECT s FROM b UNION ALL SELECT s - 3000000 FROM b)
-SELECT make_timestamp(s) AS window_start, make_timestamp(s + 6000000) AS window_end,
+SELECT to_timestamp((s) / 1000000) AS window_start, to_timestamp((s + 6000000) / 1000000) AS window_end,
        count(*) AS count
 FROM w GROUP BY s
 """
@@ -229,7 +229,7 @@ r AS (
   SELECT s, latency, row_number() OVER (PARTITION BY s ORDER BY latency) AS rn,
          count(*) OVER (PARTITION BY s) AS n
   FROM v)
-SELECT make_timestamp(s) AS window_start, make_timestamp(s + 30000000) AS window_end,
+SELECT to_timestamp((s) / 1000000) AS window_start, to_timestamp((s + 30000000) / 1000000) AS window_end,
        CAST(count(*) AS BIGINT) AS n,
        min(latency) FILTER (WHERE rn * 100 >= n * 99) AS p99,
        min(latency) FILTER (WHERE rn * 1000 >= n * 999) AS p999,

@@ -449,7 +449,7 @@ WITH {_REPORT},
 r AS (SELECT wc.s, word, count, d,
              row_number() OVER (PARTITION BY wc.s ORDER BY count DESC, word) AS rank
       FROM wc JOIN wd ON wc.s = wd.s)
-SELECT make_timestamp(s) AS window_start, CAST(rank AS INTEGER) AS rank, word, count
+SELECT to_timestamp((s) / 1000000) AS window_start, CAST(rank AS INTEGER) AS rank, word, count
 FROM r WHERE rank <= d // 2
 """
 
@@ -458,17 +458,17 @@ WITH {_REPORT},
 pc AS (SELECT s, count, min(word) AS word FROM wc GROUP BY s, count),
 r AS (SELECT pc.s, word, count, d, row_number() OVER (PARTITION BY pc.s ORDER BY count DESC) AS rank
       FROM pc JOIN wd ON pc.s = wd.s)
-SELECT make_timestamp(s) AS window_start, CAST(rank AS INTEGER) AS rank, word, count
+SELECT to_timestamp((s) / 1000000) AS window_start, CAST(rank AS INTEGER) AS rank, word, count
 FROM r WHERE rank <= d // 2
 """
 
 HASHTAG_WINDOW_TWEETS_SQL = f"""
 WITH {_REPORT}
-SELECT make_timestamp(s) AS window_start, id, text FROM ww WHERE len(words) > 0
+SELECT to_timestamp((s) / 1000000) AS window_start, id, text FROM ww WHERE len(words) > 0
 """
 
 TWEET_WINDOW_DEDUP_SQL = """
-SELECT make_timestamp((epoch_us(created_at) // 30000000) * 30000000) AS window_start, id,
+SELECT to_timestamp(((epoch_us(created_at) // 30000000) * 30000000) / 1000000) AS window_start, id,
        arg_min(created_at, received_at) AS created_at, arg_min(user_id, received_at) AS user_id,
        arg_min(text, received_at) AS text
 FROM tweets GROUP BY 1, 2
@@ -511,7 +511,7 @@ def _sliding_sql(items: str, key: str, slide_us: int, n_slides: int) -> str:
     return f"""
 b AS (SELECT {key}, epoch_us(created_at) // {slide_us} AS m FROM {items} WHERE created_at IS NOT NULL),
 e AS (SELECT {key}, m + k AS e FROM b, LATERAL (SELECT unnest(range(1, {n_slides + 1})) AS k)),
-counts AS (SELECT make_timestamp(e * {slide_us}) AS window_end, e, {key}, count(*) AS count
+counts AS (SELECT to_timestamp((e * {slide_us}) / 1000000) AS window_end, e, {key}, count(*) AS count
            FROM e GROUP BY e, {key})"""
 
 
@@ -530,7 +530,7 @@ z AS (SELECT c.e + 1 AS e, c.tag FROM counts c
       WHERE NOT EXISTS (SELECT 1 FROM counts d WHERE d.e = c.e + 1 AND d.tag = c.tag)),
 allrows AS (SELECT e, tag, count FROM counts UNION ALL SELECT e, tag, 0 FROM z),
 origin AS (SELECT (min(epoch_us(created_at)) // 60000000) * 60000000 AS o FROM tweets)
-SELECT make_timestamp(e * 60000000) AS window_end, tag, CAST(count AS BIGINT) AS count,
+SELECT to_timestamp((e * 60000000) / 1000000) AS window_end, tag, CAST(count AS BIGINT) AS count,
        CAST(least(300, (e * 60000000 - (SELECT o FROM origin)) // 1000000) AS BIGINT) AS actual_seconds
 FROM allrows
 """
@@ -545,7 +545,7 @@ SELECT window_end, CAST(rank AS INTEGER) AS rank, tag, count FROM r WHERE rank <
 TUMBLING_WORD_COUNTS_SQL = f"""
 WITH tok AS (SELECT (epoch_us(created_at) // 30000000) * 30000000 AS s, unnest({_TOKENS_EXPR}) AS word
              FROM tweets)
-SELECT make_timestamp(s) AS window_start, make_timestamp(s + 30000000) AS window_end, word,
+SELECT to_timestamp((s) / 1000000) AS window_start, to_timestamp((s + 30000000) / 1000000) AS window_end, word,
        count(*) AS count
 FROM tok GROUP BY s, word
 """

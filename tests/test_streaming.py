@@ -59,6 +59,8 @@ def test_running_sum_stream_matches_batch_and_restarts(spark, scratch):
     jobs.running_sum_stream(_number_stream(spark, land), out, ckpt, available_now=True).awaitTermination()
     # more files land; the restarted job continues from the checkpoint
     size = 20
+    # a landed file with no rows makes an empty micro-batch
+    spark.createDataFrame([], NUMBER_SCHEMA).coalesce(1).write.parquet(os.path.join(land, "slice=002x"))
     for k in range(3, 6):
         spark.createDataFrame(rows[k * size:(k + 1) * size], NUMBER_SCHEMA).coalesce(1) \
             .write.mode("overwrite").parquet(os.path.join(land, f"slice={k:03d}"))

@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 from linkpulse.session import materialize
 
 _PID = "_lp_pid"
+_FIRST = "_lp_first"
+_ROWS = "_lp_rows"
 
 
 def _scan_output_type(df: DataFrame, source: str | None, op: str) -> T.DataType:
@@ -62,6 +64,12 @@ def _local_scan(pdf: pd.DataFrame, keys: list[str], specs, carry: dict) -> pd.Da
     continues = "key" in carry and carry["key"] == first_key
     starts = np.flatnonzero(np.r_[True, group_ids[1:] != group_ids[:-1]])
     first_group = group_ids == group_ids[0]
+    # first row of each key in this partition (not a key carried over from the last batch)
+    firsts = np.zeros(len(pdf), dtype=bool)
+    firsts[starts] = True
+    if continues:
+        firsts[0] = False
+    pdf[_FIRST] = firsts
     for out, src, op, exclusive in specs:
         if op == "count":
             vals = pd.Series(np.ones(len(pdf), dtype=np.int64))
@@ -72,12 +80,14 @@ def _local_scan(pdf: pd.DataFrame, keys: list[str], specs, carry: dict) -> pd.Da
         grouped = vals.groupby(group_ids, sort=False)
         if op == "max":
             inclusive = grouped.cummax().groupby(group_ids, sort=False).ffill()
+        elif op == "last":
+            inclusive = vals.copy()
         else:
             inclusive = grouped.cumsum()
         prev = carry.get(out) if continues else None
         has_prev = prev is not None and not (isinstance(prev, float) and np.isnan(prev)) \
             and not pd.isna(prev)
-        if has_prev:
+        if has_prev and op != "last":
             head = inclusive[first_group]
             if op == "max":
                 inclusive[first_group] = head.where(head >= prev, prev).where(head.notna(), prev)
@@ -85,10 +95,10 @@ def _local_scan(pdf: pd.DataFrame, keys: list[str], specs, carry: dict) -> pd.Da
                 inclusive[first_group] = head + prev
         if exclusive:
             shifted = inclusive.shift(1)
-            if op != "max":
-                shifted.iloc[starts] = 0
-            else:
+            if op in ("max", "last"):
                 shifted.iloc[starts] = None
+            else:
+                shifted.iloc[starts] = 0
             if has_prev:
                 shifted.iloc[0] = prev
             pdf[out] = shifted
@@ -104,8 +114,9 @@ def running_aggregates(df: DataFrame, order: Sequence[str], specs: Sequence[tupl
     """Add running aggregates over ``order`` (per ``keys``), computed in parallel.
 
     ``specs`` holds ``(out_col, source_col, op)`` or ``(out_col, source_col, op,
-    exclusive)`` with ``op`` one of ``count``, ``sum`` (nulls add 0) and ``max``
-    (nulls ignored). Inclusive values cover the rows up to and including this
+    exclusive)`` with ``op`` one of ``count``, ``sum`` (nulls add 0), ``max``
+    (nulls ignored) and ``last`` (the row's own value; its exclusive form is the
+    previous row's value, like ``lag``). Inclusive values cover the rows up to and including this
     one; exclusive values cover only the rows before it (null or 0 when none).
     Rows that tie on ``(keys, order)`` are numbered in an arbitrary order, so
     ties should be identical rows or the order should be made unique.
@@ -119,7 +130,7 @@ def running_aggregates(df: DataFrame, order: Sequence[str], specs: Sequence[tupl
     ranged = (df.repartitionByRange(n, *keys, *order)
               .sortWithinPartitions(*keys, *order)
               .withColumn(_PID, F.spark_partition_id()))
-    fields = list(ranged.schema.fields)
+    fields = list(ranged.schema.fields) + [T.StructField(_FIRST, T.BooleanType(), True)]
     for out, src, op, _ in specs:
         fields.append(T.StructField(out, _scan_output_type(df, src, op), True))
     out_schema = T.StructType(fields)
@@ -140,9 +151,11 @@ def running_aggregates(df: DataFrame, order: Sequence[str], specs: Sequence[tupl
     local = materialize(ranged.mapInPandas(scan, out_schema), "prefix_scan")
 
     # totals come from the source columns, never from the running columns
-    total_exprs = []
+    total_exprs = [F.count(F.lit(1)).alias(_ROWS)]
     for out, src, op, _ in specs:
-        if op == "count":
+        if op == "last":
+            total_exprs.append(F.max_by(F.col(src), F.struct(*[F.col(c) for c in order])).alias(out))
+        elif op == "count":
             total_exprs.append(F.count(F.lit(1)).alias(out))
         elif op == "sum":
             total_exprs.append(F.coalesce(F.sum(src), F.lit(0)).alias(out))
@@ -150,14 +163,23 @@ def running_aggregates(df: DataFrame, order: Sequence[str], specs: Sequence[tupl
             total_exprs.append(F.max(src).alias(out))
     totals = local.groupBy(_PID, *keys).agg(*total_exprs)
     earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    off_exprs = []
+    off_exprs = [F.sum(_ROWS).over(earlier).alias(f"_off_{_ROWS}")]
     for out, _, op, _unused in specs:
-        agg = F.max(out) if op == "max" else F.sum(out)
+        if op == "last":
+            agg = F.last(out)
+        else:
+            agg = F.max(out) if op == "max" else F.sum(out)
         off_exprs.append(agg.over(earlier).alias(f"_off_{out}"))
     offsets = (totals.select(_PID, *keys, *off_exprs)
-               .where(F.col(f"_off_{specs[0][0]}").isNotNull()))
+               .where(F.col(f"_off_{_ROWS}").isNotNull()))
     # At most one row per partition (its first key), so broadcasting is bounded.
-    joined = local.join(F.broadcast(offsets), [_PID, *keys], "left")
+    # Keys are matched null-safely: a null key is a key like any other.
+    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in [_PID, *keys]],
+                             *[c for c in offsets.columns if c.startswith("_off_")])
+    cond = F.col(_PID) == F.col(f"_o{_PID}")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_o{k}"))
+    joined = local.join(F.broadcast(offsets), cond, "left")
     result_cols = []
     spec_outs = {s[0] for s in specs}
     for c in df.columns:
@@ -167,6 +189,9 @@ def running_aggregates(df: DataFrame, order: Sequence[str], specs: Sequence[tupl
         off = F.col(f"_off_{out}")
         if op == "max":
             val = F.greatest(F.col(out), off)
+        elif op == "last":
+            # a key's first row in a partition takes the last row of earlier partitions
+            val = F.when(F.col(_FIRST), off).otherwise(F.col(out)) if exclusive else F.col(out)
         else:
             val = F.col(out) + F.coalesce(off, F.lit(0))
         source = next(s[1] for s in specs if s[0] == out)

@@ -102,13 +102,16 @@ def one_per_count_per_group(df: DataFrame, group: Sequence[str], key: str, count
 
     The number of count values kept is ``floor(distinct keys * fraction)``; for
     each kept value the least ``key`` is reported. Rank 1 is the highest count.
-    The group size is taken with a window before folding by count, so the
-    input is read once (no self-join).
+    Rows are folded per ``(group, count)`` first (partial aggregation), and the
+    group sizes come from the same small table, so only one row per distinct
+    count of a group is ever ranked in one task.
     """
-    sized = df.withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy(*group)))
-    per_value = sized.groupBy(*group, count).agg(F.min(key).alias(key), F.max("_d").alias("_d"))
+    per_value = df.groupBy(*group, count).agg(F.min(key).alias(key),
+                                              F.count(F.lit(1)).alias("_same"))
+    sizes = per_value.groupBy(*group).agg(F.sum("_same").alias("_d"))
     w = Window.partitionBy(*group).orderBy(F.desc(count))
-    return (per_value.withColumn(rank_col, F.row_number().over(w).cast("int"))
+    return (per_value.join(sizes, list(group)).drop("_same")
+            .withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= F.floor(F.col("_d") * F.lit(fraction)))
             .drop("_d"))
 

@@ -6,10 +6,11 @@ are counted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.operators.aggregates import latest_value, weighted_mean
+from linkpulse.operators.ordered import running_aggregates
 from linkpulse.sources.tables import read_table
 
 
@@ -24,15 +25,22 @@ def counter_rates(df: DataFrame) -> DataFrame:
     (by ``reported_at``, then ``report_id``); the first report, and one whose
     uptime did not grow (a restart), is compared with zero. The rate is null
     when the uptime difference is 0.
+
+    The previous report is found with a keyed parallel prefix scan (the
+    exclusive "last value"), so a worker with a large share of the reports is
+    split over tasks.
     """
-    w = Window.partitionBy("worker", "component").orderBy("reported_at", "report_id")
-    prev_total = F.lag("total").over(w)
-    prev_up = F.lag("uptime").over(w)
+    scanned = running_aggregates(
+        df.select("report_id", "worker", "component", "reported_at", "uptime", "total"),
+        ["reported_at", "report_id"],
+        [("_prev_total", "total", "last", True), ("_prev_up", "uptime", "last", True)],
+        keys=["worker", "component"])
+    prev_total, prev_up = F.col("_prev_total"), F.col("_prev_up")
     fresh = prev_up.isNull() | (F.col("uptime") <= prev_up)
     delta = F.when(fresh, F.col("total")).otherwise(F.col("total") - prev_total)
     span = F.when(fresh, F.col("uptime")).otherwise(F.col("uptime") - prev_up)
-    return df.select("report_id", "worker", "component", delta.cast("long").alias("delta"),
-                     F.try_divide(delta.cast("double"), span.cast("double")).alias("rate"))
+    return scanned.select("report_id", "worker", "component", delta.cast("long").alias("delta"),
+                          F.try_divide(delta.cast("double"), span.cast("double")).alias("rate"))
 
 
 def counter_rate_query(spark: SparkSession, data_dir: str) -> DataFrame:

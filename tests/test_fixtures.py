@@ -352,3 +352,33 @@ def test_window_reports_rewrite_only_their_windows(spark, scratch):
     lines = sorted(r.value for r in spark.read.text(os.path.join(path, "top_words")).collect())
     assert lines == ["a:1", "c:5"]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_prefix_scan_matches_sequential_loop(spark):
+    """Every scan operation against a plain loop, with tiny Arrow batches so that
+    values must carry across batches and across partitions."""
+    import random
+
+    from linkpulse.operators.ordered import running_aggregates
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", "c", None]), i, rnd.choice([None, 1, 2, 3, -4, 10]))
+            for i in range(700)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = running_aggregates(
+            df, ["o"],
+            [("n", None, "count"), ("s", "v", "sum"), ("m", "v", "max"), ("l", "v", "last", True),
+             ("se", "v", "sum", True)],
+            keys=["k"], num_partitions=6).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    got = {(r.k, r.o): (r.n, r.s, r.m, r.l, r.se) for r in out}
+    state = {}
+    for k, o, v in sorted(rows, key=lambda r: ((r[0] is not None, r[0] or ""), r[1])):
+        n, s, m, last, seen = state.get(k, (0, 0, None, None, False))
+        want = (n + 1, s + (v or 0), m if v is None else (v if m is None else max(m, v)),
+                last if seen else None, s)
+        assert got[(k, o)] == want, (k, o)
+        state[k] = (n + 1, s + (v or 0), want[2], v, True)

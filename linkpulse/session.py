@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,14 +85,48 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+_scope = threading.local()
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the plan once
     (a reliable RDD checkpoint recomputes an unpersisted plan), stores it
     columnar, and keeps it on shared storage so a lost executor costs nothing.
+    Inside ``temporary_scratch`` the folder is removed when the scope ends.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
+    tracked = getattr(_scope, "paths", None)
+    if tracked is not None:
+        tracked.append(path)
     return spark.read.parquet(path)
+
+
+def remove_paths(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders this job wrote (through the Hadoop file system API)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        hp.getFileSystem(conf).delete(hp, True)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession):
+    """Scope in which ``materialize`` records its folders; they are deleted on exit.
+
+    Use it around work whose results are fully written before the scope ends,
+    such as one micro-batch of a streaming job, so that a long-running stream
+    does not leave a folder behind per batch.
+    """
+    previous = getattr(_scope, "paths", None)
+    paths: list[str] = []
+    _scope.paths = paths
+    try:
+        yield paths
+    finally:
+        _scope.paths = previous
+        remove_paths(spark, paths)

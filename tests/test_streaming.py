@@ -385,3 +385,18 @@ def test_stream_one_to_one_join(spark, scratch):
         spark.createDataFrame(left_rows, ls), spark.createDataFrame(right_rows, rs), "id",
         ["lang", "friends_count"], "30 seconds").collect())
     assert got == want and len(want) == 32
+
+
+def test_stream_batches_leave_no_scratch_behind(spark, scratch):
+    from linkpulse.session import checkpoint_root
+    root = checkpoint_root(spark).replace("file:", "")
+    scan_dir = os.path.join(root, "linkpulse", "prefix_scan")
+    before = set(os.listdir(scan_dir)) if os.path.isdir(scan_dir) else set()
+    rows = _numbers_rows(60)
+    land = os.path.join(scratch, "land")
+    _land_parquet(spark, rows, NUMBER_SCHEMA, land, 3)
+    jobs.running_sum_stream(_number_stream(spark, land), os.path.join(scratch, "out"),
+                            os.path.join(scratch, "ckpt"), available_now=True).awaitTermination()
+    after = set(os.listdir(scan_dir)) if os.path.isdir(scan_dir) else set()
+    assert after == before
+    assert read_all_batches(spark, os.path.join(scratch, "out")).count() == 60

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.session import materialize
+from linkpulse.session import materialize, temporary_scratch
 
 DAMPING = 0.85
 BASE_RANK = 0.15
@@ -122,23 +122,26 @@ def pagerank(edges: DataFrame, rounds: int = 10, num_partitions: int | None = No
         if cache_links:
             links = links.persist()
         ranks = links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
-        for i in range(1, rounds + 1):
-            if hot:
-                # a hot node's rank row is copied once per salt to meet its split links
-                spread = F.when(F.col("node").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
-                keyed = ranks.select("node", "rank",
-                                     F.explode(F.coalesce(spread, F.array(F.lit(0)))).alias("_salt"))
-                joined = links.join(keyed, (links.src == keyed.node) & (links.salt == keyed._salt))
-            else:
-                joined = links.join(ranks, links.src == ranks.node)
-            contributions = joined.select(F.col("dst"),
-                                          (F.col("rank") * F.col("weight")).alias("c"))
-            ranks = (contributions.groupBy("dst")
-                     .agg((F.lit(BASE_RANK) + F.lit(DAMPING) * F.sum("c")).alias("rank"))
-                     .withColumnRenamed("dst", "node"))
-            if checkpoint_every and i % checkpoint_every == 0 and i < rounds:
-                ranks = materialize(ranks, "pagerank_rounds")
-        ranks = materialize(ranks, "pagerank_ranks")
+        # the ranks written between rounds are removed once the final ranks are written
+        with temporary_scratch(edges.sparkSession):
+            for i in range(1, rounds + 1):
+                if hot:
+                    # a hot node's rank row is copied once per salt to meet its split links
+                    spread = F.when(F.col("node").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
+                    keyed = ranks.select("node", "rank", F.explode(
+                        F.coalesce(spread, F.array(F.lit(0)))).alias("_salt"))
+                    joined = links.join(keyed, (links.src == keyed.node)
+                                        & (links.salt == keyed._salt))
+                else:
+                    joined = links.join(ranks, links.src == ranks.node)
+                contributions = joined.select(F.col("dst"),
+                                              (F.col("rank") * F.col("weight")).alias("c"))
+                ranks = (contributions.groupBy("dst")
+                         .agg((F.lit(BASE_RANK) + F.lit(DAMPING) * F.sum("c")).alias("rank"))
+                         .withColumnRenamed("dst", "node"))
+                if checkpoint_every and i % checkpoint_every == 0 and i < rounds:
+                    ranks = materialize(ranks, "pagerank_rounds")
+            ranks = materialize(ranks, "pagerank_ranks", keep=True)
         if cache_links:
             links.unpersist()
     finally:

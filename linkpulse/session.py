@@ -88,19 +88,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 _scope = threading.local()
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, keep: bool = False):
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the plan once
     (a reliable RDD checkpoint recomputes an unpersisted plan), stores it
     columnar, and keeps it on shared storage so a lost executor costs nothing.
-    Inside ``temporary_scratch`` the folder is removed when the scope ends.
+    Inside ``temporary_scratch`` the folder is removed when the scope ends,
+    unless ``keep`` is set (for a result that outlives the scope).
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     tracked = getattr(_scope, "paths", None)
-    if tracked is not None:
+    if tracked is not None and not keep:
         tracked.append(path)
     return spark.read.parquet(path)
 

@@ -400,3 +400,26 @@ def test_stream_batches_leave_no_scratch_behind(spark, scratch):
     after = set(os.listdir(scan_dir)) if os.path.isdir(scan_dir) else set()
     assert after == before
     assert read_all_batches(spark, os.path.join(scratch, "out")).count() == 60
+
+
+def test_tumbling_counts_stream_matches_batch_for_closed_windows(spark, scratch):
+    rows = []
+    for i in range(40):
+        t = EPOCH + dt.timedelta(seconds=3 * i)
+        rows.append((i, t, t, 1, "en", ["red fox", "Fox, red red!"][i % 2], [], [], 1))
+    land = os.path.join(scratch, "land")
+    _land_parquet(spark, rows, POST_SCHEMA, land, 4)
+    stream = (spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(land))
+    items = pw.post_tokens(stream, keep=["created_at"])
+    out = os.path.join(scratch, "out")
+    jobs.tumbling_counts_stream(items, "created_at", "word", out, os.path.join(scratch, "ckpt"),
+                                available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    from linkpulse.operators.windows import window_counts
+    want = sorted(tuple(r) for r in window_counts(
+        pw.post_tokens(spark.createDataFrame(rows, POST_SCHEMA), keep=["created_at"]),
+        "created_at", ["word"], "30 seconds").collect())
+    assert got and set(got) <= set(want)
+    last_start = max(r[0] for r in want)
+    assert {r for r in want if r[0] < last_start} == set(got)

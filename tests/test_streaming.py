@@ -423,3 +423,26 @@ def test_tumbling_counts_stream_matches_batch_for_closed_windows(spark, scratch)
     assert got and set(got) <= set(want)
     last_start = max(r[0] for r in want)
     assert {r for r in want if r[0] < last_start} == set(got)
+
+
+def test_rolling_counts_stream_matches_batch_for_closed_reports(spark, scratch):
+    rows = []
+    for i in range(48):
+        t = EPOCH + dt.timedelta(seconds=25 * i)
+        tags = ["a"] if i < 20 else (["b", "a"] if i < 30 else ["b"])
+        rows.append((i, t, t, 1, "en", "x", tags, [], 1))
+    land = os.path.join(scratch, "land")
+    _land_parquet(spark, rows, POST_SCHEMA, land, 4)
+    stream = (spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(land))
+    out = os.path.join(scratch, "out")
+    jobs.rolling_counts_stream(pw.post_hashtags(stream), "tag", out, os.path.join(scratch, "ckpt"),
+                               available_now=True).awaitTermination()
+    got = sorted((r.window_end, r.tag, r["count"]) for r in read_all_batches(spark, out).collect())
+    batch = pw.rolling_counts(pw.post_hashtags(spark.createDataFrame(rows, POST_SCHEMA)), "tag",
+                              origin_us=0)
+    last_seen = max(r[1] for r in rows).replace(second=0, microsecond=0)
+    want = sorted((r.window_end, r.tag, r["count"]) for r in batch.collect()
+                  if r.window_end <= last_seen)
+    assert got == want
+    assert ("a" in {g[1] for g in got if g[2] == 0})

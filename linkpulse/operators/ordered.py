@@ -125,8 +125,14 @@ def running_aggregates(df: DataFrame, order: Sequence[str], specs: Sequence[tupl
     keys = list(keys)
     order = list(order)
     specs = [tuple(s) + (False,) * (4 - len(s)) for s in specs]
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                              spark.sparkContext.defaultParallelism)
+    if num_partitions:
+        n = num_partitions
+    else:
+        # as many ranges as the input has partitions (a proxy for its size known
+        # from planning alone), at least one per core, at most the shuffle setting
+        cores = spark.sparkContext.defaultParallelism
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = max(cores, min(shuffle, df.rdd.getNumPartitions()))
     ranged = (df.repartitionByRange(n, *keys, *order)
               .sortWithinPartitions(*keys, *order)
               .withColumn(_PID, F.spark_partition_id()))

@@ -382,3 +382,15 @@ def test_prefix_scan_matches_sequential_loop(spark):
                 last if seen else None, s)
         assert got[(k, o)] == want, (k, o)
         state[k] = (n + 1, s + (v or 0), want[2], v, True)
+
+
+def test_pagerank_does_not_depend_on_partition_count(spark, data_root):
+    import os
+
+    from linkpulse.plans import graph as pg
+    edges = pg.link_edges(spark, os.path.join(data_root, "sf0.001"))
+    base = {r.node: r.rank for r in graph.pagerank(edges, 4).collect()}
+    for parts in (1, 3, 50):
+        got = graph.pagerank(edges, 4, num_partitions=parts).collect()
+        assert len(got) == len({r.node for r in got}) == len(base)
+        assert all(abs(base[r.node] - r.rank) <= 1e-9 * max(1.0, abs(r.rank)) for r in got)

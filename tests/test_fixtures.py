@@ -394,3 +394,10 @@ def test_pagerank_does_not_depend_on_partition_count(spark, data_root):
         got = graph.pagerank(edges, 4, num_partitions=parts).collect()
         assert len(got) == len({r.node for r in got}) == len(base)
         assert all(abs(base[r.node] - r.rank) <= 1e-9 * max(1.0, abs(r.rank)) for r in got)
+
+
+def test_escape_line_keeps_one_record_per_line(spark):
+    from linkpulse.functions.text import escape_line
+    text = "a\\b\nc\rd"  # made up: a backslash, a line feed and a carriage return
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(escape_line("t").alias("e")).first().e == "a\\\\b\\nc\\rd"

@@ -401,3 +401,10 @@ def test_escape_line_keeps_one_record_per_line(spark):
     text = "a\\b\nc\rd"  # made up: a backslash, a line feed and a carriage return
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(escape_line("t").alias("e")).first().e == "a\\\\b\\nc\\rd"
+
+
+def test_tag_set_rules(spark):
+    from linkpulse.functions.text import tag_set
+    df = spark.createDataFrame([(" #a#B#a#",), ("",), ("#x",)], "tags string")
+    got = [r.t for r in df.select(tag_set("tags").alias("t")).collect()]
+    assert got == [[" ", "a", "B"], [], ["x"]]

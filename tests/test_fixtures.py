@@ -408,3 +408,12 @@ def test_tag_set_rules(spark):
     df = spark.createDataFrame([(" #a#B#a#",), ("",), ("#x",)], "tags string")
     got = [r.t for r in df.select(tag_set("tags").alias("t")).collect()]
     assert got == [[" ", "a", "B"], [], ["x"]]
+
+
+def test_word_splitting_rules(spark):
+    from linkpulse.functions.text import split_spaces, split_whitespace
+    text = " Cat,\tcat dog　\n the  THE"  # made-up text with odd white space
+    df = spark.createDataFrame([(text,)], "t string")
+    row = df.select(split_whitespace("t").alias("w"), split_spaces("t").alias("s")).first()
+    assert row.w == ["Cat,", "cat", "dog", "the", "THE"]
+    assert row.s == ["Cat,\tcat dog　\n", "the", "THE"]

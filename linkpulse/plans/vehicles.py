@@ -22,9 +22,10 @@ def _greatest(row: Column, value: Column) -> Column:
     return F.max_by(row, F.when(value.isNotNull(), F.struct(value, -F.col("reading_id"))))
 
 
-def min_max_devices_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_extremes(df: DataFrame) -> DataFrame:
+    """Per batch, the readings with the least and the greatest ``count``."""
     row = F.struct("reading_id", "device_id", "count")
-    agg = (readings(spark, data_dir).groupBy("batch_id")
+    agg = (df.groupBy("batch_id")
            .agg(_least(row, F.col("count")).alias("lo"), _greatest(row, F.col("count")).alias("hi")))
     return agg.select("batch_id",
                       F.col("lo.reading_id").alias("min_reading_id"),
@@ -35,16 +36,25 @@ def min_max_devices_query(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("hi.count").alias("max_count"))
 
 
-def min_max_vehicles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def min_max_devices_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return device_extremes(readings(spark, data_dir))
+
+
+def vehicle_extremes(df: DataFrame) -> DataFrame:
+    """Per batch, the slowest, fastest, least and most efficient vehicle (reading ids)."""
     rid = F.col("reading_id")
     speed = F.col("vehicle.max_speed")
     eff = F.col("vehicle.efficiency")
-    return (readings(spark, data_dir).groupBy("batch_id")
+    return (df.groupBy("batch_id")
             .agg(_least(rid, speed).alias("slowest"), _greatest(rid, speed).alias("fastest"),
                  _least(rid, eff).alias("least_efficient"),
                  _greatest(rid, eff).alias("most_efficient")))
 
 
+def min_max_vehicles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicle_extremes(readings(spark, data_dir))
+
+
 # -- DuckDB statements of what the queries return (tables are views by name) ----
 
 MIN_MAX_DEVICES_SQL = """

@@ -417,3 +417,17 @@ def test_word_splitting_rules(spark):
     row = df.select(split_whitespace("t").alias("w"), split_spaces("t").alias("s")).first()
     assert row.w == ["Cat,", "cat", "dog", "the", "THE"]
     assert row.s == ["Cat,\tcat dog　\n", "the", "THE"]
+
+
+def test_vehicle_and_device_extremes(spark):
+    from linkpulse.plans.vehicles import device_extremes, vehicle_extremes
+    schema = ("reading_id long, batch_id long, device_id int, count int, "
+              "vehicle struct<name:string, max_speed:int, efficiency:double>")
+    rows = [(1, 0, 7, 5, ("v1", 40, 4.5)), (2, 0, 8, 9, ("v2", 90, 1.5)),
+            (3, 0, 9, 5, ("v3", 60, 1.2)), (4, 0, 9, 9, ("v4", 90, None)), (5, 0, 1, 7, None)]
+    df = spark.createDataFrame(rows, schema)
+    v = vehicle_extremes(df).first()
+    # v4 ties v2 on speed and loses on reading id; its null efficiency is ignored
+    assert (v.slowest, v.fastest, v.least_efficient, v.most_efficient) == (1, 2, 3, 1)
+    d = device_extremes(df).first()
+    assert (d.min_reading_id, d.min_count, d.max_reading_id, d.max_count) == (1, 5, 2, 9)

@@ -431,3 +431,12 @@ def test_vehicle_and_device_extremes(spark):
     assert (v.slowest, v.fastest, v.least_efficient, v.most_efficient) == (1, 2, 3, 1)
     d = device_extremes(df).first()
     assert (d.min_reading_id, d.min_count, d.max_reading_id, d.max_count) == (1, 5, 2, 9)
+
+
+def test_merge_partial_counts_takes_latest_per_worker(spark):
+    from linkpulse.operators.aggregates import latest_value
+    reports = spark.createDataFrame(
+        [("count", "w1", 1, 5), ("count", "w2", 2, 3), ("count", "w1", 3, 2)],
+        "component string, worker string, seq long, total long")
+    latest = latest_value(reports, ["component", "worker"], "total", ["seq"])
+    assert latest.groupBy("component").agg(F.sum("total")).first()[1] == 5

@@ -48,9 +48,13 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {name: batch.column(k)[i].as_py() for k, name in enumerate(batch.schema.names)}
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def to_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Pack ``docs`` into rows (block, ids, ends, data); null texts count as empty."""
+    """Pack ``docs`` into checkpointed rows (block, ids, ends, data); null texts count as empty."""
     source = docs.select(F.col(id_col).cast("long").alias("id"),
                          F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
 
@@ -75,7 +79,9 @@ def to_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 number += 1
                 first = last
 
-    return source.mapInArrow(pack, "block long, ids binary, ends binary, data binary")
+    # Dealt by block once, and kept so: joins with answers then move the answers only.
+    packed = source.mapInArrow(pack, "block long, ids binary, ends binary, data binary")
+    return checkpointed(packed.repartition(_partitions(docs), "block"))
 
 
 def _opened(row: dict) -> Block:
@@ -112,10 +118,11 @@ def ask(blocks: DataFrame, name: str, question: Callable, answer: Callable,
     64-bit hashes of distinct items, and arrays with one entry per item, or lists
     of binaries. ``answer(items)`` gets, for all that one bucket range received, a
     list with one tuple (hashes, *arrays) per sender, and returns one array for
-    each, ordered like that sender's items.
+    each, ordered like that sender's items. Hashes travel shortened to the bucket
+    and 32 bits, so operators that need certainty send more to compare.
     """
     answered = answered or {}
-    buckets = 4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * _partitions(blocks)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
@@ -127,7 +134,7 @@ def ask(blocks: DataFrame, name: str, question: Callable, answer: Callable,
                 place = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
                 cuts = np.searchsorted(place, np.arange(buckets + 1, dtype=np.uint64))
                 full = np.flatnonzero(np.diff(cuts))
-                parts = [[hashes[cuts[b]:cuts[b + 1]].tobytes()]
+                parts = [[hashes[cuts[b]:cuts[b + 1]].astype(np.uint32).tobytes()]
                          + [pack(_bytes(a, cuts[b], cuts[b + 1])) for a in arrays] for b in full]
                 yield pa.record_batch({
                     "bucket": pa.array(full, pa.int32()),
@@ -139,7 +146,8 @@ def ask(blocks: DataFrame, name: str, question: Callable, answer: Callable,
         rows = [r for batch in batches for r in _rows(batch)]
         if not rows:
             return
-        found = answer([(np.frombuffer(r["parts"][0], np.uint64), *map(unpack, r["parts"][1:])) for r in rows])
+        found = answer([(np.frombuffer(r["parts"][0], np.uint32) + (np.uint64(r["bucket"]) << np.uint64(32)),
+                         *map(unpack, r["parts"][1:])) for r in rows])
         yield pa.record_batch({
             "block": pa.array([r["block"] for r in rows], pa.int64()),
             "bucket": pa.array([r["bucket"] for r in rows], pa.int32()),

@@ -33,8 +33,11 @@ def powers(base: int, n: int) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=U64) * U64(BASES[0]))
 
 
+STRIP = 1 << 15  # array work goes in strips that stay in a core's cache
+
+
 class SliceHash:
-    """Hashes of any slices of one symbol array, each in constant time.
+    """Hashes of any slices of one array of bytes or 64-bit symbols, each in constant time.
 
     Prefix sums of symbol * base**position; a slice's sum is shifted back to
     position 0 by the inverse power, so equal slices hash alike wherever they stand.
@@ -42,14 +45,24 @@ class SliceHash:
 
     def __init__(self, symbols: np.ndarray, base: int = BASES[0]):
         n = len(symbols)
+        weights = powers(base, n)
         self.sums = np.zeros(n + 1, U64)
-        np.cumsum(symbols * powers(base, n), out=self.sums[1:])
+        for a in range(0, n, STRIP):
+            part = symbols[a:a + STRIP]
+            part = (BYTE_CODES[part] if part.dtype == np.uint8 else part) * weights[a:a + STRIP]
+            part[0] += self.sums[a]
+            np.cumsum(part, out=self.sums[a + 1:a + 1 + len(part)])
         self.back = powers(pow(base, -1, 1 << 64), n + 1)
 
-    def windows(self, length: int) -> np.ndarray:
-        """Hash of every slice of this length, by start."""
+    def windows(self, length: int, least_of: int = 1) -> np.ndarray:
+        """By start: hash of every slice of this length, or the least of so many in a row."""
         n = max(0, len(self.sums) - length)
-        return mix((self.sums[length:] - self.sums[:n]) * self.back[:n]) if n else np.zeros(0, U64)
+        out = np.empty(max(0, n - least_of + 1), U64)
+        for a in range(0, len(out), STRIP):
+            b = min(a + STRIP, len(out)) + least_of - 1
+            part = mix((self.sums[a + length:b + length] - self.sums[a:b]) * self.back[a:b])
+            out[a:a + STRIP] = sliding_min(part, least_of)
+        return out
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm.blocks import Block, ask, checkpointed, map_blocks, to_blocks
-from linkpulse.llm.hashing import BASES, BYTE_CODES, U64, SliceHash, mix
-from linkpulse.llm.repeats import (KeyRuns, block_ids, count_holders, covered, cut_texts,
-                                   group_min, per_doc)
+from linkpulse.llm.blocks import Block, ask, map_blocks, to_blocks
+from linkpulse.llm.hashing import BASES, U64, SliceHash, mix
+from linkpulse.llm.repeats import (KeyRuns, block_ids, covered, cut_texts, differs, group_min,
+                                   held_elsewhere, joined, per_doc, per_sender)
 from linkpulse.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -42,7 +42,7 @@ class Words:
         self.starts = np.flatnonzero(here & (~before | edge))
         self.ends = np.flatnonzero(before & (~here | edge))
         self.docs = block.doc_at(self.starts)
-        self.codes = SliceHash(BYTE_CODES[block.data]).of(self.starts, self.ends)
+        self.codes = SliceHash(block.data).of(self.starts, self.ends)
 
 
 def name_runs(names, low, high):
@@ -98,7 +98,7 @@ class _Windows:
     def shared(self, holders: np.ndarray):
         """Starts of windows that may stand elsewhere, their distinct prints, and which print each has."""
         runs = self.runs
-        hit = runs.levels(holders) > 0
+        hit = runs.shared(holders)
         lengths = runs.lengths[hit]
         starts = np.repeat(runs.starts[hit] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         return starts, *np.unique(self.prints[starts], return_index=True, return_inverse=True)
@@ -116,7 +116,7 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     do not remove each other's words; a null id counts as greater than any other.
     An empty table gives an empty result.
     """
-    blocks = checkpointed(to_blocks(docs, id_col, text_col))
+    blocks = to_blocks(docs, id_col, text_col)
 
     def keys(block: Block):
         return _Windows(block, window).runs.keys, []
@@ -131,12 +131,9 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return found, [second, least]
 
     def least_ids(items: list[tuple]) -> list[np.ndarray]:
-        one = np.concatenate([x[0] for x in items])
-        two = np.concatenate([np.frombuffer(x[1], U64) for x in items])
-        ids = np.concatenate([np.frombuffer(x[2], np.int64) for x in items])
+        one, two = np.concatenate([x[0] for x in items]), joined(items, 1, U64)
         order = np.lexsort((two, one))
-        new = np.append(True, (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1]))
-        return np.split(group_min(order, new, ids), np.cumsum([len(x[0]) for x in items])[:-1])
+        return per_sender(group_min(order, differs(one[order], two[order]), joined(items, 2, np.int64)), items)
 
     def cut(block: Block, holders: np.ndarray, least: np.ndarray) -> Iterator[pa.RecordBatch]:
         windows = _Windows(block, window)
@@ -148,10 +145,10 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         steps[words.starts[kept]] += 1
         steps[words.ends[kept]] -= 1
         keep = np.cumsum(steps[:-1], dtype=np.int8) > 0
-        joined = kept[:-1][words.docs[kept[:-1]] == words.docs[kept[1:]]]  # another kept word follows
+        followed = kept[:-1][words.docs[kept[:-1]] == words.docs[kept[1:]]]  # another kept word follows
         data = block.data.copy()
-        data[words.ends[joined]] = 0x20
-        keep[words.ends[joined]] = True
+        data[words.ends[followed]] = 0x20
+        keep[words.ends[followed]] = True
         ends = np.cumsum(per_doc(block.ends, keep))
         count = np.bincount(words.docs, minlength=len(block.ids))
         yield pa.record_batch({
@@ -160,10 +157,10 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             "n_removed": pa.array(count - np.bincount(words.docs[kept], minlength=len(block.ids)), pa.int64()),
             "kept": pa.array(cut_texts(data[keep], ends), pa.binary())})
 
-    asked = ask(blocks, "holders", keys, count_holders)
-    asked = ask(asked, "least", prints, least_ids, {"holders": np.uint8})
+    asked = ask(blocks, "holders", keys, held_elsewhere)
+    asked = ask(asked, "least", prints, least_ids, {"holders": bool})
     out = map_blocks(asked, cut, "id long, n_words long, n_removed long, kept binary",
-                     {"holders": np.uint8, "least": np.int64})
+                     {"holders": bool, "least": np.int64})
     return out.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
 
 

@@ -12,10 +12,6 @@ import numpy as np
 
 from linkpulse.llm.blocks import NO_ID, Block
 
-# A key in more blocks than this is hot: its windows are then spread over the
-# buckets by their own content instead of meeting in the key's bucket.
-HOT_BLOCKS = 64
-
 
 class KeyRuns:
     """Maximal runs of neighbouring windows of one document with the same key."""
@@ -36,17 +32,31 @@ class KeyRuns:
         docs = self.docs[order]
         self.shared_here = docs[first[:-1]] != docs[first[1:] - 1] if len(docs) else np.zeros(0, bool)
 
-    def levels(self, elsewhere: np.ndarray) -> np.ndarray:
-        """For each run 0 (no other document has the key), 1 (shared) or 2 (hot)."""
-        return np.maximum(elsewhere, self.shared_here)[self.item]
+    def shared(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Whether another document has the run's key, in this block or elsewhere."""
+        return (elsewhere | self.shared_here)[self.item]
+
+
+def held_elsewhere(items: list[tuple]) -> list[np.ndarray]:
+    """Answer to blocks' keys: whether another block has the key too."""
+    _, item, counts = np.unique(np.concatenate([x[0] for x in items]), return_inverse=True, return_counts=True)
+    return per_sender((counts > 1)[item], items)
+
+
+def per_sender(values: np.ndarray, items: list[tuple]) -> list[np.ndarray]:
+    return np.split(values, np.cumsum([len(x[0]) for x in items])[:-1])
+
+
+def joined(items: list[tuple], part: int, dtype) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x[part], dtype) for x in items])
 
 
-def count_holders(items: list[tuple]) -> list[np.ndarray]:
-    """Answer to blocks' keys: 0 if no other block has it, 1 if some have, 2 if many have."""
-    keys = np.concatenate([x[0] for x in items])
-    _, item, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    level = ((counts > 1).astype(np.uint8) + (counts > HOT_BLOCKS))[item].astype(np.uint8)
-    return np.split(level, np.cumsum([len(x[0]) for x in items])[:-1])
+def differs(*columns: np.ndarray) -> np.ndarray:
+    """Marks rows that differ from the row before."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
 
 
 def group_min(order: np.ndarray, new_group: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -16,14 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm.blocks import Block, ask, checkpointed, map_blocks, to_blocks
-from linkpulse.llm.hashing import BYTE_CODES, U64, SliceHash, sliding_min
-from linkpulse.llm.repeats import KeyRuns, block_ids, count_holders, covered, cut_texts, per_doc
+from linkpulse.llm.blocks import Block, ask, map_blocks, to_blocks
+from linkpulse.llm.hashing import U64, SliceHash
+from linkpulse.llm.repeats import (KeyRuns, block_ids, covered, cut_texts, differs, group_min,
+                                   held_elsewhere, joined, per_doc, per_sender)
 from linkpulse.sources.tables import read_table
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 20      # a window's key is its least hash of so many bytes
 BATCH_BYTES = 1 << 19  # passages sorted at once; passages with one key stay together
+# A key with more different passages than this is hot: its windows are spread over
+# the buckets by their own content instead of meeting in the key's bucket.
+HOT_PASSAGES = 1000
+SETTLED, OPEN, HOT = 0, 1, 2
+EQUAL_PASSAGES = np.dtype([("least", np.int64), ("state", np.uint8)])
 
 
 def suffix_order(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,38 +107,60 @@ def least_owner(data: np.ndarray, ends: np.ndarray, owners: np.ndarray, window:
     return least[groups[place]]
 
 
-class _Windows:
-    """Windows of a block and the passages that have to be compared."""
+class _Passages:
+    """Runs of windows with one key, which another document has too."""
 
     def __init__(self, block: Block, size: int, gram: int):
         self.block, self.size = block, size
-        self.hash = SliceHash(BYTE_CODES[block.data])
-        keys = sliding_min(self.hash.windows(gram), size - gram + 1)
-        steps = np.zeros(len(block.data) + 1, np.int32)
+        self.hash = SliceHash(block.data)
+        keys = self.hash.windows(gram, least_of=size - gram + 1)
+        steps = np.zeros(len(block.data) + 1, np.int8)
         long = block.ends - block.starts >= size
-        np.add.at(steps, block.starts[long], 1)
-        np.add.at(steps, block.ends[long] - size + 1, -1)
-        self.runs = KeyRuns(keys, np.cumsum(steps[:len(keys)]) > 0, block.doc_at)
+        steps[block.starts[long]] += 1
+        steps[block.ends[long] - size + 1] -= 1
+        self.runs = KeyRuns(keys, np.cumsum(steps[:len(keys)], dtype=np.int8) > 0, block.doc_at)
 
-    def passages(self, holders: np.ndarray):
-        """Passages by first window and number of windows, with what tells equal ones.
+    def find(self, elsewhere: np.ndarray) -> None:
+        """Set starts, counts (of windows), keys, ids, content and the distinct passages."""
+        runs, hit = self.runs, self.runs.shared(elsewhere)
+        self.starts, self.counts = runs.starts[hit], runs.lengths[hit]
+        self.keys, self.ids = runs.keys[runs.item[hit]], self.block.ids[runs.docs[hit]]
+        self.content = self.hash.of(self.starts, self.starts + self.counts + self.size - 1)
+        self.distinct()
 
-        A run of windows with one key is a passage; where the key is hot, each window is.
+    def distinct(self) -> None:
+        """Group equal passages: one of each in ``chosen``, the group of each in ``which``."""
+        order = np.lexsort((self.content, self.keys))
+        new = differs(self.keys[order], self.content[order])
+        self.chosen, self.which = order[new], np.empty(len(order), np.int64)
+        self.which[order] = np.cumsum(new) - 1
+        self.least = np.minimum.reduceat(self.ids[order], np.flatnonzero(new)) if len(order) else self.ids
+
+    def keep_open(self, equal: np.ndarray) -> np.ndarray:
+        """Drop what equal passages settle; return starts of windows found to be removed.
+
+        A passage that a smaller id has word for word goes as a whole. The first
+        owner of a passage goes on if other passages have the same key.
         """
-        runs = self.runs
-        level = runs.levels(holders)
-        parts = np.where(level == 2, runs.lengths, level > 0)
-        starts = np.repeat(runs.starts, parts)
-        hot = np.repeat(level == 2, parts)
-        starts = starts + np.where(hot, np.arange(len(starts)) - np.repeat(np.cumsum(parts) - parts, parts), 0)
-        counts = np.where(hot, 1, np.repeat(runs.lengths, parts))
-        content = self.hash.of(starts, starts + counts + self.size - 1)
-        route = np.where(hot, content, np.repeat(runs.keys[runs.item], parts))
-        order = np.lexsort((content, route))
-        new = np.append(True, (content[order][1:] != content[order][:-1]) | (route[order][1:] != route[order][:-1]))[:len(order)]
-        which = np.empty(len(order), np.int64)
-        which[order] = np.cumsum(new) - 1
-        return starts, counts, route, order, np.flatnonzero(new), which
+        mine = equal[self.which]
+        gone = mine["least"] < self.ids
+        removed = _expand(self.starts[gone], self.counts[gone])
+        go_on = ~gone & (mine["state"] != SETTLED)
+        hot = mine["state"][go_on] == HOT
+        starts, counts, keys, ids = (x[go_on] for x in (self.starts, self.counts, self.keys, self.ids))
+        single = _expand(starts[hot], counts[hot])
+        self.starts = np.concatenate([starts[~hot], single])
+        self.counts = np.concatenate([counts[~hot], np.ones(len(single), np.int64)])
+        self.ids = np.concatenate([ids[~hot], np.repeat(ids[hot], counts[hot])])
+        self.content = self.hash.of(self.starts, self.starts + self.counts + self.size - 1)
+        self.keys = np.concatenate([keys[~hot], self.content[len(self.content) - len(single):]])
+        self.distinct()
+        return removed
+
+
+def _expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for so many places from each start."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -147,65 +175,66 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     remove each other's bytes; a null id counts as greater than any other. An
     empty table gives an empty result.
     """
-    blocks = checkpointed(to_blocks(docs, id_col, text_col))
+    blocks = to_blocks(docs, id_col, text_col)
 
     def keys(block: Block):
-        return _Windows(block, window, gram).runs.keys, []
-
-    def passages(block: Block, holders: np.ndarray):
-        starts, counts, route, order, first, _ = _Windows(block, window, gram).passages(holders)
-        ids = block.ids[block.doc_at(starts)]
-        least = np.minimum.reduceat(ids[order], first) if len(first) else ids
-        chosen = order[first]
-        sizes = counts[chosen] + window - 1
+        return _Passages(block, window, gram).runs.keys, []
+
+    def contents(block: Block, elsewhere: np.ndarray):
+        found = _Passages(block, window, gram)
+        found.find(elsewhere)
+        return found.keys[found.chosen], [found.content[found.chosen], found.least]
+
+    def compare_contents(items: list[tuple]) -> list[np.ndarray]:
+        key, content = np.concatenate([x[0] for x in items]), joined(items, 1, U64)
+        order = np.lexsort((content, key))
+        new_key, new = differs(key[order]), differs(key[order], content[order])
+        different = np.add.reduceat(new, np.flatnonzero(new_key), dtype=np.int64)[np.cumsum(new_key) - 1]
+        out = np.empty(len(key), EQUAL_PASSAGES)
+        out["least"] = group_min(order, new, joined(items, 2, np.int64))
+        out["state"][order] = np.where(different > HOT_PASSAGES, HOT, np.where(different > 1, OPEN, SETTLED))
+        return per_sender(out, items)
+
+    def texts(block: Block, elsewhere: np.ndarray, equal: np.ndarray):
+        found = _Passages(block, window, gram)
+        found.find(elsewhere)
+        found.keep_open(equal)
+        starts = found.starts[found.chosen]
+        sizes = found.counts[found.chosen] + window - 1
         whole = block.data.tobytes()
-        texts = [whole[a:b] for a, b in zip(starts[chosen], starts[chosen] + sizes)]
-        return route[chosen], [sizes.astype(np.int32), texts, least]
+        return found.keys[found.chosen], [sizes.astype(np.int32), [whole[a:a + n] for a, n in zip(starts, sizes)],
+                                          found.least]
 
-    def compare(items: list[tuple]) -> list[np.ndarray]:
-        route = np.concatenate([x[0] for x in items])
-        sizes = np.concatenate([np.frombuffer(x[1], np.int32) for x in items]).astype(np.int64)
+    def compare_texts(items: list[tuple]) -> list[np.ndarray]:
+        key, sizes, ids = np.concatenate([x[0] for x in items]), joined(items, 1, np.int32), joined(items, 3, np.int64)
         data = np.frombuffer(b"".join(x[2] for x in items), np.uint8)
-        ids = np.concatenate([np.frombuffer(x[3], np.int64) for x in items])
-        ends = np.cumsum(sizes)
-        content = SliceHash(BYTE_CODES[data]).of(ends - sizes, ends)
-        order = np.lexsort((content, route))
-        new = np.append(True, (content[order][1:] != content[order][:-1]) | (route[order][1:] != route[order][:-1]))
-        first = np.flatnonzero(new)
-        chosen, least = order[first], np.minimum.reduceat(ids[order], first)
-        which = np.empty(len(order), np.int64)
-        which[order] = np.cumsum(new) - 1
-        found = []
-        key_ends = np.append(np.flatnonzero(route[chosen][1:] != route[chosen][:-1]) + 1, len(chosen))
-        filled = np.cumsum(sizes[chosen])
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
+        order = np.argsort(key, kind="stable")
+        key_ends = np.append(np.flatnonzero(differs(key[order]))[1:], len(key))
+        filled = np.cumsum(sizes[order], dtype=np.int64)
+        found: list = [None] * len(key)
         begin = 0
-        while begin < len(chosen):  # whole keys: at least BATCH_BYTES, if so much is left
+        while begin < len(key):  # whole keys: at least BATCH_BYTES, if so much is left
             full = np.searchsorted(filled, (filled[begin - 1] if begin else 0) + BATCH_BYTES) + 1
             stop = int(key_ends[min(np.searchsorted(key_ends, full), len(key_ends) - 1)])
-            part = chosen[begin:stop]
-            length = sizes[part]
-            inner = np.arange(length.sum()) + np.repeat(ends[part] - np.cumsum(length), length)
-            found.append(least_owner(data[inner], np.cumsum(length), least[begin:stop], window))
+            part = order[begin:stop]
+            least = least_owner(data[_expand(starts[part], sizes[part])], np.cumsum(sizes[part], dtype=np.int64),
+                                ids[part], window)
+            for i, one in zip(part, np.split(least, np.cumsum(sizes[part] - window + 1)[:-1])):
+                found[i] = one
             begin = stop
-        found = np.concatenate(found)
-        counts = sizes[chosen] - window + 1
-        from_ = np.cumsum(counts) - counts
-        answers, at = [], 0
-        for x in items:
-            mine = which[at:at + len(x[0])]
-            at += len(x[0])
-            n = counts[mine]
-            answers.append(found[np.arange(n.sum()) + np.repeat(from_[mine] - np.cumsum(n) + n, n)])
-        return answers
-
-    def cut(block: Block, holders: np.ndarray, least: np.ndarray) -> Iterator[pa.RecordBatch]:
-        starts, counts, _, order, first, which = _Windows(block, window, gram).passages(holders)
-        asked = counts[order[first]]
-        from_ = np.cumsum(asked) - asked
-        inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = np.repeat(starts, counts) + inner
-        gone = covered(at[least[np.repeat(from_[which], counts) + inner] < block.ids[block.doc_at(at)]],
-                       window, len(block.data))
+        cuts = np.cumsum([0] + [len(x[0]) for x in items])
+        return [np.concatenate(found[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    def cut(block: Block, elsewhere: np.ndarray, equal: np.ndarray, least: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found = _Passages(block, window, gram)
+        found.find(elsewhere)
+        removed = found.keep_open(equal)
+        sizes = found.counts[found.chosen]
+        answers = _expand((np.cumsum(sizes) - sizes)[found.which], found.counts)
+        at = _expand(found.starts, found.counts)
+        again = at[least[answers] < np.repeat(found.ids, found.counts)]
+        gone = covered(np.concatenate([removed, again]), window, len(block.data))
         edge = np.zeros(len(gone) + 1, bool)
         edge[block.starts] = edge[block.ends] = True
         padded = np.concatenate([[False], gone, [False]])
@@ -221,10 +250,12 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             "spans": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans),
             "kept": pa.array(cut_texts(block.data[~gone], np.cumsum(per_doc(block.ends, ~gone))), pa.binary())})
 
-    asked = ask(blocks, "holders", keys, count_holders)
-    asked = ask(asked, "least", passages, compare, {"holders": np.uint8})
+    first, second = {"elsewhere": bool}, {"elsewhere": bool, "equal": EQUAL_PASSAGES}
+    asked = ask(blocks, "elsewhere", keys, held_elsewhere)
+    asked = ask(asked, "equal", contents, compare_contents, first)
+    asked = ask(asked, "least", texts, compare_texts, second)
     out = map_blocks(asked, cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary",
-                     {"holders": np.uint8, "least": np.int64})
+                     second | {"least": np.int64})
     return out.withColumnRenamed("id", id_col)
 
 

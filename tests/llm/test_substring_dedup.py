@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from linkpulse.llm import suffix_dedup
 from linkpulse.llm.recompression import drop_repeated_words
 from linkpulse.llm.suffix_dedup import drop_repeated_bytes, suffix_order
 
@@ -60,7 +61,7 @@ def test_words_match_brute_force(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("hot", [64, 0])
+@pytest.mark.parametrize("hot", [1000, 1])
 def test_bytes_match_brute_force(spark, hot, monkeypatch):
     docs = made_up_docs()
     units = [(t or "").encode() for _, t in docs]
@@ -68,13 +69,7 @@ def test_bytes_match_brute_force(spark, hot, monkeypatch):
     for (i, _), u, g in zip(docs, units, windows_to_drop(docs, units, 50)):
         spans = sum(x and not y for x, y in zip(g, [False, *g]))
         want.append((str(i), len(u), sum(g), spans, hashlib.sha256(bytes(b for b, x in zip(u, g) if not x)).hexdigest()))
-    if hot == 0:  # every key found in another block counts as hot
-        import linkpulse.llm.suffix_dedup as module
-
-        def all_hot(items):
-            from linkpulse.llm.repeats import count_holders
-            return [np.full(len(x), 2, np.uint8) for x in count_holders(items)]
-        monkeypatch.setattr(module, "count_holders", all_hot)
+    monkeypatch.setattr(suffix_dedup, "HOT_PASSAGES", hot)
     got = [(str(r.doc_id), r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans),
             hashlib.sha256(r.kept).hexdigest()) for r in drop_repeated_bytes(frame(spark, docs)).collect()]
     assert sorted(got) == sorted(want)

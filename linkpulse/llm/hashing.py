@@ -50,7 +50,7 @@ class SliceHash:
         for a in range(0, n, STRIP):
             part = symbols[a:a + STRIP]
             part = (BYTE_CODES[part] if part.dtype == np.uint8 else part) * weights[a:a + STRIP]
-            part[0] += self.sums[a]
+            part[:1] += self.sums[a:a + 1]
             np.cumsum(part, out=self.sums[a + 1:a + 1 + len(part)])
         self.back = powers(pow(base, -1, 1 << 64), n + 1)
 

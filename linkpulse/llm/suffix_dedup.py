@@ -24,6 +24,7 @@ from linkpulse.sources.tables import read_table
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 20      # a window's key is its least hash of so many bytes
+MOST_WINDOWS = 32    # in one passage
 BATCH_BYTES = 1 << 19  # passages sorted at once; passages with one key stay together
 # A key with more different passages than this is hot: its windows are spread over
 # the buckets by their own content instead of meeting in the key's bucket.
@@ -64,7 +65,8 @@ def suffix_order(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
         strings = strings[np.argsort(chars, kind="stable")]
         places = at - ended + m                       # after the m empty suffixes
         # Common prefixes change only at a new suffix and at the one after it.
-        touched = np.union1d(at, at[at + 1 < len(order)] + 1)
+        after = at[np.append(at[1:] != at[:-1] + 1, True)] + 1 if len(at) else at
+        touched = np.concatenate([at, after[after < len(order)]])
         touched_prev = np.maximum(touched - 1, 0)
         same = (touched > ended) & (bwt[order[touched]] == bwt[order[touched_prev]])
         old = np.ones(len(bwt) + len(at), bool)
@@ -122,8 +124,11 @@ class _Passages:
 
     def find(self, elsewhere: np.ndarray) -> None:
         """Set starts, counts (of windows), keys, ids, content and the distinct passages."""
-        runs, hit = self.runs, self.runs.shared(elsewhere)
-        self.starts, self.counts = runs.starts[hit], runs.lengths[hit]
+        runs, hit = self.runs, np.flatnonzero(self.runs.shared(elsewhere))
+        parts = -(-runs.lengths[hit] // MOST_WINDOWS)  # periodic text has runs of any length
+        hit = np.repeat(hit, parts)
+        skip = MOST_WINDOWS * _expand(np.zeros(len(parts), np.int64), parts)
+        self.starts, self.counts = runs.starts[hit] + skip, np.minimum(runs.lengths[hit] - skip, MOST_WINDOWS)
         self.keys, self.ids = runs.keys[runs.item[hit]], self.block.ids[runs.docs[hit]]
         self.content = self.hash.of(self.starts, self.starts + self.counts + self.size - 1)
         self.distinct()

@@ -59,7 +59,7 @@ def to_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1)
+        squeeze = zstandard.ZstdCompressor(level=3)  # texts move with each join: size counts
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -79,9 +79,7 @@ def to_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 number += 1
                 first = last
 
-    # Dealt by block once, and kept so: joins with answers then move the answers only.
-    packed = source.mapInArrow(pack, "block long, ids binary, ends binary, data binary")
-    return checkpointed(packed.repartition(_partitions(docs), "block"))
+    return checkpointed(source.mapInArrow(pack, "block long, ids binary, ends binary, data binary"))
 
 
 def _opened(row: dict) -> Block:

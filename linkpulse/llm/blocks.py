@@ -14,11 +14,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.llm.hashing import SliceHash
 from linkpulse.session import checkpoint_root
 
 BLOCK_BYTES = 2 << 20
@@ -37,6 +39,29 @@ class Block:
         return np.searchsorted(self.ends, positions, side="right")
 
 
+IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
+
+class Words:
+    """Words of a block: byte ranges, documents and 64-bit codes."""
+
+    def __init__(self, block: Block, separators: np.ndarray = IS_SPACE):
+        inside = np.zeros(len(block.data) + 2, bool)
+        inside[1:-1] = ~separators[block.data]
+        edge = np.zeros(len(block.data) + 1, bool)
+        edge[block.ends] = True
+        here, before = inside[1:], inside[:-1]
+        self.starts = np.flatnonzero(here & (~before | edge))
+        self.ends = np.flatnonzero(before & (~here | edge))
+        self.docs = block.doc_at(self.starts)
+        self.hash = SliceHash(block.data)
+        self.codes = self.hash.of(self.starts, self.ends)
+
+
+def block_ids(block: Block) -> pa.Array:
+    return pa.array(block.ids, pa.int64(), mask=block.ids == NO_ID)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage with a checkpoint in the shared folder."""
     checkpoint_root(df.sparkSession)
@@ -52,34 +77,56 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _source(docs: DataFrame, id_col: str, text_col: str, *more) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"),
+                       F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"), *more)
+
+
+def _cut(batch: pa.RecordBatch, block_bytes: int) -> Iterator[tuple[int, int, Block]]:
+    """Blocks of whole texts in a batch (id, text, ...), with the rows they hold."""
+    ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
+    texts = batch.column(1)
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(ids):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + block_bytes, side="right")))
+        data = b"".join(texts.slice(first, last - first).to_pylist())
+        yield first, last, Block(ids[first:last], ends[first:last] - before, np.frombuffer(data, np.uint8))
+        first = last
+
+
+def map_docs(docs: DataFrame, work: Callable, schema: str, id_col: str = "doc_id", text_col: str = "text",
+             more: tuple = (), block_bytes: int = BLOCK_BYTES // 2) -> DataFrame:
+    """Run ``work(block, rows)``, which yields record batches, on all texts, in place.
+
+    ``rows`` holds the columns ``more`` of the block's documents.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, block in _cut(batch, block_bytes):
+                yield from work(block, batch.slice(first, last - first))
+
+    return _source(docs, id_col, text_col, *more).mapInArrow(run, schema)
+
+
 def to_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pack ``docs`` into checkpointed rows (block, ids, ends, data); null texts count as empty."""
-    source = docs.select(F.col(id_col).cast("long").alias("id"),
-                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=3)  # texts move with each join: size counts
+        squeeze = zstandard.ZstdCompressor(level=6)  # texts move with each join: size counts
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
-            texts = batch.column(1)
-            sizes = pa.compute.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-            ends = np.cumsum(sizes)
-            first = 0
-            while first < len(ids):
-                before = ends[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(ends, before + block_bytes, side="right")))
-                data = b"".join(texts.slice(first, last - first).to_pylist())
+            for _, _, block in _cut(batch, block_bytes):
                 yield pa.record_batch({
                     "block": pa.array([number], pa.int64()),
-                    "ids": pa.array([ids[first:last].tobytes()], pa.binary()),
-                    "ends": pa.array([(ends[first:last] - before).tobytes()], pa.binary()),
-                    "data": pa.array([squeeze.compress(data)], pa.binary())})
+                    "ids": pa.array([block.ids.tobytes()], pa.binary()),
+                    "ends": pa.array([block.ends.tobytes()], pa.binary()),
+                    "data": pa.array([squeeze.compress(block.data.tobytes())], pa.binary())})
                 number += 1
-                first = last
 
-    return checkpointed(source.mapInArrow(pack, "block long, ids binary, ends binary, data binary"))
+    return checkpointed(_source(docs, id_col, text_col)
+                        .mapInArrow(pack, "block long, ids binary, ends binary, data binary"))
 
 
 def _opened(row: dict) -> Block:

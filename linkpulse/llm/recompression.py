@@ -19,32 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm.blocks import Block, ask, map_blocks, to_blocks
+from linkpulse.llm.blocks import Block, Words, ask, block_ids, map_blocks, to_blocks
 from linkpulse.llm.hashing import BASES, U64, SliceHash, mix
-from linkpulse.llm.repeats import (KeyRuns, block_ids, covered, cut_texts, differs, group_min,
+from linkpulse.llm.repeats import (KeyRuns, covered, cut_texts, differs, group_min,
                                    held_elsewhere, joined, per_doc, per_sender)
 from linkpulse.sources.tables import read_table
 
 WINDOW_WORDS = 13
-IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NONE = np.iinfo(np.uint64).max
 
 
-class Words:
-    """Words of a block: byte ranges, documents and 64-bit codes."""
-
-    def __init__(self, block: Block):
-        inside = np.zeros(len(block.data) + 2, bool)
-        inside[1:-1] = ~IS_SPACE[block.data]
-        edge = np.zeros(len(block.data) + 1, bool)
-        edge[block.ends] = True
-        here, before = inside[1:], inside[:-1]
-        self.starts = np.flatnonzero(here & (~before | edge))
-        self.ends = np.flatnonzero(before & (~here | edge))
-        self.docs = block.doc_at(self.starts)
-        self.codes = SliceHash(block.data).of(self.starts, self.ends)
-
-
 def name_runs(names, low, high):
     """Join equal neighbours. The words next to a run decide where it ends."""
     starts = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
@@ -152,7 +136,7 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         ends = np.cumsum(per_doc(block.ends, keep))
         count = np.bincount(words.docs, minlength=len(block.ids))
         yield pa.record_batch({
-            "id": pa.array(block_ids(block), pa.int64()),
+            "id": block_ids(block),
             "n_words": pa.array(count, pa.int64()),
             "n_removed": pa.array(count - np.bincount(words.docs[kept], minlength=len(block.ids)), pa.int64()),
             "kept": pa.array(cut_texts(data[keep], ends), pa.binary())})

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from linkpulse.llm.blocks import NO_ID, Block
-
 
 class KeyRuns:
     """Maximal runs of neighbouring windows of one document with the same key."""
@@ -85,7 +83,3 @@ def per_doc(ends: np.ndarray, flags: np.ndarray) -> np.ndarray:
 def cut_texts(data: np.ndarray, ends: np.ndarray) -> list[bytes]:
     whole = data.tobytes()
     return [whole[a:b] for a, b in zip([0, *ends[:-1]], ends)]
-
-
-def block_ids(block: Block) -> list:
-    return [None if i == NO_ID else int(i) for i in block.ids]

@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm.blocks import Block, ask, map_blocks, to_blocks
+from linkpulse.llm.blocks import Block, ask, block_ids, map_blocks, to_blocks
 from linkpulse.llm.hashing import U64, SliceHash
-from linkpulse.llm.repeats import (KeyRuns, block_ids, covered, cut_texts, differs, group_min,
+from linkpulse.llm.repeats import (KeyRuns, covered, cut_texts, differs, group_min,
                                    held_elsewhere, joined, per_doc, per_sender)
 from linkpulse.sources.tables import read_table
 
@@ -250,7 +250,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                             pa.array(closes - block.starts[docs_], pa.int64())], ["start", "end"])
         offsets = np.searchsorted(docs_, np.arange(len(block.ids) + 1))
         yield pa.record_batch({
-            "id": pa.array(block_ids(block), pa.int64()),
+            "id": block_ids(block),
             "n_bytes": pa.array(block.ends - block.starts, pa.int64()),
             "spans": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans),
             "kept": pa.array(cut_texts(block.data[~gone], np.cumsum(per_doc(block.ends, ~gone))), pa.binary())})
@@ -269,3 +269,8 @@ def repeated_bytes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     done = drop_repeated_bytes(read_table(spark, data_dir, "documents"))
     return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def readable(kept: str) -> Column:
+    """Bytes as text; parts of characters that a cut left behind are dropped."""
+    return F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit(""))

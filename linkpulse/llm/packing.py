@@ -30,18 +30,16 @@ _encoders: dict[str, "Encoder"] = {}
 
 
 class Encoder:
-    """Token ids of texts by a byte-level tokenizer file, with a memory for words.
+    """Token ids of texts by a tokenizer, with a memory for words.
 
-    The tokenizer never joins a space-led word with what precedes it, so words
+    For tokenizers that never join a space-led word with what precedes it: words
     that were met before need no second look. Texts with white space before a
-    space are an exception and are encoded whole.
+    space are an exception and are encoded whole. ``lead`` is what a word needs in
+    front when it is encoded alone.
     """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, tokenizer, lead: str = " "):
+        self.tokenizer, self.lead = tokenizer, lead
         self.known: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -62,7 +60,7 @@ class Encoder:
                 new = list(set(rest))
             good = [w for w in new if w and not w[-1].isspace()]
             known.update(dict.fromkeys(new))
-            for w, e in zip(good, self.tokenizer.encode_batch([" " + w for w in good], add_special_tokens=False)):
+            for w, e in zip(good, self.tokenizer.encode_batch([self.lead + w for w in good], add_special_tokens=False)):
                 known[w] = np.array(e.ids, "<u4").tobytes()
         try:
             return self._ids(first) + b"".join(map(known.__getitem__, rest))
@@ -72,7 +70,10 @@ class Encoder:
 
 def encoder(path: str) -> Encoder:
     if path not in _encoders:
-        _encoders[path] = Encoder(path)
+        from tokenizers import Tokenizer
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        _encoders[path] = Encoder(tokenizer)
     return _encoders[path]
 
 

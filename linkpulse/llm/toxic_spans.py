@@ -20,7 +20,7 @@ from linkpulse.llm.hashing import U64, mix
 from linkpulse.llm.language_id import in_fold
 from linkpulse.sources.tables import read_table
 
-MAX_TRAINING_TEXTS = 3000   # of each label; a bound on what the driver fits
+MAX_TRAINING_TEXTS = 1000   # of each label; a bound on what the driver fits
 WEIGHT_BITS = 18
 PREFIXES = (4, 5, 6)        # bytes; inflected forms share their beginning
 MAX_CHAIN = 64              # words; longer sentences are cut

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,12 @@ class Encoder:
     front when it is encoded alone.
     """
 
-    def __init__(self, tokenizer, lead: str = " "):
-        self.tokenizer, self.lead = tokenizer, lead
+    def __init__(self, batch_ids: Callable[[list[str]], list[list[int]]], lead: str = " "):
+        self.batch_ids, self.lead = batch_ids, lead
         self.known: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.batch_ids([text])[0]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
@@ -60,20 +61,36 @@ class Encoder:
                 new = list(set(rest))
             good = [w for w in new if w and not w[-1].isspace()]
             known.update(dict.fromkeys(new))
-            for w, e in zip(good, self.tokenizer.encode_batch([self.lead + w for w in good], add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
+            for w, ids in zip(good, self.batch_ids([self.lead + w for w in good])):
+                known[w] = array("I", ids).tobytes()
         try:
             return self._ids(first) + b"".join(map(known.__getitem__, rest))
         except TypeError:  # a word that ends in white space
             return self._ids(text)
 
 
+def byte_level(path: str):
+    """The byte-level tokenizer of a ``tokenizers`` file, run by the faster tiktoken library.
+
+    In these files a token's id is also its place in the order of merges.
+    """
+    import json
+
+    import tiktoken
+    with open(path, encoding="utf-8") as f:
+        vocabulary = json.load(f)["model"]["vocab"]
+    # Printable bytes stand for themselves; the others, in order, for characters from 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    codes = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    ranks = {bytes(codes[c] for c in token): i for token, i in vocabulary.items() if token != "<|endoftext|>"}
+    split = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    return tiktoken.Encoding("byte_level", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
 def encoder(path: str) -> Encoder:
     if path not in _encoders:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        _encoders[path] = Encoder(tokenizer)
+        one = byte_level(path).encode_ordinary
+        _encoders[path] = Encoder(lambda texts: list(map(one, texts)))
     return _encoders[path]
 
 

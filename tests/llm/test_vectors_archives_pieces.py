@@ -73,7 +73,13 @@ def test_no_pages(spark, scratch):
 def test_pieces_agree_with_the_reference(spark, data_root):
     odd = [None, "", " ", "  a  b ", "日本 x\ny\t<s> <0x41> é", "🙂" * 50, "w" * 3000, "trail \n"]
     frame = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(odd)], "doc_id long, text string, ids array<int>")
+    import sentencepiece
+    reference = sentencepiece.SentencePieceProcessor(model_file=sentence_pieces.default_model())
     rows = sentence_pieces.tokenize(frame, sentence_pieces.default_model()).collect()
     assert len(rows) == len(odd) and all(r.parity and r.round_trip for r in rows)
+    assert all(r.ids == reference.encode(odd[r.doc_id] or "") for r in rows)
     done = sentence_pieces.pieces_query(spark, os.path.join(data_root, "sf0.01"))
     assert done.where("not parity or not round_trip").isEmpty()
+    texts = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    for r in done.join(texts, "doc_id").select("ids", "text").collect():
+        assert r.ids == reference.encode(r.text)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 U64 = np.uint64
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)  # odd, so they have inverses modulo 2**64
 
-_powers: dict[int, np.ndarray] = {}
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; a bijection, so distinct values stay distinct."""
     x = x ^ (x >> U64(32))
@@ -20,14 +19,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+@lru_cache(maxsize=8)
+def _power_table(base: int, size: int) -> np.ndarray:
+    table = np.full(size, base, U64)
+    table[0] = 1
+    return np.cumprod(table, dtype=U64)
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64; kept between calls."""
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        table = np.full(max(n, 1 << 16), base, U64)
-        table[0] = 1
-        table = _powers[base] = np.cumprod(table, dtype=U64)
-    return table[:n]
+    """base**0 .. base**(n-1) modulo 2**64; tables are kept between calls, not sent with tasks."""
+    return _power_table(base, -(-n >> 20) << 20 if n > 1 << 16 else 1 << 16)[:n]
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=U64) * U64(BASES[0]))

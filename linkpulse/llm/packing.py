@@ -12,6 +12,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,6 @@ STEP = 8           # tokens: width of a length class
 SALTS = 64         # parts in which a class is ranked, so that no task ranks all of it
 MOST_CACHED = 400_000
 
-_encoders: dict[str, "Encoder"] = {}
-
 
 class Encoder:
     """Token ids of texts by a tokenizer, with a memory for words.
@@ -87,11 +86,11 @@ def byte_level(path: str):
     return tiktoken.Encoding("byte_level", pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
 def encoder(path: str) -> Encoder:
-    if path not in _encoders:
-        one = byte_level(path).encode_ordinary
-        _encoders[path] = Encoder(lambda texts: list(map(one, texts)))
-    return _encoders[path]
+    """One for each worker process, kept between its tasks."""
+    one = byte_level(path).encode_ordinary
+    return Encoder(lambda texts: list(map(one, texts)))
 
 
 def cut_to_pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str) -> DataFrame:

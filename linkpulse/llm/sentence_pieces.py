@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -118,15 +119,13 @@ class PieceTokenizer:
         return " ".join(w for w in text.split(" ") if w) if self.squeeze else text
 
 
-_loaded: dict[str, PieceTokenizer] = {}
-
-
+@cache
 def _load(path: str) -> PieceTokenizer:
-    if path not in _loaded:
-        import sentencepiece
-        _loaded[path] = PieceTokenizer(path)
-        _loaded[path].reference = sentencepiece.SentencePieceProcessor(model_file=path)
-    return _loaded[path]
+    """One for each worker process, kept between its tasks."""
+    import sentencepiece
+    tokenizer = PieceTokenizer(path)
+    tokenizer.reference = sentencepiece.SentencePieceProcessor(model_file=path)
+    return tokenizer
 
 
 def tokenize(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

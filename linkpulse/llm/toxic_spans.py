@@ -82,12 +82,17 @@ def marginals(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, links
 def mark_words(features: np.ndarray, docs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Words of toxic texts with a form that marks toxicity: common in toxic texts
     alone, or one of the fewest that explain the remaining ones."""
-    forms, form = np.unique(features, return_inverse=True)
-    pairs = np.unique(form.reshape(features.shape) * len(toxic) + docs[:, None])
+    form, pairs, n_forms = np.empty(features.shape, np.int32), [], 0
+    for k in range(features.shape[1]):  # one kind of form at a time: this runs on the driver
+        kinds, which = np.unique(features[:, k], return_inverse=True)
+        form[:, k] = which + n_forms
+        pairs.append(np.unique((which + n_forms) * len(toxic) + docs))
+        n_forms += len(kinds)
+    pairs = np.concatenate(pairs)
     form_of, doc_of = pairs // len(toxic), pairs % len(toxic)
     bad = toxic[doc_of]
-    clean = np.bincount(form_of[~bad], minlength=len(forms))
-    support = np.bincount(form_of[bad], minlength=len(forms))
+    clean = np.bincount(form_of[~bad], minlength=n_forms)
+    support = np.bincount(form_of[bad], minlength=n_forms)
     usable = (support >= MIN_SUPPORT) & (clean * 50 <= support)
     keep = bad & usable[form_of]
     form_of, doc_of = form_of[keep], doc_of[keep]
@@ -105,7 +110,7 @@ def mark_words(features: np.ndarray, docs: np.ndarray, toxic: np.ndarray) -> np.
         explained[doc_of[form_of == best]] = True
         open_ = ~explained[doc_of]
         form_of, doc_of = form_of[open_], doc_of[open_]
-    return chosen[form.reshape(features.shape)].any(axis=1) & toxic[docs]
+    return chosen[form].any(axis=1) & toxic[docs]
 
 
 def fit(docs: DataFrame, labels: DataFrame, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:

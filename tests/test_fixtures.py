@@ -159,9 +159,9 @@ def test_reach(spark):
 
 
 def _word_batches(spark, replay=False):
-    batches = {0: ["cat"] * 5 + ["dog"] * 2 + ["chicken", "apple"],
-               1: ["cat"] * 3 + ["dog"] * 2 + ["apple", "banana"],
-               2: ["dog"] * 3}
+    batches = {0: ["reed"] * 4 + ["moss"] * 3 + ["fern", "iris"],
+               1: ["moss"] * 4 + ["reed", "iris", "sage"],
+               2: ["reed"] * 3}
     rows = [(b, 0, i, w, 1) for b, ws in batches.items() for i, w in enumerate(ws)]
     if replay:
         rows += [(1, 0, i, w, 2) for i, w in enumerate(batches[1])]
@@ -176,8 +176,8 @@ def test_transactional_words(spark):
         assert totals == [9, 16, 19]
         log = {(r.batch_id, r.word): (r["count"], r.prev_count)
                for r in pt.word_changelog(df).collect()}
-        assert log[(1, "cat")] == (8, 5) and log[(0, "cat")] == (5, None)
-        assert log[(2, "dog")] == (7, 4) and log[(1, "banana")] == (1, None)
+        assert log[(1, "moss")] == (7, 3) and log[(0, "reed")] == (4, None)
+        assert log[(2, "reed")] == (8, 5) and log[(1, "sage")] == (1, None)
         hist = pt.running_histogram(pt.bucket_deltas(pt.word_changelog(df), 3))
         last = {}
         for r in hist.orderBy("batch_id").collect():
@@ -205,12 +205,12 @@ def test_metrics(spark):
 
 
 def test_one_to_one_join(spark):
-    left = spark.createDataFrame([(i, "male" if i % 2 == 0 else "female", ts(i)) for i in range(10)]
+    left = spark.createDataFrame([(i, ("amber", "teal", "plum")[i % 3], ts(i)) for i in range(10)]
                                  + [(20, "x", ts(1)), (30, "y", ts(1)), (30, "y", ts(2))],
-                                 "id long, gender string, ts timestamp")
-    right = spark.createDataFrame([(i, i + 20, ts(10 - i)) for i in range(10)] + [(30, 1, ts(1))],
-                                  "id long, age int, ts timestamp")
-    joined = one_to_one_join(left, right, "id", ["gender", "age"], "30 seconds")
+                                 "id long, colour string, ts timestamp")
+    right = spark.createDataFrame([(i, 7 * i + 3, ts(9 - i)) for i in range(10)] + [(30, 1, ts(1))],
+                                  "id long, weight int, ts timestamp")
+    joined = one_to_one_join(left, right, "id", ["colour", "weight"], "30 seconds")
     assert joined.count() == 10
     assert sorted(tuple(r) for r in one_to_one_expired(left, right, "id").collect()) == [(20, "left")]
     assert [tuple(r) for r in one_to_one_keys(left, right, "id").collect()] == [(30, "left", 2)]
@@ -252,8 +252,8 @@ def test_merge_rankings_and_natural_join(spark):
     got = [(r.rank, r.key, r["count"]) for r in merge_rankings([a, b], "key", "count", "seq", 10)
            .orderBy("rank").collect()]
     assert got == [(1, "z", 4), (2, "x", 2)]
-    g = spark.createDataFrame([(i, "m", ts(i)) for i in range(4)], "id long, gender string, ts timestamp")
-    h = spark.createDataFrame([(i, 20 + i, ts(i + 1)) for i in range(4)], "id long, age int, ts timestamp")
+    g = spark.createDataFrame([(i, "m", ts(i)) for i in range(4)], "id long, colour string, ts timestamp")
+    h = spark.createDataFrame([(i, 20 + i, ts(i + 1)) for i in range(4)], "id long, weight int, ts timestamp")
     c = spark.createDataFrame([(i, "c", ts(i + 100 * (i == 3))) for i in range(4)],
                               "id long, city string, ts timestamp")
     out = natural_one_to_one_join([g, h, c], ["gender", "age", "city"], "30 seconds")

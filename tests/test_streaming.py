@@ -198,8 +198,8 @@ def test_post_records_quarantine(spark, scratch):
 
 def test_transactional_streams_match_batch(spark, scratch):
     schema = "batch_id long, src_partition int, batch_pos int, word string, attempt int"
-    words = ["cat"] * 5 + ["dog"] * 2 + ["chicken", "apple"]
-    batches = {0: words, 1: ["cat"] * 3 + ["dog"] * 2 + ["apple", "banana"], 2: ["dog"] * 3}
+    words = ["reed"] * 4 + ["moss"] * 3 + ["fern", "iris"]
+    batches = {0: words, 1: ["moss"] * 4 + ["reed", "iris", "sage"], 2: ["reed"] * 3}
     rows = [(b, 0, i, w, 1) for b, ws in batches.items() for i, w in enumerate(ws)]
     replay = [(1, 0, i, w, 2) for i, w in enumerate(batches[1])]
     land = os.path.join(scratch, "land")
@@ -446,3 +446,39 @@ def test_rolling_counts_stream_matches_batch_for_closed_reports(spark, scratch):
                   if r.window_end <= last_seen)
     assert got == want
     assert ("a" in {g[1] for g in got if g[2] == 0})
+
+
+def test_row_writer_gets_the_batch_id(spark, scratch):
+    class Writer:
+        """Leaves one file for each partition and batch that it is handed."""
+
+        def open(self, partition, epoch):
+            open(os.path.join(scratch, f"epoch-{epoch}-{partition}"), "w").close()
+            return True
+
+        def process(self, row):
+            pass
+
+        def close(self, error):
+            pass
+
+    land = os.path.join(scratch, "numbers")
+    for k in range(2):
+        spark.range(3).coalesce(1).write.parquet(os.path.join(land, f"s={k}"))
+    numbers = (spark.readStream.schema("id long").option("maxFilesPerTrigger", "1")
+               .option("recursiveFileLookup", "true").parquet(land))
+    jobs.complete_snapshots(numbers.groupBy("id").count(), os.path.join(scratch, "out"), os.path.join(scratch, "ck"),
+                            row_writer=Writer(), available_now=True).awaitTermination()
+    assert {f.split("-")[1] for f in os.listdir(scratch) if f.startswith("epoch-")} == {"0", "1"}
+
+
+def test_reports_before_any_post_is_selected(spark, scratch):
+    land, controls = os.path.join(scratch, "posts"), os.path.join(scratch, "controls")
+    rows = [(i, t := EPOCH + dt.timedelta(seconds=40 * i), t, 1, "en", "reed moss", ["a"], [], 5) for i in range(6)]
+    _land_parquet(spark, rows, POST_SCHEMA, land, 3)
+    spark.createDataFrame([(1, EPOCH + dt.timedelta(days=1), "hashtags", "#a", None)],
+                          "control_id long, set_at timestamp, source string, tags string, fcount int").write.parquet(controls)
+    posts = (spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", "1")
+             .option("recursiveFileLookup", "true").parquet(land))
+    jobs.hashtag_reports_stream(posts, controls, os.path.join(scratch, "out"), os.path.join(scratch, "ck"),
+                                available_now=True).awaitTermination()

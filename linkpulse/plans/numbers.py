@@ -34,6 +34,24 @@ def sliding_count_sums(df: DataFrame, size: int = 30, slide: int = 10) -> DataFr
     return count_windows(ordered, "value", size, slide)
 
 
+def tumbling_count_sums(df: DataFrame, size: int = 1000) -> DataFrame:
+    """``(block_no, count, sum)`` of each full block of ``size`` rows in arrival order."""
+    ordered = with_ordinal(df.select(*ARRIVAL, "value"), ARRIVAL)
+    return (count_windows(ordered, "value", size, size)
+            .select(F.col("window_no").alias("block_no"), F.col("rows").alias("count"), "sum"))
+
+
+def tumbling_count_window_sum_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tumbling_count_sums(numbers(spark, data_dir))
+
+
+TUMBLING_COUNT_WINDOW_SUM_SQL = """
+WITH numbered AS (SELECT value, row_number() OVER (ORDER BY received_at, msgid) AS o FROM number_stream)
+SELECT (o - 1) // 1000 + 1 AS block_no, count(*) AS count, CAST(coalesce(sum(value), 0) AS BIGINT) AS sum
+FROM numbered GROUP BY 1 HAVING count(*) = 1000
+"""
+
+
 def tumbling_count_average(window_sums: DataFrame, block: int = 3) -> DataFrame:
     """``(block_no, avg)``: integer average (toward zero) of each full block of windows."""
     blocks = (window_sums
@@ -239,6 +257,7 @@ FROM r GROUP BY s
 """
 
 ORACLES = {
+    "tumbling_count_window_sum": TUMBLING_COUNT_WINDOW_SUM_SQL,
     "stateful_running_sum": STATEFUL_RUNNING_SUM_SQL,
     "sliding_count_window_sum": SLIDING_COUNT_WINDOW_SUM_SQL,
     "tumbling_count_average": TUMBLING_COUNT_AVERAGE_SQL,

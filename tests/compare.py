@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ("web_links", "interactions", "watchlist", "tweets", "controls", "followers",
           "drpc_requests", "word_batches", "number_stream", "worker_metrics",
-          "latency_samples", "vehicle_readings")
+          "latency_samples", "vehicle_readings", "rank_reports")
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

@@ -440,3 +440,18 @@ def test_merge_partial_counts_takes_latest_per_worker(spark):
         "component string, worker string, seq long, total long")
     latest = latest_value(reports, ["component", "worker"], "total", ["seq"])
     assert latest.groupBy("component").agg(F.sum("total")).first()[1] == 5
+
+
+def test_merged_rankings_keep_the_latest_entry(spark):
+    from linkpulse.plans.rankings import merged_rankings
+    rows = [(1, ts(1), [("reed", 9), ("moss", 4), None]), (2, ts(3), [("reed", 5), ("reed", 2), (None, 8)]),
+            (3, ts(2), [("reed", 7), ("iris", 2)]), (4, ts(4), [("moss", 0), ("fern", None)]), (5, ts(5), None)]
+    reports = spark.createDataFrame(rows + rows[:2], "report_id long, reported_at timestamp, ranking array<struct<word:string,count:long>>")
+    assert [tuple(r) for r in merged_rankings(reports).orderBy("rank").collect()] == [(1, "iris", 2), (2, "reed", 2)]
+
+
+def test_tumbling_blocks_leave_out_an_unfinished_one(spark):
+    from linkpulse.plans.numbers import tumbling_count_sums
+    rows = [(i, ts(i), None if i == 2 else 10 * i) for i in range(8)]
+    df = spark.createDataFrame(rows, "msgid long, received_at timestamp, value int")
+    assert sorted(tuple(r) for r in tumbling_count_sums(df, 3).collect()) == [(1, 3, 10), (2, 3, 120)]

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from linkpulse.operators.windows import to_micros
 
-# Side tables up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def asof_lookup(events: DataFrame, event_ts: str, changes: DataFrame, change_ts: str,
                 change_id: str, value: Column, out_col: str, default: Column,
@@ -29,8 +26,7 @@ def asof_lookup(events: DataFrame, event_ts: str, changes: DataFrame, change_ts:
     join that table on their (clamped) bucket and pick the last in-bucket
     change at or before their time, else the one in force at the bucket's
     start. The table has one row per bucket plus one entry per change, so its
-    size does not depend on the events; it is broadcast when its row counts
-    are under a checked bound, and joined by bucket otherwise.
+    size does not depend on the events; Spark broadcasts it if it is small.
     """
     spark = events.sparkSession
     ch = (changes.select(F.col(change_ts).alias("_t"), F.col(change_id).alias("_id"),
@@ -60,8 +56,6 @@ def asof_lookup(events: DataFrame, event_ts: str, changes: DataFrame, change_ts:
              .join(in_bucket, "_b", "left")
              .withColumn("_open", F.max("_last").over(before))
              .select("_b", "_changes", "_open"))
-    if n <= BROADCAST_MAX_ROWS and (hi - lo + 1) <= BROADCAST_MAX_ROWS:
-        table = F.broadcast(table)
     ev_bucket = F.floor(F.unix_micros(F.col(event_ts)) / F.lit(b_us)).cast("long")
     clamped = F.least(F.greatest(ev_bucket, F.lit(lo)), F.lit(hi))
     joined = events.withColumn("_b", clamped).join(table, "_b", "left")
@@ -126,20 +120,22 @@ def stream_one_to_one_join(left: DataFrame, right: DataFrame, key: str, fields:
                            timeout: str | int = "30 seconds", ts: str = "ts") -> DataFrame:
     """Stream-to-stream form of ``one_to_one_join``.
 
-    Both sides carry a watermark of ``timeout`` and the join condition bounds
-    the time gap, so Spark drops a pending row from its state once no partner
-    can still arrive.
+    Rows of a key at most ``timeout`` apart form a session. It is reported once the
+    watermark (``timeout`` behind the latest row of the slower side) has passed it, if
+    it holds exactly one row of each side; then its state is dropped.
     """
-    t = f"{to_micros(timeout)} microseconds"
-    l = left.withColumnRenamed(ts, "_lts").withWatermark("_lts", t).alias("l")
-    r = right.withColumnRenamed(ts, "_rts").withWatermark("_rts", t).alias("r")
-    cond = ((F.col(f"l.{key}") == F.col(f"r.{key}"))
-            & (F.col("_rts") >= F.col("_lts") - F.expr(f"INTERVAL {t}"))
-            & (F.col("_rts") <= F.col("_lts") + F.expr(f"INTERVAL {t}")))
-    out = [F.col(f"l.{key}").alias(key)]
-    for f in fields:
-        out.append(F.col(f"l.{f}") if f in left.columns else F.col(f"r.{f}"))
-    return l.join(r, cond).select(*out)
+    us = to_micros(timeout)
+    sides = [df.select(key, F.col(ts).alias("_ts"), F.struct(*df.columns).alias(name))
+             .withWatermark("_ts", f"{us} microseconds") for df, name in ((left, "_l"), (right, "_r"))]
+    gap = f"{us + 1} microseconds"  # a session ends before its gap is over
+    sessions = (sides[0].unionByName(sides[1], allowMissingColumns=True)
+                .where(F.col(key).isNotNull())
+                .groupBy(F.session_window("_ts", gap), key)
+                .agg(F.count("_l").alias("_nl"), F.count("_r").alias("_nr"),
+                     F.first("_l", ignorenulls=True).alias("_l"), F.first("_r", ignorenulls=True).alias("_r")))
+    apart = F.abs(F.unix_micros(F.col("_l")[ts]) - F.unix_micros(F.col("_r")[ts]))
+    return sessions.where((F.col("_nl") == 1) & (F.col("_nr") == 1) & (apart <= us)).select(
+        key, *[F.col("_l" if f in left.columns else "_r")[f].alias(f) for f in fields])
 
 
 def lookup_join(df: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

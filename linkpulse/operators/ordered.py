@@ -5,8 +5,8 @@ A running total over a global order is usually written as
 ``sum(x).over(Window.orderBy(o))``, which Spark runs in one task. Here it is a
 parallel prefix scan instead:
 
-1. range-partition the rows by ``(keys, order)`` (a user-sized exchange, which
-   adaptive execution leaves alone) and sort each partition;
+1. range-partition the rows by ``(keys, order)`` (adaptive execution joins ranges
+   that turn out small) and sort each partition;
 2. scan each partition on its own, per key, in Arrow batches, and write the
    result once to the checkpoint folder (range boundaries are sampled anew by
    every exchange, so everything after this point reads that one copy);
@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,9 @@ from linkpulse.session import materialize
 _PID = "_lp_pid"
 _FIRST = "_lp_first"
 _ROWS = "_lp_rows"
+# Integers with nulls stay integers in pandas; as floats they lose digits above 2**53.
+_INTEGERS = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(),
+             pa.int64(): pd.Int64Dtype()}
 
 
 def _scan_output_type(df: DataFrame, source: str | None, op: str) -> T.DataType:
@@ -56,8 +60,8 @@ def _local_scan(pdf: pd.DataFrame, keys: list[str], specs, carry: dict) -> pd.Da
     """
     if keys:
         group_ids = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-        first_key = tuple(pdf.iloc[0][k] for k in keys)
-        last_key = tuple(pdf.iloc[-1][k] for k in keys)
+        first_key, last_key = (tuple(None if pd.isna(v := pdf[k].iloc[i]) else v for k in keys)
+                               for i in (0, -1))
     else:
         group_ids = np.zeros(len(pdf), dtype=np.int64)
         first_key = last_key = ()
@@ -72,9 +76,10 @@ def _local_scan(pdf: pd.DataFrame, keys: list[str], specs, carry: dict) -> pd.Da
     pdf[_FIRST] = firsts
     for out, src, op, exclusive in specs:
         if op == "count":
-            vals = pd.Series(np.ones(len(pdf), dtype=np.int64))
+            vals = pd.Series(np.ones(len(pdf)), dtype="Int64")
         elif op == "sum":
             vals = pdf[src].fillna(0)
+            vals = vals.astype("Int64") if pd.api.types.is_integer_dtype(vals) else vals
         else:
             vals = pdf[src]
         grouped = vals.groupby(group_ids, sort=False)
@@ -85,8 +90,7 @@ def _local_scan(pdf: pd.DataFrame, keys: list[str], specs, carry: dict) -> pd.Da
         else:
             inclusive = grouped.cumsum()
         prev = carry.get(out) if continues else None
-        has_prev = prev is not None and not (isinstance(prev, float) and np.isnan(prev)) \
-            and not pd.isna(prev)
+        has_prev = prev is not None and not pd.isna(prev)
         if has_prev and op != "last":
             head = inclusive[first_group]
             if op == "max":
@@ -121,19 +125,10 @@ def running_aggregates(df: DataFrame, order: Sequence[str], specs: Sequence[tupl
     Rows that tie on ``(keys, order)`` are numbered in an arbitrary order, so
     ties should be identical rows or the order should be made unique.
     """
-    spark = df.sparkSession
     keys = list(keys)
     order = list(order)
     specs = [tuple(s) + (False,) * (4 - len(s)) for s in specs]
-    if num_partitions:
-        n = num_partitions
-    else:
-        # as many ranges as the input has partitions (a proxy for its size known
-        # from planning alone), at least one per core, at most the shuffle setting
-        cores = spark.sparkContext.defaultParallelism
-        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n = max(cores, min(shuffle, df.rdd.getNumPartitions()))
-    ranged = (df.repartitionByRange(n, *keys, *order)
+    ranged = (df.repartitionByRange(*([num_partitions] if num_partitions else []), *keys, *order)
               .sortWithinPartitions(*keys, *order)
               .withColumn(_PID, F.spark_partition_id()))
     fields = list(ranged.schema.fields) + [T.StructField(_FIRST, T.BooleanType(), True)]
@@ -144,17 +139,26 @@ def running_aggregates(df: DataFrame, order: Sequence[str], specs: Sequence[tupl
     key_list = keys
     spec_list = specs
 
+    used = list(dict.fromkeys([*keys, *[src for _, src, op, _ in specs if op != "count"]])) or [_PID]
+    out_types = {out: pa.int64() if isinstance(out_schema[out].dataType, T.LongType) else
+                 pa.float64() if op == "sum" else None for out, _, op, _ in specs}
+
     def scan(batches):
         carry: dict = {}
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            pdf = pdf.reset_index(drop=True)
-            yield _local_scan(pdf, key_list, spec_list, carry)
+            pdf = _local_scan(batch.select(used).to_pandas(types_mapper=_INTEGERS.get),
+                              key_list, spec_list, carry)
+            columns = dict(zip(batch.schema.names, batch.columns)) | {_FIRST: pa.array(pdf[_FIRST])}
+            for out, src, _, _ in spec_list:
+                columns[out] = pa.array(pdf[out], out_types[out] or batch.schema.field(src).type,
+                                        from_pandas=True)
+            yield pa.RecordBatch.from_pydict(columns)
 
     # Range boundaries are sampled per exchange, so the scanned rows are written
     # once and both the totals and the final rows are read from that copy.
-    local = materialize(ranged.mapInPandas(scan, out_schema), "prefix_scan")
+    local = materialize(ranged.mapInArrow(scan, out_schema), "prefix_scan")
 
     # totals come from the source columns, never from the running columns
     total_exprs = [F.count(F.lit(1)).alias(_ROWS)]

@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkpulse.operators.ordered import running_aggregates
+from linkpulse.session import materialize
+
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int = 10, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order``, numbered 1..n in ``rank_col``."""
@@ -34,20 +37,9 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
             .where(F.col(rank_col) <= n))
 
 
-def top_fraction_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                           fraction: float = 0.5, rank_col: str = "rank") -> DataFrame:
-    """Per group, the first ``floor(rows * fraction)`` rows by ``order``, numbered from 1."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    size = F.count(F.lit(1)).over(Window.partitionBy(*group))
-    return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-            .withColumn("_keep", F.floor(size * F.lit(fraction)))
-            .where(F.col(rank_col) <= F.col("_keep")).drop("_keep"))
-
-
-def parallel_rank_fraction(df: DataFrame, group: Sequence[str], count: str, tie: str,
-                           fraction: float = 0.5, rank_col: str = "rank") -> DataFrame:
-    """Same result as ``top_fraction_per_group`` ordered by ``count`` desc, ``tie`` asc,
-    without putting a whole group in one task.
+def rank_fraction(df: DataFrame, group: Sequence[str], count: str, tie: str,
+                  fraction: float = 0.5, rank_col: str = "rank") -> DataFrame:
+    """Top ``floor(rows * fraction)`` per group by ``count`` desc, ``tie`` asc, numbered from 1.
 
     A row's rank is the number of rows of its group with a greater count plus
     its position among the rows tied on its count (by ``tie``). The first part
@@ -56,12 +48,10 @@ def parallel_rank_fraction(df: DataFrame, group: Sequence[str], count: str, tie:
     parallel prefix scans, so a group with a large share of the rows is split
     over many tasks.
     """
-    from linkpulse.operators.ordered import running_aggregates
-
     group = list(group)
+    df = materialize(df, "rank_fraction_input")  # read twice below
     per_count = df.groupBy(*group, count).agg(F.count(F.lit(1)).alias("_same"))
-    desc_key = F.lit(0) - F.col(count)
-    higher = running_aggregates(per_count.withColumn("_desc", desc_key), ["_desc"],
+    higher = running_aggregates(per_count.withColumn("_desc", -F.col(count)), ["_desc"],
                                 [("_higher", "_same", "sum", True)], keys=group)
     sizes = per_count.groupBy(*group).agg(F.sum("_same").alias("_d"))
     within = running_aggregates(df, [tie], [("_pos", None, "count")], keys=[*group, count])
@@ -72,30 +62,6 @@ def parallel_rank_fraction(df: DataFrame, group: Sequence[str], count: str, tie:
             .select(*df.columns, rank_col))
 
 
-# A group of up to this many rows is ranked by a window function in one task.
-MAX_GROUP_ROWS = 1_000_000
-
-
-def rank_fraction(df: DataFrame, group: Sequence[str], count: str, tie: str,
-                  fraction: float = 0.5, rank_col: str = "rank",
-                  max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Top ``floor(rows * fraction)`` per group by ``count`` desc, ``tie`` asc.
-
-    ``df`` is written once under the checkpoint folder and its largest group
-    measured: when every group has at most ``max_group_rows`` rows a window
-    function ranks each group in one task, otherwise ``parallel_rank_fraction``
-    splits the groups. Both give the same rows.
-    """
-    from linkpulse.session import materialize
-
-    stored = materialize(df, "rank_fraction_input")
-    largest = (stored.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.max("_n").alias("m")).first()["m"] or 0)
-    if largest <= max_group_rows:
-        return top_fraction_per_group(stored, group, [F.desc(count), F.asc(tie)], fraction, rank_col)
-    return parallel_rank_fraction(stored, group, count, tie, fraction, rank_col)
-
-
 def one_per_count_per_group(df: DataFrame, group: Sequence[str], key: str, count: str,
                             fraction: float = 0.5, rank_col: str = "rank") -> DataFrame:
     """Per group, one row for each of the highest distinct ``count`` values.

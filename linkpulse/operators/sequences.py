@@ -6,10 +6,10 @@ other row is flagged with the number expected at that moment.
 
 The accepted rows form a chain: the first 0, then the first 1 after it, and
 so on. Rather than scanning each source in one task, the chain is found with
-joins. Each pass takes, for every number above the last accepted one, its
-first arrival after that point; the chain runs up to the first number that is
-missing (the source is then stuck for good) or that arrived before its
-predecessor. In the latter case the next pass restarts from the predecessor.
+joins. Numbers whose first arrivals follow each other in order form runs, and a
+chain that enters a run at a first arrival follows it to its end. Only run ends
+and repeated numbers need a link to the next arrival; these links are followed
+by doubling their length, so n of them take about log2(n) passes.
 Copies of one row arrive together; only the first copy can be accepted.
 Finally each row's expected number is the count of accepted rows before it,
 a keyed parallel prefix count, so a source with a large share of rows is
@@ -20,13 +20,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.operators.ordered import running_aggregates
 from linkpulse.session import materialize
 
 
+def _accepted(arrivals: DataFrame, key: str) -> DataFrame:
+    """The accepted ones of ``arrivals`` ``(key, _seq, _pos)``, ``_pos`` being the place in arrival order."""
+    first = arrivals.where("_seq >= 0").groupBy(key, "_seq").agg(F.min("_pos").alias("_first"))
+    after = first.select(key, (F.col("_seq") - 1).alias("_seq"), F.col("_first").alias("_after"))
+    in_order = F.coalesce(F.col("_after") > F.col("_first"), F.lit(False))
+    ends = first.join(after, [key, "_seq"], "left").select(
+        key, "_seq", "_first", (-F.col("_seq")).alias("_down"), F.when(~in_order, -F.col("_seq")).alias("_stop"))
+    # _run: the number that ends the run, looking up from each number
+    runs = running_aggregates(ends, ["_down"], [("_run", "_stop", "max")], keys=[key]).select(
+        key, "_seq", "_first", (-F.col("_run")).alias("_run"))
+    tails = runs.where("_seq = _run").select(key, "_run", F.col("_first").alias("_tail"))
+
+    repeats = arrivals.join(first, [key, "_seq"]).where("_pos > _first").select(key, "_seq", "_pos")
+    nodes = tails.toDF(key, "_seq", "_pos").unionByName(repeats).withColumn("_node", F.lit(True))
+    candidates = arrivals.select(key, (F.col("_seq") - 1).alias("_seq"), "_pos", F.lit(False).alias("_node"))
+    later = (Window.partitionBy(key, "_seq").orderBy(F.desc("_pos"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    steps = (nodes.unionByName(candidates)
+             .withColumn("_next", F.min(F.when(~F.col("_node"), F.col("_pos"))).over(later))
+             .where("_node and _next is not null")
+             .select(key, F.struct("_seq", "_pos").alias("_from"), (F.col("_seq") + 1).alias("_seq"), "_next"))
+    tail = F.struct(F.col("_run").alias("_seq"), F.col("_tail").alias("_pos"))
+    enters = F.col("_next") == F.col("_first")
+    links = materialize(
+        steps.join(runs, [key, "_seq"]).join(tails, [key, "_run"])
+        .select(key, "_from", "_seq", "_next", "_run", enters.alias("_enters"),
+                F.when(enters, tail).otherwise(F.struct("_seq", F.col("_next").alias("_pos"))).alias("_to")),
+        "sequence_links")
+
+    start = runs.where("_seq = 0")
+    reached = materialize(start.join(tails, [key, "_run"]).select(key, tail.alias("_from")), "sequence_starts")
+    hops = links.select(key, "_from", "_to")
+    while True:  # reached holds the chain's first n nodes, hops lead n nodes on
+        more = materialize(reached.join(hops, [key, "_from"]).select(key, F.col("_to").alias("_from")),
+                           "sequence_reached")
+        if more.isEmpty():
+            break
+        reached = reached.unionByName(more)
+        hops = materialize(hops.join(hops.toDF(key, "_to", "_far"), [key, "_to"])
+                           .select(key, "_from", F.col("_far").alias("_to")), "sequence_hops")
+
+    taken = links.join(reached, [key, "_from"], "left_semi")
+    entries = (start.select(key, "_run", F.col("_seq").alias("_entry"))
+               .unionByName(taken.where("_enters").select(key, "_run", F.col("_seq").alias("_entry"))))
+    return (runs.join(entries, [key, "_run"]).where("_seq >= _entry")
+            .select(key, "_seq", F.col("_first").alias("_pos"))
+            .unionByName(taken.where("not _enters").select(key, "_seq", F.col("_next").alias("_pos"))))
+
+
 def sequence_violations(df: DataFrame, key: str, seq: str, order: Sequence[str],
                         row_id: str) -> DataFrame:
     """``(key, row_id, seq, expected)`` for every flagged row (copies included)."""
@@ -35,48 +84,10 @@ def sequence_violations(df: DataFrame, key: str, seq: str, order: Sequence[str],
     occ = materialize(
         df.groupBy(key, *order, seq).agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("_pos", pos), "sequence_occurrences")
-
-    state = occ.select(key).distinct().select(
-        key, F.lit(-1).cast("long").alias("_k0"), F.lit(None).alias("_q0"))
-    state = state.withColumn("_q0", F.col("_q0").cast(occ.schema["_pos"].dataType))
-    accepted_parts = []
-    while True:
-        cand = (occ.join(state, key)
-                .where((F.col(seq) > F.col("_k0"))
-                       & (F.col("_q0").isNull() | (F.col("_pos") > F.col("_q0"))))
-                .groupBy(key, seq).agg(F.min("_pos").alias("_c")))
-        cand = materialize(cand, "sequence_candidates")
-        nxt = cand.select(key, (F.col(seq) - 1).alias(seq), F.col("_c").alias("_cn"))
-        # first missing number: k0 + 1 itself, or one past a number with no successor
-        first_missing_a = (state.join(cand.withColumn("_k0", F.col(seq) - 1), [key, "_k0"],
-                                      "left_anti")
-                           .select(key, (F.col("_k0") + 1).alias("_K"), F.lit(True).alias("_stuck")))
-        first_missing_b = (cand.join(nxt, [key, seq], "left_anti")
-                           .select(key, (F.col(seq) + 1).alias("_K"), F.lit(True).alias("_stuck")))
-        late = (cand.join(nxt, [key, seq])
-                .where(F.col("_cn") < F.col("_c"))
-                .select(key, (F.col(seq) + 1).alias("_K"), F.lit(False).alias("_stuck")))
-        breaks = (first_missing_a.unionByName(first_missing_b).unionByName(late)
-                  .groupBy(key).agg(F.min(F.struct("_K", "_stuck")).alias("_b"))
-                  .select(key, F.col("_b._K").alias("_K"), F.col("_b._stuck").alias("_stuck")))
-        ranged = cand.join(state.select(key, "_k0"), key).join(breaks, key)
-        accepted = ranged.where((F.col(seq) > F.col("_k0")) & (F.col(seq) < F.col("_K")))
-        accepted_parts.append(accepted.select(key, seq, "_c"))
-        state = materialize(
-            ranged.where(~F.col("_stuck") & (F.col(seq) == F.col("_K") - 1))
-            .select(key, F.col(seq).cast("long").alias("_k0"), F.col("_c").alias("_q0")),
-            "sequence_state")
-        if state.isEmpty():
-            break
-
-    flags = occ.withColumn("_acc", F.lit(0).cast("long"))
-    if accepted_parts:
-        acc = accepted_parts[0]
-        for part in accepted_parts[1:]:
-            acc = acc.unionByName(part)
-        acc = acc.select(key, F.col("_c").alias("_pos"), F.lit(1).cast("long").alias("_hit"))
-        flags = (occ.join(acc, [key, "_pos"], "left")
-                 .withColumn("_acc", F.coalesce("_hit", F.lit(0)).cast("long")).drop("_hit"))
+    accepted = (_accepted(occ.select(key, F.col(seq).cast("long").alias("_seq"), "_pos"), key)
+                .select(key, F.col("_seq").alias(seq), "_pos", F.lit(1).cast("long").alias("_hit")))
+    flags = (occ.join(accepted, [key, seq, "_pos"], "left")
+             .withColumn("_acc", F.coalesce("_hit", F.lit(0)).cast("long")).drop("_hit"))
     scanned = running_aggregates(flags.drop("_pos"), order, [("_before", "_acc", "sum", True)],
                                  keys=[key])
     # an accepted row's other copies are flagged against the next number

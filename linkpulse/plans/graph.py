@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.operators import graph
 from linkpulse.operators.ranking import top_n
-from linkpulse.session import scratch_dir
+from linkpulse.session import materialize, scratch_dir
 from linkpulse.sinks.files import write_text_lines
 from linkpulse.sources.links import bad_link_lines, classify_link_lines, parse_link_lines
 from linkpulse.sources.tables import read_table
@@ -64,8 +64,8 @@ def page_out_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_link_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link lines that hold content but cannot be read as an edge."""
-    return bad_link_lines(read_table(spark, data_dir, "web_links"))
+    """Link lines that hold content but cannot be read as an edge, set aside in a folder of their own."""
+    return materialize(bad_link_lines(read_table(spark, data_dir, "web_links")), "bad_link_lines")
 
 
 def rank_contributions_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,39 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-BINARY_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modificationTime", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
+from linkpulse.streaming.snapshots import latest_snapshot, previous_snapshot, write_batch
 
 
-def _move(spark: SparkSession, paths: list[str], target_dir: str) -> None:
-    """Move files (by their full paths) into ``target_dir`` with the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(target_dir)
-    fs = target.getFileSystem(conf)
-    fs.mkdirs(target)
-    for p in paths:
-        src = jvm.org.apache.hadoop.fs.Path(p)
-        if fs.exists(src):
-            fs.rename(src, jvm.org.apache.hadoop.fs.Path(target, src.getName()))
+def _move(spark: SparkSession, files: DataFrame | None, landing_dir: str, target_dir: str) -> None:
+    """Move the files named in ``files`` (one trigger's) to the same places below ``target_dir``.
 
-
-def lines_of_valid_files(files: DataFrame) -> DataFrame:
-    """``(path, line)`` for every line of the files whose bytes are valid UTF-8.
-
-    A final line break does not start an empty line; an empty line inside a
-    file is kept.
+    Files that an earlier attempt has moved are skipped.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    body = F.regexp_replace(text, "\n$", "")
-    return (files.where(F.is_valid_utf8(F.col("content").cast("string")))
-            .select("path", F.explode(F.split(body, "\n")).alias("line")))
+    if files is None:
+        return
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(landing_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    landing = fs.makeQualified(path(landing_dir)).toUri()
+    for row in files.select("path").collect():
+        source = path(row["path"])
+        if fs.exists(source):
+            target = path(target_dir, landing.relativize(source.toUri()).getPath())
+            fs.mkdirs(target.getParent())
+            if not fs.rename(source, target):
+                raise OSError(f"cannot move {source} to {target}")
 
 
 def start_text_ingest(spark: SparkSession, landing_dir: str, archive_dir: str, bad_dir: str,
@@ -44,33 +32,36 @@ def start_text_ingest(spark: SparkSession, landing_dir: str, archive_dir: str, b
                       max_files_per_trigger: int | None = None):
     """Stream text files from ``landing_dir`` line by line into Parquet at ``output_dir``.
 
+    * large files are split over tasks; lines are kept as they are, empty ones too;
     * each micro-batch writes its lines under ``output_dir/batch_id=<id>``,
       replacing that folder, so a replayed batch never duplicates lines;
-    * files that are not valid UTF-8 are moved to ``bad_dir`` and give no lines;
-    * consumed files are moved to ``archive_dir`` by the source once their batch
-      is committed (``cleanSource=archive``), and the checkpoint keeps a restart
-      from reading a file twice.
+    * files with a line that is not valid UTF-8 are moved to ``bad_dir`` and give no lines;
+    * other files are moved to ``archive_dir`` when the next batch starts, since their own
+      is committed by then; ``archive_last_batch`` does so for the last one;
+    * the checkpoint keeps a restart from reading a file twice.
     """
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-              .option("ignoreMissingFiles", "true")
-              .option("recursiveFileLookup", "true"))
+    reader = (spark.readStream.format("text").option("lineSep", "\n")
+              .option("ignoreMissingFiles", "true").option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_dir)
+    lines = reader.load(landing_dir).select("value", F.col("_metadata.file_path").alias("path"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        valid = F.is_valid_utf8(F.col("content").cast("string"))
-        bad_paths = [r["path"] for r in batch.where(~valid).select("path").collect()]
-        (lines_of_valid_files(batch).select("line")
-         .write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}"))
-        if bad_paths:
-            _move(spark, [p.replace("file:", "", 1) if p.startswith("file:") else p
-                          for p in bad_paths], bad_dir)
-        batch.unpersist()
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        record = f"{output_dir}/_files"
+        _move(spark, previous_snapshot(spark, record, batch_id), landing_dir, archive_dir)
+        files = batch.groupBy("path").agg(F.bool_and(F.is_valid_utf8("value")).alias("valid")).persist()
+        bad = files.where("not valid")
+        write_batch(batch.join(bad, "path", "left_anti").select(F.col("value").alias("line")), output_dir, batch_id)
+        write_batch(files.where("valid").select("path"), record, batch_id)
+        _move(spark, bad, landing_dir, bad_dir)
+        files.unpersist()
 
-    writer = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
     return writer.start()
+
+
+def archive_last_batch(spark: SparkSession, landing_dir: str, archive_dir: str, output_dir: str) -> None:
+    """Archive the files of the last batch, once the query has ended without an error."""
+    _move(spark, latest_snapshot(spark, f"{output_dir}/_files"), landing_dir, archive_dir)

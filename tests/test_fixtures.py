@@ -8,7 +8,7 @@ from linkpulse.functions.text import tokenize
 from linkpulse.operators import graph
 from linkpulse.operators.aggregates import skewed_count, count_by_key, weighted_mean
 from linkpulse.operators.joins import one_to_one_expired, one_to_one_join, one_to_one_keys
-from linkpulse.operators.ranking import one_per_count_per_group, top_fraction_per_group
+from linkpulse.operators.ranking import one_per_count_per_group, rank_fraction
 from linkpulse.operators.sequences import sequence_violations
 from linkpulse.plans import interactions as pi
 from linkpulse.plans import metrics as pm
@@ -96,7 +96,7 @@ def test_top_half_words(spark):
     counts = spark.createDataFrame(
         [(0, w, c) for w, c in [("a", 5), ("b", 5), ("c", 3), ("d", 2), ("e", 1), ("f", 1)]]
         + [(1, "z", 4)], "window_start int, word string, count long")
-    top = top_fraction_per_group(counts, ["window_start"], [F.desc("count"), F.asc("word")])
+    top = rank_fraction(counts, ["window_start"], "count", "word")
     assert [r.word for r in top.orderBy("rank").collect()] == ["a", "b", "c"]
     one = one_per_count_per_group(counts, ["window_start"], "word", "count")
     assert [r.word for r in one.orderBy("rank").collect()] == ["a", "c", "d"]
@@ -256,7 +256,7 @@ def test_merge_rankings_and_natural_join(spark):
     h = spark.createDataFrame([(i, 20 + i, ts(i + 1)) for i in range(4)], "id long, weight int, ts timestamp")
     c = spark.createDataFrame([(i, "c", ts(i + 100 * (i == 3))) for i in range(4)],
                               "id long, city string, ts timestamp")
-    out = natural_one_to_one_join([g, h, c], ["gender", "age", "city"], "30 seconds")
+    out = natural_one_to_one_join([g, h, c], ["colour", "weight", "city"], "30 seconds")
     assert sorted(r.id for r in out.collect()) == [0, 1, 2]
 
 
@@ -288,26 +288,51 @@ def test_keyword_collection_cut_both_ways(spark):
     assert small == sorted(f"Breaking: item {i}" for i in (59, 58, 57, 55, 54))
 
 
-def test_parallel_rank_fraction_equals_window_rank(spark):
-    from linkpulse.operators.ranking import parallel_rank_fraction
+def test_rank_fraction_equals_sorted_halves(spark):
     import random
     rnd = random.Random(5)
     rows = [(w, f"w{i}", rnd.choice([1, 1, 1, 2, 3, 5])) for w in range(4) for i in range(rnd.randint(0, 60))]
     counts = spark.createDataFrame(rows, "window_start int, word string, count long")
-    a = top_fraction_per_group(counts, ["window_start"], [F.desc("count"), F.asc("word")])
-    b = parallel_rank_fraction(counts, ["window_start"], "count", "word")
-    assert sorted(tuple(r) for r in a.select("window_start", "word", "count", "rank").collect()) == \
-        sorted(tuple(r) for r in b.select("window_start", "word", "count", "rank").collect())
+    want = []
+    for w in range(4):
+        ranked = sorted((r for r in rows if r[0] == w), key=lambda r: (-r[2], r[1]))
+        want += [(*r, i + 1) for i, r in enumerate(ranked[:len(ranked) // 2])]
+    got = rank_fraction(counts, ["window_start"], "count", "word")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
 
 
-def test_rank_fraction_switches_plan_with_same_rows(spark):
-    from linkpulse.operators.ranking import rank_fraction
-    rows = [(w, f"w{i}", (i * 7) % 5 + 1) for w in range(3) for i in range(40)]
-    counts = spark.createDataFrame(rows, "window_start int, word string, count long")
-    small = rank_fraction(counts, ["window_start"], "count", "word", max_group_rows=10_000)
-    split = rank_fraction(counts, ["window_start"], "count", "word", max_group_rows=5)
-    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in split.collect())
+def test_sequence_check_follows_many_late_arrivals_in_few_passes(spark, monkeypatch):
+    import random
 
+    from linkpulse.operators import sequences
+    # 1 0 1, 3 2 3, ...: each odd number comes too early, then again in its place
+    rnd = random.Random(2)
+    sources = {1: [s for k in range(0, 100, 2) for s in (k + 1, k, k + 1)],
+               2: [rnd.randrange(30) for _ in range(400)], 3: [1, 2], 4: list(range(40)) * 2}
+    rows = [(k, i, s, ts(i)) for k, seqs in sources.items() for i, s in enumerate(seqs)]
+    want = []
+    for k, seqs in sources.items():
+        expected = 0
+        for i, s in enumerate(seqs):
+            if s == expected:
+                expected += 1
+            else:
+                want.append((k, i, s, expected))
+    passes = []
+    write = sequences.materialize
+    monkeypatch.setattr(sequences, "materialize", lambda df, name: passes.append(name) or write(df, name))
+    df = spark.createDataFrame(rows, "source_id int, msgid long, seq long, received_at timestamp")
+    out = sequence_violations(df, "source_id", "seq", ["received_at", "msgid"], "msgid")
+    assert sorted(tuple(r) for r in out.collect()) == sorted(want)
+    assert passes.count("sequence_reached") <= 10
+
+
+def test_running_totals_keep_large_integers_beside_nulls(spark):
+    from linkpulse.operators.ordered import running_aggregates
+    big = 2 ** 53 + 1
+    df = spark.createDataFrame([(1, big), (2, None), (3, 1)], "i long, v long")
+    out = running_aggregates(df, ["i"], [("total", "v", "sum"), ("top", "v", "max")])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, big, big, big), (2, None, big, big), (3, 1, big + 1, big)]
 
 def test_quarantine_job_keeps_source_file(spark, scratch):
     import os

@@ -203,14 +203,14 @@ def test_transactional_streams_match_batch(spark, scratch):
     rows = [(b, 0, i, w, 1) for b, ws in batches.items() for i, w in enumerate(ws)]
     replay = [(1, 0, i, w, 2) for i, w in enumerate(batches[1])]
     land = os.path.join(scratch, "land")
-    for k, part in enumerate([rows[:9], rows[9:16] + replay, rows[16:]]):
+    for k, part in enumerate([rows[:6], rows[6:12], rows[12:16] + replay, rows[16:]]):
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(land, f"s={k}"))
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
               .option("recursiveFileLookup", "true").parquet(land))
     log_dir = os.path.join(scratch, "log")
     jobs.word_changelog_stream(stream, log_dir, os.path.join(scratch, "c1"),
                                available_now=True).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(log_dir).collect())
+    got = sorted(tuple(r) for r in jobs.current_changelog(spark.read.parquet(log_dir)).collect())
     batch = pt.applied_batches(spark.createDataFrame(rows + replay, schema))
     want = sorted(tuple(r) for r in pt.word_changelog(batch).collect())
     assert got == want
@@ -218,7 +218,7 @@ def test_transactional_streams_match_batch(spark, scratch):
     hist_dir = os.path.join(scratch, "hist")
     jobs.histogram_stream(log_stream, hist_dir, os.path.join(scratch, "c2"), size=3,
                           available_now=True).awaitTermination()
-    got_h = sorted(tuple(r) for r in spark.read.parquet(hist_dir).collect())
+    got_h = sorted(tuple(r) for r in jobs.current_histogram(spark.read.parquet(hist_dir)).collect())
     want_h = sorted(tuple(r) for r in pt.running_histogram(pt.bucket_deltas(pt.word_changelog(batch), 3)).collect())
     assert got_h == want_h
 
@@ -309,7 +309,7 @@ def test_window_dedup_stream_keeps_first_copy(spark, scratch):
 
 
 def test_text_ingest_resumes_without_rereading(spark, scratch):
-    from linkpulse.streaming.ingest import start_text_ingest
+    from linkpulse.streaming.ingest import archive_last_batch, start_text_ingest
     land = os.path.join(scratch, "landing")
     os.makedirs(land)
     dirs = {k: os.path.join(scratch, k) for k in ("archive", "bad", "out", "ckpt")}
@@ -321,6 +321,7 @@ def test_text_ingest_resumes_without_rereading(spark, scratch):
     def run():
         start_text_ingest(spark, land, dirs["archive"], dirs["bad"], dirs["out"], dirs["ckpt"],
                           available_now=True, max_files_per_trigger=1).awaitTermination()
+        archive_last_batch(spark, land, dirs["archive"], dirs["out"])
 
     write("a.txt", "one\n\ntwo  \n".encode())
     write("b.txt", b"made-up invalid bytes \xff\xfe\n")
@@ -329,7 +330,9 @@ def test_text_ingest_resumes_without_rereading(spark, scratch):
     run()
     lines = sorted(r.line for r in spark.read.parquet(dirs["out"]).collect())
     assert lines == ["", "one", "three", "two  "]
-    assert os.listdir(dirs["bad"]) == ["b.txt"]
+    assert [f for f in os.listdir(dirs["bad"]) if not f.startswith(".")] == ["b.txt"]
+    assert sorted(f for f in os.listdir(dirs["archive"]) if not f.startswith(".")) == ["a.txt", "c.txt"]
+    assert not [f for f in os.listdir(land) if not f.startswith(".")]
 
 
 def test_watermark_and_latency_streams_emit_closed_windows(spark, scratch):
@@ -366,10 +369,14 @@ def test_stream_one_to_one_join(spark, scratch):
     left_rows = [(i, "en" if i % 2 else "fr", EPOCH + dt.timedelta(seconds=i)) for i in range(40)]
     right_rows = [(i, 10 * i, EPOCH + dt.timedelta(seconds=i + (45 if i % 5 == 0 else 3)))
                   for i in range(40)]
+    # Repeated ids do not join; the last rows come much later and close all earlier sessions.
+    left_rows[10:10] = [(1, "de", EPOCH + dt.timedelta(seconds=9))]
+    for rows in (left_rows, right_rows):
+        rows.append((1000, *rows[-1][1:2], EPOCH + dt.timedelta(hours=1 + (rows is left_rows))))
     ls, rs = "id long, lang string, ts timestamp", "id long, friends_count int, ts timestamp"
     for name, rows, schema in (("l", left_rows, ls), ("r", right_rows, rs)):
         for k in range(4):
-            spark.createDataFrame(rows[k * 10:(k + 1) * 10], schema).coalesce(1).write.parquet(
+            spark.createDataFrame(rows[k * 10:(k + 1) * 10 if k < 3 else None], schema).coalesce(1).write.parquet(
                 os.path.join(scratch, name, f"s={k}"))
 
     def stream(name, schema):
@@ -384,7 +391,7 @@ def test_stream_one_to_one_join(spark, scratch):
     want = sorted(tuple(r) for r in one_to_one_join(
         spark.createDataFrame(left_rows, ls), spark.createDataFrame(right_rows, rs), "id",
         ["lang", "friends_count"], "30 seconds").collect())
-    assert got == want and len(want) == 32
+    assert got == want and len(want) == 31
 
 
 def test_stream_batches_leave_no_scratch_behind(spark, scratch):

@@ -153,3 +153,27 @@ def rank_report_lines(ranks: DataFrame) -> DataFrame:
     """One ``'<node> has rank: <rank>.'`` text line per node."""
     return ranks.select(F.format_string("%s has rank: %s.", F.col("node").cast("string"),
                                         F.col("rank").cast("string")).alias("value"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Connected groups of the links (a, b): (id, group), the group being its least id.
+
+    The least node itself has no row. Alternates two steps until nothing changes:
+    link all greater neighbours of a node, then all smaller ones, to the least
+    neighbour. Takes about log2 of the longest chain; no group is gathered in one task.
+    """
+    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .where("a != b").distinct(), "components")
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a")
+        links = materialize(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+                            .unionByName(small.select("a", F.col("m").alias("b"))).where("a != b").distinct(), "components")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("group"))
+        before = state

@@ -24,6 +24,7 @@ from linkpulse.operators.ordered import running_aggregates, with_ordinal
 from linkpulse.operators.ranking import (one_per_count_per_group, rank_fraction, top_n,
                                          top_n_per_group)
 from linkpulse.operators.windows import interval, sliding_sums, to_micros, window_counts
+from linkpulse.session import materialize, scratch_dir
 from linkpulse.sources.tables import read_table
 
 DEFAULT_FRIEND_LIMIT = 300_000
@@ -127,18 +128,27 @@ def hashtag_reports(df: DataFrame, ctl: DataFrame, one_per_count: bool = False):
 
 
 def write_window_reports(window_tweets: DataFrame, top_words: DataFrame, path: str) -> None:
-    """Per window, a posts report and an aligned ``word:count`` report.
+    """Per window, a report ``posts`` with one line per post and a report ``words`` with ``word:count`` lines.
 
-    Both are partitioned by ``window_start`` and written with dynamic partition
-    overwrite, so writing a window again (a replay) replaces its reports.
+    Both are written in one job with dynamic partition overwrite, so a window that
+    is written again has both reports replaced together. A window without top
+    words gets a words report that holds one blank line.
     """
-    (window_tweets.select("window_start", escape_line("text").alias("value"))
+    posts_lines = window_tweets.select("window_start", F.lit("posts").alias("report"), escape_line("text").alias("value"))
+    words_lines = top_words.select("window_start", F.lit("words").alias("report"),
+                                   F.concat_ws(":", "word", F.col("count").cast("string")).alias("value"))
+    wordless = (window_tweets.select("window_start").distinct().join(top_words, "window_start", "left_anti")
+                .select("window_start", F.lit("words").alias("report"), F.lit("").alias("value")))
+    (posts_lines.unionByName(words_lines).unionByName(wordless)
+     .repartitionByRange("window_start", "report", "value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("window_start").text(f"{path}/tweets"))
-    (top_words.select("window_start",
-                      F.concat_ws(":", "word", F.col("count").cast("string")).alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("window_start").text(f"{path}/top_words"))
+     .partitionBy("window_start", "report").text(path))
+
+
+def read_window_reports(spark: SparkSession, path: str) -> DataFrame:
+    """``(window_start, report, line)`` of all reports below ``path``."""
+    lines = spark.read.schema("value string, window_start timestamp, report string").text(path)
+    return lines.where(F.col("value") != "").select("window_start", "report", F.col("value").alias("line"))
 
 
 # -- sliding word and tag counts -------------------------------------------------
@@ -251,6 +261,14 @@ def hashtag_window_tweets_query(spark: SparkSession, data_dir: str) -> DataFrame
     return tweets
 
 
+def hashtag_window_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both reports of every window and return their lines."""
+    path = scratch_dir(spark, "hashtag_window_reports")
+    tweets, top = hashtag_reports(posts(spark, data_dir), controls(spark, data_dir))
+    write_window_reports(materialize(tweets, "window_tweets"), materialize(top, "top_words"), path)
+    return read_window_reports(spark, path)
+
+
 def tweet_window_dedup_query(spark: SparkSession, data_dir: str,
                              length: str = REPORT_WINDOW) -> DataFrame:
     start = F.window("created_at", interval(length)).start
@@ -452,6 +470,12 @@ WITH {_REPORT}
 SELECT to_timestamp((s) / 1000000) AS window_start, id, text FROM ww WHERE len(words) > 0
 """
 
+HASHTAG_WINDOW_REPORTS_SQL = f"""
+SELECT window_start, 'posts' AS report,
+       replace(replace(replace(text, '\\', '\\\\'), chr(10), '\\n'), chr(13), '\\r') AS line FROM ({HASHTAG_WINDOW_TWEETS_SQL})
+UNION ALL SELECT window_start, 'words', word || ':' || count FROM ({HASHTAG_TOP_WORDS_SQL})
+"""
+
 TWEET_WINDOW_DEDUP_SQL = """
 SELECT to_timestamp(((epoch_us(created_at) // 30000000) * 30000000) / 1000000) AS window_start, id,
        arg_min(created_at, received_at) AS created_at, arg_min(user_id, received_at) AS user_id,
@@ -569,6 +593,7 @@ ORACLES = {
     "hashtag_top_words": HASHTAG_TOP_WORDS_SQL,
     "hashtag_top_words_one_per_count": HASHTAG_TOP_WORDS_ONE_PER_COUNT_SQL,
     "hashtag_window_tweets": HASHTAG_WINDOW_TWEETS_SQL,
+    "hashtag_window_reports": HASHTAG_WINDOW_REPORTS_SQL,
     "tweet_window_dedup": TWEET_WINDOW_DEDUP_SQL,
     "top_hashtags": TOP_HASHTAGS_SQL,
     "word_count": WORD_COUNT_SQL,

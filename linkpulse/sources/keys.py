@@ -21,12 +21,15 @@ def clean_id_list(entries: DataFrame, entry_col: str = "entry", out_col: str = "
     return entries.select(as_id.alias(out_col)).where(F.col(out_col).isNotNull()).distinct()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_key_lines(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
     """Lines of a key-list file as an ``entry`` column; a missing file gives no rows."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    if not path_exists(spark, path):
         if not missing_ok:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], "entry string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -11,7 +12,8 @@ import pandas as pd
 
 TABLES = ("web_links", "interactions", "watchlist", "tweets", "controls", "followers",
           "drpc_requests", "word_batches", "number_stream", "worker_metrics",
-          "latency_samples", "vehicle_readings", "rank_reports")
+          "latency_samples", "vehicle_readings", "rank_reports",
+          "notices_sent", "notices_shown", "notices_opened")
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
@@ -37,6 +39,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64().astype("datetime64[us]").astype(np.int64).item()
+    if type(v) is datetime.date:  # the other side gives midnight of that day
+        return _norm_value(pd.Timestamp(v))
     if isinstance(v, np.generic):
         v = v.item()
     if isinstance(v, float):

@@ -374,8 +374,14 @@ def test_window_reports_rewrite_only_their_windows(spark, scratch):
     pw.write_window_reports(tw, top, path)
     again = top.where(F.col("window_start") == ts(30)).withColumn("count", F.lit(5).cast("long"))
     pw.write_window_reports(tw.where(F.col("window_start") == ts(30)), again, path)
-    lines = sorted(r.value for r in spark.read.text(os.path.join(path, "top_words")).collect())
-    assert lines == ["a:1", "c:5"]
+    lines = sorted((r.report, r.line) for r in pw.read_window_reports(spark, path).collect())
+    assert lines == [("posts", "a b"), ("posts", "c"), ("words", "a:1"), ("words", "c:5")]
+    # Without a top word, the words report is there but empty.
+    pw.write_window_reports(tw, top.where("word = 'c'"), path)
+    lines = sorted((r.report, r.line) for r in pw.read_window_reports(spark, path).collect())
+    assert lines == [("posts", "a b"), ("posts", "c"), ("words", "c:1")]
+    assert all(sorted(os.listdir(os.path.join(path, w))) == ["report=posts", "report=words"]
+               for w in os.listdir(path) if w.startswith("window_start="))
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 

@@ -253,11 +253,11 @@ def test_trending_and_report_streams(spark, scratch):
     rep = os.path.join(scratch, "reports")
     jobs.hashtag_reports_stream(stream(), ctl_path, rep, os.path.join(scratch, "c2"),
                                 available_now=True).awaitTermination()
-    words = spark.read.text(os.path.join(rep, "reports", "top_words"))
+    words = pw.read_window_reports(spark, os.path.join(rep, "reports")).where("report = 'words'")
     assert words.count() > 0
     ctl = spark.read.parquet(ctl_path)
     full = pw.hashtag_reports(spark.createDataFrame(rows, POST_SCHEMA), ctl)[1]
-    lines = {r.value for r in words.collect()}
+    lines = {r.line for r in words.collect()}
     want_lines = {f"{r.word}:{r['count']}" for r in full.collect()}
     assert lines <= want_lines
 

@@ -14,7 +14,7 @@ import importlib
 import sys
 
 PLAN_MODULES = ("graph", "interactions", "tweets", "requests", "numbers", "metrics",
-                "transactional", "vehicles")
+                "transactional", "vehicles", "rankings", "activity", "campaigns", "notices")
 
 
 def find_query(name: str):

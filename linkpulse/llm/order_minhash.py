@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.llm.blocks import Block, Words, block_ids, checkpointed, map_docs
 from linkpulse.llm.hashing import BASES, U64, SliceHash, mix
+from linkpulse.operators.graph import connected_components
 from linkpulse.sources.tables import read_table
 
 SHINGLE = 5
@@ -106,30 +107,6 @@ def within_band(a: np.ndarray, b: np.ndarray, band: int) -> bool:
     return False
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected groups of the links (a, b): (id, group), the group being its least id.
-
-    Alternates two steps until nothing changes: link all greater neighbours of a
-    node, then all smaller ones, to the least neighbour. Takes about log2 of the
-    longest chain; no group is gathered in one task.
-    """
-    links = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                         .where("a != b").distinct())
-    before = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        links = checkpointed(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
-                             .unionByName(small.select("a", F.col("m").alias("b"))).where("a != b").distinct())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("group"))
-        before = state
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """Group texts of which at least ``similarity`` of the words align.
@@ -174,7 +151,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     aligned = (pairs.join(words.toDF("a", "wa"), "a").join(words.toDF("b", "wb"), "b")
                .select("a", "b", "wa", "wb").mapInArrow(align, "a long, b long"))
-    groups = components(aligned).toDF("first", "linked")
+    groups = connected_components(aligned).toDF("first", "linked")
     found = same.join(groups, "first", "left").select("digest", "n", "copies", F.coalesce("linked", "first").alias("found"))
     alone = (F.col("n") == 0) | F.col("id").isNull()
     return (all_.select("id", "n", "digest").join(found, ["digest", "n"], "left")

@@ -116,26 +116,42 @@ def one_to_one_expired(left: DataFrame, right: DataFrame, key: str,
                          .select(key, F.lit("right").alias("side"))))
 
 
-def stream_one_to_one_join(left: DataFrame, right: DataFrame, key: str, fields: Sequence[str],
-                           timeout: str | int = "30 seconds", ts: str = "ts") -> DataFrame:
-    """Stream-to-stream form of ``one_to_one_join``.
+def _stream_join(frames: Sequence[DataFrame], keys: Sequence[str], fields: Sequence[str],
+                 timeout: str | int, ts: str) -> DataFrame:
+    """One-to-one join of streams on ``keys``.
 
     Rows of a key at most ``timeout`` apart form a session. It is reported once the
-    watermark (``timeout`` behind the latest row of the slower side) has passed it, if
-    it holds exactly one row of each side; then its state is dropped.
+    watermark (``timeout`` behind the latest row of the slowest input) has passed it, if
+    it holds exactly one row of each input; then its state is dropped.
     """
     us = to_micros(timeout)
-    sides = [df.select(key, F.col(ts).alias("_ts"), F.struct(*df.columns).alias(name))
-             .withWatermark("_ts", f"{us} microseconds") for df, name in ((left, "_l"), (right, "_r"))]
+    names = [f"_{i}" for i in range(len(frames))]
+    rows = None
+    for name, df in zip(names, frames):
+        side = (df.dropna(subset=list(keys)).select(*keys, F.col(ts).alias("_ts"), F.struct(*df.columns).alias(name))
+                .withWatermark("_ts", f"{us} microseconds"))
+        rows = side if rows is None else rows.unionByName(side, allowMissingColumns=True)
     gap = f"{us + 1} microseconds"  # a session ends before its gap is over
-    sessions = (sides[0].unionByName(sides[1], allowMissingColumns=True)
-                .where(F.col(key).isNotNull())
-                .groupBy(F.session_window("_ts", gap), key)
-                .agg(F.count("_l").alias("_nl"), F.count("_r").alias("_nr"),
-                     F.first("_l", ignorenulls=True).alias("_l"), F.first("_r", ignorenulls=True).alias("_r")))
-    apart = F.abs(F.unix_micros(F.col("_l")[ts]) - F.unix_micros(F.col("_r")[ts]))
-    return sessions.where((F.col("_nl") == 1) & (F.col("_nr") == 1) & (apart <= us)).select(
-        key, *[F.col("_l" if f in left.columns else "_r")[f].alias(f) for f in fields])
+    sessions = rows.groupBy(F.session_window("_ts", gap), *keys).agg(
+        *[F.count(n).alias(f"{n}_rows") for n in names], *[F.first(n, ignorenulls=True).alias(n) for n in names])
+    times = [F.unix_micros(F.col(n)[ts]) for n in names]
+    complete = F.greatest(*times) - F.least(*times) <= us
+    for n in names:
+        complete &= F.col(f"{n}_rows") == 1
+    source = {f: n for n, df in reversed(list(zip(names, frames))) for f in df.columns}
+    return sessions.where(complete).select(*keys, *[F.col(source[f])[f].alias(f) for f in fields])
+
+
+def stream_one_to_one_join(left: DataFrame, right: DataFrame, key: str, fields: Sequence[str],
+                           timeout: str | int = "30 seconds", ts: str = "ts") -> DataFrame:
+    """Stream-to-stream form of ``one_to_one_join``."""
+    return _stream_join([left, right], [key], fields, timeout, ts)
+
+
+def stream_natural_join(frames: Sequence[DataFrame], fields: Sequence[str],
+                        timeout: str | int = "30 seconds", ts: str = "ts") -> DataFrame:
+    """Stream form of ``natural_one_to_one_join``: any number of streams, joined on all fields they share."""
+    return _stream_join(frames, _shared_fields(frames, fields, ts), fields, timeout, ts)
 
 
 def lookup_join(df: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -154,13 +170,8 @@ def anti_join(df: DataFrame, table: DataFrame, col: str, table_col: str | None =
     return df.join(table.select(F.col(table_col).alias(col)), col, "left_anti")
 
 
-def natural_one_to_one_join(frames: Sequence[DataFrame], fields: Sequence[str],
-                            timeout: str | int = "30 seconds", ts: str = "ts") -> DataFrame:
-    """One-to-one join of several inputs on every field they all share (``ts`` excepted).
-
-    A key joins when it has exactly one row in every input and all their times
-    lie within ``timeout`` of each other. Output: the key fields and ``fields``.
-    """
+def _shared_fields(frames: Sequence[DataFrame], fields: Sequence[str], ts: str) -> list[str]:
+    """Fields that all inputs have, ``ts`` excepted; an error if there are none or if no input has an output field."""
     shared = set(frames[0].columns)
     for f in frames[1:]:
         shared &= set(f.columns)
@@ -171,6 +182,17 @@ def natural_one_to_one_join(frames: Sequence[DataFrame], fields: Sequence[str],
     missing = [f for f in fields if f not in available]
     if missing:
         raise ValueError(f"unknown output fields: {missing}")
+    return keys
+
+
+def natural_one_to_one_join(frames: Sequence[DataFrame], fields: Sequence[str],
+                            timeout: str | int = "30 seconds", ts: str = "ts") -> DataFrame:
+    """One-to-one join of several inputs on every field they all share (``ts`` excepted).
+
+    A key joins when it has exactly one row in every input and all their times
+    lie within ``timeout`` of each other. Output: the key fields and ``fields``.
+    """
+    keys = _shared_fields(frames, fields, ts)
     t_us = to_micros(timeout)
     joined = None
     for i, f in enumerate(frames):

@@ -384,9 +384,20 @@ def peek_posts(df: DataFrame):
                                       F.count(F.when(F.col("lang").isNull(), 1)).alias("null_lang")])
 
 
+def publish_peek(df: DataFrame, folder: str) -> None:
+    """Append the posts to ``folder``/posts and the run's counts, one JSON line, to ``folder``/metrics."""
+    observed, metrics = peek_posts(df)
+    observed.write.mode("append").parquet(f"{folder}/posts")
+    counts = metrics.get
+    df.sparkSession.range(1).select(F.current_timestamp().alias("at"), *[F.lit(v).alias(k) for k, v in counts.items()]
+                                    ).write.mode("append").json(f"{folder}/metrics")
+
+
 def peek_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    observed, _ = peek_posts(posts(spark, data_dir))
-    return observed
+    """Copy the posts, publish the observed counts beside them, and return the copy."""
+    folder = scratch_dir(spark, "peek_metrics")
+    publish_peek(posts(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/posts")
 
 
 # -- DuckDB statements of what the queries return (tables are views by name) ----

@@ -358,6 +358,15 @@ def test_missing_key_list_is_empty(spark, scratch):
     assert got == [-3, 7, 42]
 
 
+def test_observed_counts_are_published_per_run(spark, scratch):
+    df = spark.createDataFrame([(1, "en"), (2, None), (2, None)], "id long, lang string")
+    pw.publish_peek(df, scratch)
+    pw.publish_peek(df.limit(1), scratch)
+    found = spark.read.json(f"{scratch}/metrics").orderBy("rows").collect()
+    assert [(r.rows, r.null_lang) for r in found] == [(1, 0), (3, 2)]
+    assert spark.read.parquet(f"{scratch}/posts").count() == 4
+
+
 def test_peek_metrics_observes_without_changing_rows(spark):
     df = spark.createDataFrame([(1, "en"), (2, None), (2, None)], "id long, lang string")
     observed, obs = pw.peek_posts(df)

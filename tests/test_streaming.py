@@ -6,6 +6,7 @@ Inputs are small made-up tables written as files in a fresh folder per test.
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -394,6 +395,34 @@ def test_stream_one_to_one_join(spark, scratch):
     assert got == want and len(want) == 31
 
 
+def test_stream_natural_join_of_three_inputs(spark, scratch):
+    from linkpulse.operators.joins import natural_one_to_one_join, stream_natural_join
+    inputs = []
+    for side, field in enumerate(("sent", "shown", "opened")):
+        # Every fifth row of the last input comes too late; user 3 is repeated in one input; the last row closes all sessions.
+        rows = [(i, None if i == 7 else i % 4, i + side, EPOCH + dt.timedelta(seconds=100 * i + 16 * side + (side == 2 and i % 5 == 0)))
+                for i in range(20)]
+        rows += rows[3:4] * (side == 1) + [(99, 0, 0, EPOCH + dt.timedelta(hours=2 + side))]
+        inputs.append((field, rows, f"note long, person long, {field} long, ts timestamp"))
+    streams = []
+    for field, rows, schema in inputs:
+        path = os.path.join(scratch, field)
+        spark.createDataFrame(rows[:-1], schema).coalesce(1).write.parquet(os.path.join(path, "s=0"))
+        spark.createDataFrame(rows[-1:], schema).coalesce(1).write.parquet(os.path.join(path, "s=1"))
+        streams.append(spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+                       .option("recursiveFileLookup", "true").parquet(path))
+    fields = ["sent", "shown", "opened"]
+    out = os.path.join(scratch, "out")
+    jobs.append_parquet(stream_natural_join(streams, fields, "32 seconds"), out, os.path.join(scratch, "ckpt"),
+                        available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = natural_one_to_one_join([spark.createDataFrame(rows, schema) for _, rows, schema in inputs], fields, "32 seconds")
+    assert got == sorted(tuple(r) for r in want.collect())
+    assert [r[0] for r in got] == [i for i in range(20) if i not in (3, 7) and i % 5]
+    with pytest.raises(ValueError):
+        stream_natural_join(streams, ["colour"])
+
+
 def test_stream_batches_leave_no_scratch_behind(spark, scratch):
     from linkpulse.session import checkpoint_root
     root = checkpoint_root(spark).replace("file:", "")

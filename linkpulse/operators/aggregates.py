@@ -18,10 +18,6 @@ def count_by_key(df: DataFrame, keys: Sequence[str], out_col: str = "count") ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out_col))
 
 
-def sum_by_key(df: DataFrame, keys: Sequence[str], value: str, out_col: str = "sum") -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(value).alias(out_col))
-
-
 def skewed_count(df: DataFrame, key: str, salts: int = 8, salt_cols: Sequence[str] | None = None,
                  out_col: str = "count") -> DataFrame:
     """``(key, count)`` with each key spread over ``salts`` reducers first.

@@ -10,16 +10,6 @@ from pyspark.sql import functions as F
 from linkpulse.functions.text import tokenize
 
 
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows whose ``col`` equals ``value`` exactly (case-sensitive, no trimming)."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with no null in any of ``cols``."""
-    return df.dropna(subset=list(cols))
-
-
 def filter_in_table(df: DataFrame, col: str, keys: DataFrame, key_col: str | None = None) -> DataFrame:
     """Rows whose ``col`` occurs in ``keys`` (a semi join; the list may be large).
 
@@ -30,11 +20,6 @@ def filter_in_table(df: DataFrame, col: str, keys: DataFrame, key_col: str | Non
     return df.join(keys.select(F.col(key_col).alias(col)), col, "left_semi")
 
 
-def filter_in_list(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    """Rows whose ``col`` is one of a short literal list."""
-    return df.where(F.col(col).isin(list(values)))
-
-
 def keyword_phrases(keywords: Iterable[str]) -> list[list[str]]:
     """Token lists of keyword phrases, normalised like post texts (see ``tokenize``)."""
     import re
@@ -83,11 +68,6 @@ def stable_sample(df: DataFrame, key: str, fraction: float, seed: int = 0) -> Da
     return df.where(u < F.lit(fraction))
 
 
-def stop_word_filter(df: DataFrame, word_col: str, stop_words: Iterable[str]) -> DataFrame:
-    """Drop rows whose word is exactly a stop word; other columns pass through."""
-    return df.where(~F.col(word_col).isin(list(stop_words)))
-
-
 def peek_metrics(df: DataFrame, name: str, metrics: Sequence[Column]):
     """Return ``(df, observation)``: the same rows, with metrics published per run.
 

@@ -1,4 +1,4 @@
-"""Joins: as-of lookups of control settings, one-to-one joins, lookups and anti joins."""
+"""Joins: as-of lookups of control settings, one-to-one joins and anti joins."""
 
 from __future__ import annotations
 
@@ -154,16 +154,6 @@ def stream_natural_join(frames: Sequence[DataFrame], fields: Sequence[str],
     return _stream_join(frames, _shared_fields(frames, fields, ts), fields, timeout, ts)
 
 
-def lookup_join(df: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Attach the columns of ``table`` by ``key`` (null on a miss for ``how='left'``).
-
-    Spark broadcasts the table when its estimated size is under the broadcast
-    threshold, and adaptive execution switches to a broadcast at run time when
-    the actual size turns out small; otherwise it is a shuffled join.
-    """
-    return df.join(table, key, how)
-
-
 def anti_join(df: DataFrame, table: DataFrame, col: str, table_col: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``col`` is not in ``table``."""
     table_col = table_col or col

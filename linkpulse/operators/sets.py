@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def union_by_position(*frames: DataFrame) -> DataFrame:
@@ -15,14 +14,3 @@ def union_by_position(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.union(f)
     return out
-
-
-def first_per_window(df: DataFrame, ts: str, key: str, length: str, order: str) -> DataFrame:
-    """The first row (by ``order``) of each ``key`` in each tumbling window of ``ts``."""
-    from linkpulse.operators.windows import interval
-
-    start = F.window(ts, interval(length)).start
-    cols = [c for c in df.columns]
-    first = F.min_by(F.struct(*cols), F.col(order))
-    return (df.groupBy(start.alias("window_start"), key).agg(first.alias("_r"))
-            .select("window_start", *[F.col(f"_r.{c}").alias(c) for c in cols if c != key], key))

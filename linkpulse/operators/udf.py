@@ -1,7 +1,7 @@
 """Hooks for user logic inside a Spark job.
 
 The built-in operators never need these; they let a user add their own
-per-row, per-row-to-many, per-group or stateful logic while Spark still
+per-row, per-row-to-many or per-group logic while Spark still
 partitions and shuffles the work. All of them move data to Python in Arrow
 batches (pandas), never one row at a time.
 """
@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 
 def pandas_map(fn: Callable[..., pd.Series], return_type: T.DataType | str,
@@ -86,11 +85,3 @@ def combine_by_key(df: DataFrame, keys: Sequence[str], value: str,
 
     partials = df.select(*keys, value).mapInPandas(partial, schema)
     return partials.groupBy(*keys).applyInPandas(final, schema)
-
-
-def stateful_map(df: DataFrame, keys: Sequence[str],
-                 fn: Callable, output_schema: T.StructType, state_schema: T.StructType,
-                 timeout: str = GroupStateTimeout.NoTimeout, mode: str = "append") -> DataFrame:
-    """Run ``fn(key, pandas_batches, state)`` per key with state kept between
-    micro-batches; on a checkpointed stream the state survives restarts."""
-    return df.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema, mode, timeout)

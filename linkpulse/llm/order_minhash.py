@@ -3,7 +3,9 @@
 A text's five-word shingles are labelled with their occurrence number. A sketch
 takes the two labelled shingles with the least hashes and keeps them in text
 order; texts with an equal sketch tend to be close in edit distance. Candidates
-are aligned word by word within a band as wide as the allowed difference.
+are aligned word by word within a band as wide as the allowed difference: first
+with one text of their bucket, then, where this leaves a bucket in several groups,
+each with all texts of the other groups.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.llm.blocks import Block, Words, block_ids, checkpointed, map_docs
@@ -23,6 +25,10 @@ from linkpulse.sources.tables import read_table
 SHINGLE = 5
 SKETCHES = 16
 SIMILARITY = 0.8
+SALTS = 16          # parts of the pairs of one text, so that no task aligns all of them
+TOGETHER = 256      # texts of a bucket that one task compares with as many others
+LONG = 1 << 14      # words: longer texts are aligned by diagonals, which take less memory
+BINS = 64
 
 
 def sketch(codes: np.ndarray, docs: np.ndarray, n_docs: int, sketches: int = SKETCHES) -> np.ndarray:
@@ -63,6 +69,41 @@ def sketch(codes: np.ndarray, docs: np.ndarray, n_docs: int, sketches: int = SKE
     return out
 
 
+def bins(words: np.ndarray) -> np.ndarray:
+    """How many words fall in each bin. One changed word moves at most one count to another bin."""
+    return np.bincount(words % BINS, minlength=BINS)
+
+
+def least_changes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A lower bound of the words to change between texts with these bins."""
+    more = a - b
+    return np.maximum(np.maximum(more, 0).sum(axis=-1), np.maximum(-more, 0).sum(axis=-1))
+
+
+def changes(a: np.ndarray, b: np.ndarray, most: int) -> int:
+    """Edit distance of two texts in words, or a greater number than ``most``.
+
+    A column of the distance table is two whole numbers: a bit for each step up, and for each step down.
+    """
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    up, down, distance, left = every, 0, len(a), len(b)
+    for word in b.tolist():
+        equal = places.get(word, 0)
+        across = equal | down
+        equal |= ((equal & up) + up) ^ up
+        rise, fall = down | ~(equal | up), up & equal
+        distance += bool(rise & last) - bool(fall & last)
+        left -= 1
+        if distance - left > most:
+            break
+        rise = rise << 1 | 1
+        up, down = (fall << 1 | ~(across | rise)) & every, rise & across
+    return distance if distance - left <= most else most + 1
+
+
 def within_band(a: np.ndarray, b: np.ndarray, band: int) -> bool:
     """Whether at most ``band`` words have to be changed, added or dropped to turn a into b.
 
@@ -80,6 +121,10 @@ def within_band(a: np.ndarray, b: np.ndarray, band: int) -> bool:
     a, b = a[:len(a) - tail], b[:len(b) - tail]
     if max(len(a), len(b)) <= band:
         return True
+    if not len(a) or not len(b) or least_changes(bins(a), bins(b)) > band:
+        return False
+    if len(a) <= LONG:
+        return changes(a, b, band) <= band
     # reach[d]: how far into a the text is matched on diagonal d (place in b minus place in a).
     shift = len(b) - len(a)
     reach = np.full(2 * band + 3, -1)
@@ -107,6 +152,61 @@ def within_band(a: np.ndarray, b: np.ndarray, band: int) -> bool:
     return False
 
 
+def allowed(n: int | np.ndarray, similarity: float) -> int | np.ndarray:
+    """How many of n words may differ."""
+    return np.floor((1 - similarity) * n + 1e-9).astype(int)
+
+
+def _links_between(buckets: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) of groups of which two texts share a bucket and align.
+
+    In each bucket, the texts outside its largest group are compared with all texts
+    of other groups, in cells of TOGETHER by TOGETHER texts.
+    """
+    members = (buckets.where("size > 2").join(groups.toDF("id", "linked"), "id", "left")
+               .select("sketch", "id", "size", F.coalesce("linked", "id").alias("label")))
+    by_label = members.groupBy("sketch", "label").agg(F.count("*").alias("n"))
+    split = (by_label.groupBy("sketch").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("labels"))
+             .where("labels > 1").select("sketch", F.col("main.label").alias("main"), (F.col("all") - F.col("main.n")).alias("outside")))
+    members = members.join(split, "sketch").withColumn("open", F.col("label") != F.col("main"))
+
+    def parts(size: str) -> Column:
+        return F.ceil(F.col(size) / TOGETHER).cast("int")
+
+    def part(size: str) -> Column:
+        return F.pmod(F.xxhash64("id"), parts(size)).cast("int")
+
+    def each(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), parts(size) - 1))
+
+    columns = ["sketch", "id", "label", "open"]
+    asking = members.where("open").select(*columns, F.lit(True).alias("asks"), part("outside").alias("i"), each("size").alias("j"))
+    asked = members.select(*columns, F.lit(False).alias("asks"), each("outside").alias("i"), part("size").alias("j"))
+    cells = asking.unionByName(asked).join(texts.select("id", "words", "sketches"), "id")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        ids, labels, open_, asks = (cell[c].to_numpy() for c in ("id", "label", "open", "asks"))
+        words = [np.frombuffer(w, np.uint16) for w in cell["words"].to_pylist()]
+        counts, lengths = np.array([bins(w) for w in words]), np.array([len(w) for w in words])
+        sketches = np.array(cell["sketches"].to_pylist(), np.int64)
+        here, now, links = cell["sketch"][0].as_py(), labels.copy(), []
+        for x in np.flatnonzero(asks):
+            # Two open texts meet twice in a bucket, and two texts may share several buckets: once is enough.
+            others = np.flatnonzero(~asks & (now != now[x]) & (~open_ | (ids > ids[x])))
+            shared = sketches[others] == sketches[x]
+            others = others[sketches[x][shared.argmax(axis=1)] == here]
+            bound, band = least_changes(counts[others], counts[x]), allowed(np.maximum(lengths[others], lengths[x]), similarity)
+            for k in np.argsort(bound, kind="stable"):
+                y = others[k]
+                if bound[k] <= band[k] and now[x] != now[y] and within_band(words[x], words[y], int(band[k])):
+                    links.append((labels[x], labels[y]))
+                    now[now == now[y]] = now[x]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return cells.groupBy("sketch", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """Group texts of which at least ``similarity`` of the words align.
@@ -133,26 +233,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = texts.groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     firsts = texts.join(same, ["digest", "n"]).where("id = first").dropDuplicates(["id"])
 
-    buckets = firsts.select("id", F.posexplode("sketches").alias("k", "sketch"))
-    ends = buckets.groupBy("k", "sketch").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    # Everyone in a bucket is compared with its first and its last text.
-    pairs = (buckets.join(ends, ["k", "sketch"])
-             .select("id", F.explode(F.array("low", "high")).alias("other")).where("id != other")
-             .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct())
+    # A sketch names its bucket. Everyone in a bucket is compared with its first text.
+    buckets = firsts.select("id", F.explode(F.array_distinct("sketches")).alias("sketch"))
+    sizes = buckets.groupBy("sketch").agg(F.min("id").alias("low"), F.count("*").alias("size")).where("size > 1")
+    buckets = checkpointed(buckets.join(sizes, "sketch"))
+    pairs = (buckets.where("id != low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
+             .withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(SALTS))))
     words = firsts.select("id", "words")
+    others = pairs.select("b", "salt").distinct().join(words.toDF("b", "wb"), "b")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["wa"], batch["wb"]):
                 one, two = np.frombuffer(x.as_py(), np.uint16), np.frombuffer(y.as_py(), np.uint16)
-                keep.append(within_band(one, two, int((1 - similarity) * max(len(one), len(two)) + 1e-9)))
+                keep.append(within_band(one, two, allowed(max(len(one), len(two)), similarity)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    aligned = (pairs.join(words.toDF("a", "wa"), "a").join(words.toDF("b", "wb"), "b")
+    aligned = (pairs.join(words.toDF("a", "wa"), "a").join(others, ["b", "salt"])
                .select("a", "b", "wa", "wb").mapInArrow(align, "a long, b long"))
     groups = connected_components(aligned).toDF("first", "linked")
-    found = same.join(groups, "first", "left").select("digest", "n", "copies", F.coalesce("linked", "first").alias("found"))
+    merged = connected_components(_links_between(buckets, groups, firsts, similarity)).toDF("linked", "merged")
+    found = (same.join(groups, "first", "left").withColumn("linked", F.coalesce("linked", "first"))
+             .join(merged, "linked", "left").select("digest", "n", "copies", F.coalesce("merged", "linked").alias("found")))
     alone = (F.col("n") == 0) | F.col("id").isNull()
     return (all_.select("id", "n", "digest").join(found, ["digest", "n"], "left")
             .select(F.col("id").alias(id_col), F.when(alone, F.col("id")).otherwise(F.col("found")).alias("group"),

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkpulse.llm import language_id, order_minhash, packing, quality_rules, toxic_spans
+from linkpulse.llm.blocks import Block, Words
 
 ODD = [None, "", " \n\t ", "123 456", "é", "a" * 5000, "no\x00pe  two  spaces\n next", "\nx y\n", " lead trail "]
 SCHEMA = "doc_id long, text string, lang string, id long, n int"
@@ -97,7 +98,9 @@ def test_toxicity_of_odd_texts(spark):
     assert len(rows) == len(ODD) and all(0 <= r.score < 0.5 for r in rows)
 
 
-def test_alignment_matches_edit_distance():
+@pytest.mark.parametrize("long", [order_minhash.LONG, 0])
+def test_alignment_matches_edit_distance(long, monkeypatch):
+    monkeypatch.setattr(order_minhash, "LONG", long)
     rng = random.Random(2)
 
     def distance(a, b):
@@ -135,6 +138,26 @@ def test_near_duplicates_are_grouped(spark):
     assert order_minhash.near_duplicates(frame(spark, [])).collect() == []
 
 
+def test_all_texts_of_a_bucket_are_compared(spark):
+    """Groups are those of all aligned pairs with a common sketch, also far from the group's first text."""
+    rng = random.Random(8)
+    base = [f"w{rng.randint(0, 5000)}" for _ in range(100)]
+    texts = [[w if rng.random() > .11 else f"x{rng.randint(0, 10 ** 6)}" for w in base] for _ in range(300)]
+    codes = {w: i for i, w in enumerate({w for t in texts for w in t})}
+    rows = order_minhash.near_duplicates(frame(spark, [" ".join(t) for t in texts])).orderBy("doc_id").collect()
+    data = "".join(map(" ".join, texts)).encode()
+    ends = np.cumsum([len(" ".join(t)) for t in texts])
+    words = Words(Block(np.arange(300), ends, np.frombuffer(data, np.uint8)))
+    sketches = order_minhash.sketch(words.codes, words.docs, 300)
+    coded = [np.array([codes[w] for w in t]) for t in texts]
+    group = list(range(1, 301))
+    for x, y in itertools.combinations(range(300), 2):
+        if group[x] != group[y] and (sketches[x] == sketches[y]).any() and order_minhash.within_band(coded[x], coded[y], 20):
+            low, high = sorted((group[x], group[y]))
+            group = [low if g == high else g for g in group]
+    assert [r.group for r in rows] == group
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
     rng = random.Random(6)

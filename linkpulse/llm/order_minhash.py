@@ -1,6 +1,6 @@
 """Near-duplicate texts by order MinHash and banded alignment.
 
-A text's five-word shingles are labelled with their occurrence number. A sketch
+A text's three-word shingles are labelled with their occurrence number. A sketch
 takes the two labelled shingles with the least hashes and keeps them in text
 order; texts with an equal sketch tend to be close in edit distance. Candidates
 are aligned word by word within a band as wide as the allowed difference: first
@@ -22,8 +22,9 @@ from linkpulse.llm.hashing import BASES, U64, SliceHash, mix
 from linkpulse.operators.graph import connected_components
 from linkpulse.sources.tables import read_table
 
-SHINGLE = 5
-SKETCHES = 16
+# Of pairs of 200 words with a fifth of them replaced, so many short shingles find 99 %.
+SHINGLE = 3
+SKETCHES = 40
 SIMILARITY = 0.8
 SALTS = 16          # parts of the pairs of one text, so that no task aligns all of them
 TOGETHER = 256      # texts of a bucket that one task compares with as many others
@@ -54,17 +55,20 @@ def sketch(codes: np.ndarray, docs: np.ndarray, n_docs: int, sketches: int = SKE
     occurrence = np.empty(len(order), np.int64)
     occurrence[order] = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
     labelled = mix(grams + mix(occurrence.astype(U64) + U64(1)))
-    places = np.arange(len(labelled))
+    places, low = np.arange(len(labelled), dtype=U64), U64((1 << 32) - 1)
+    none = np.iinfo(np.uint64).max
     for k in range(sketches):
-        h = mix(labelled ^ U64((k + 1) * BASES[0] % (1 << 64)))
-        chosen = []
-        for _ in range(2):
-            least = np.repeat(np.minimum.reduceat(h, begin), counts)
-            hit = np.flatnonzero(h == least)
-            hit = hit[np.append(True, owner[hit][1:] != owner[hit][:-1])]
-            chosen.append(places[hit])
-            h[hit] = np.iinfo(np.uint64).max
-        early, late = np.minimum(*chosen), np.maximum(*chosen)
+        # Half a hash, then the place: the least value tells both.
+        h = labelled * U64(pow(BASES[0], 2 * k + 1, 1 << 64))
+        h ^= h >> U64(32)
+        h *= U64(pow(BASES[1], 2 * k + 1, 1 << 64))
+        h &= ~low
+        h |= places
+        one = (np.minimum.reduceat(h, begin) & low).astype(np.int64)
+        h[one] = none
+        two = np.minimum.reduceat(h, begin)
+        two = np.where(two == none, one, (two & low).astype(np.int64))
+        early, late = np.minimum(one, two), np.maximum(one, two)
         out[full, k] = mix(grams[early] * U64(3) + mix(grams[late] + U64(k)))
     return out
 

@@ -138,6 +138,19 @@ def test_near_duplicates_are_grouped(spark):
     assert order_minhash.near_duplicates(frame(spark, [])).collect() == []
 
 
+def test_texts_at_the_threshold_are_found(spark):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(300):
+        words = [f"w{rng.randint(0, 10 ** 7)}" for _ in range(200)]
+        changed = list(words)
+        for at in rng.sample(range(200), 40):
+            changed[at] = f"x{rng.randint(0, 10 ** 7)}"
+        texts += [" ".join(words), " ".join(changed)]
+    groups = {r.doc_id: r.group for r in order_minhash.near_duplicates(frame(spark, texts)).collect()}
+    assert sum(groups[i] == groups[i + 1] for i in range(1, 600, 2)) >= 0.98 * 300
+
+
 def test_all_texts_of_a_bucket_are_compared(spark):
     """Groups are those of all aligned pairs with a common sketch, also far from the group's first text."""
     rng = random.Random(8)

@@ -56,6 +56,11 @@ def _blocks(vectors: DataFrame, dim: int, size: int) -> DataFrame:
     return vectors.mapInArrow(pack, "ids binary, data binary, bits binary, captured binary")
 
 
+def _one_of_each(ids: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The places in ``order`` without those whose id came before."""
+    return order[np.sort(np.unique(ids[order], return_index=True)[1])]
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """The k rows with the greatest cosine for each row that ``is_query`` selects.
@@ -64,7 +69,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     the score is the exact cosine of the original vectors. A query's own id is never
     among its results. Rows without an id, and vectors that are null, zero or hold a
     null or non-finite component, take no part, nor do vectors of another length
-    than the longest. Fewer than k candidates give fewer rows.
+    than the longest. Rows with equal ids are one candidate, with its greatest
+    cosine. Fewer than k candidates give fewer rows.
     """
     v = F.col("v")
     good = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
@@ -85,6 +91,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
                 ids, query_ids = np.frombuffer(get["ids"], np.int64), np.frombuffer(get["query_ids"], np.int64)
                 data = np.frombuffer(get["data"]).reshape(-1, dim)
                 queries = np.frombuffer(get["queries"]).reshape(-1, dim)
+                different = np.unique(ids)
                 guess, error = estimate(np.frombuffer(get["bits"], np.uint8).reshape(len(ids), -1),
                                         np.frombuffer(get["captured"]), queries)
                 lengths = np.sqrt(np.einsum("ij,ij->i", data, data))
@@ -95,18 +102,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
 
                     other = ids != query_id
                     near = np.where(other, near, -np.inf)
-                    enough = min(k, int(other.sum()))
+                    enough = min(k, int((different != query_id).sum()))
                     if not enough:
                         continue
-                    floor = exact(np.argpartition(-near, enough - 1)[:enough]).min()
+                    if len(different) == len(ids):
+                        first = np.argpartition(-near, enough - 1)[:enough]
+                    else:
+                        first = _one_of_each(ids, np.argsort(-near))[:enough]
+                    floor = exact(first).min()
                     at = np.flatnonzero(other & (near + error >= floor - 1e-9))
                     scores = exact(at)
-                    best = np.lexsort((ids[at], -scores))[:k]
+                    best = _one_of_each(ids[at], np.lexsort((ids[at], -scores)))[:k]
                     out.append((np.full(len(best), query_id), ids[at][best], scores[best]))
                 if out:
                     yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "id", "score"])
 
-    found = left.crossJoin(right).mapInArrow(search, "query_id long, id long, score double").distinct()
+    found = (left.crossJoin(right).mapInArrow(search, "query_id long, id long, score double")
+             .groupBy("query_id", "id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

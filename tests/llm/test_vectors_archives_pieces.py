@@ -41,6 +41,13 @@ def test_few_or_no_vectors(spark):
     assert vector_search.nearest(frame.limit(0), F.col("vec_id") == 0).collect() == []
 
 
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.1])] * 9 + [(i, [1.0, float(i)]) for i in range(2, 8)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = vector_search.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_archives_round_trip(spark, scratch):
     rng = random.Random(1)
     pages = [(i, f"http://host.example/{i}\r\nX: y", "<p>" + " ".join(rng.choices(["tide", "küste", "\r\n\r\n", "WARC/1.1"], k=rng.randint(0, 600))))

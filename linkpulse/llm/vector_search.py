@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,15 +44,19 @@ def estimate(bits: np.ndarray, captured: np.ndarray, queries: np.ndarray) -> tup
     return turned @ signs.T / (np.sqrt(dim) * captured).astype(np.float32), error
 
 
-def _blocks(vectors: DataFrame, dim: int, size: int) -> DataFrame:
+def _blocks(vectors: DataFrame, size: int) -> DataFrame:
+    """Blocks of vectors of one length."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, size):
-                part = batch.slice(at, size)
-                data = part.column(1).flatten().to_numpy().reshape(-1, dim)
-                bits, captured = encode(data)
-                yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in
-                                       (part.column(0).to_numpy(), data, bits, captured)], ["ids", "data", "bits", "captured"])
+            lengths = pc.list_value_length(batch.column(1))
+            for dim in lengths.unique().to_pylist():
+                alike = batch.filter(pc.equal(lengths, dim))
+                for at in range(0, alike.num_rows, size):
+                    part = alike.slice(at, size)
+                    data = part.column(1).flatten().to_numpy().reshape(-1, dim)
+                    bits, captured = encode(data)
+                    yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in
+                                           (part.column(0).to_numpy(), data, bits, captured)], ["ids", "data", "bits", "captured"])
 
     return vectors.mapInArrow(pack, "ids binary, data binary, bits binary, captured binary")
 
@@ -68,20 +73,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     Returns (query_id, rank, id, score), nearest first and ties to the smaller id;
     the score is the exact cosine of the original vectors. A query's own id is never
     among its results. Rows without an id, and vectors that are null, zero or hold a
-    null or non-finite component, take no part, nor do vectors of another length
-    than the longest. Rows with equal ids are one candidate, with its greatest
+    null or non-finite component, take no part. Vectors are compared with those of
+    their own length. Rows with equal ids are one candidate, with its greatest
     cosine. Fewer than k candidates give fewer rows.
     """
-    v = F.col("v")
     good = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
                           is_query.alias("query")).where(
         "id is not null and exists(v, x -> x != 0) and "
         "forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    dim = good.agg(F.max(F.size(v))).first()[0] or 1
-    good = good.where(F.size(v) == dim)
-    left = _blocks(good.select("id", "v"), dim, VECTORS)
+    left = _blocks(good.select("id", "v"), VECTORS)
     # Queries are a stated share of the rows; they meet the vectors block by block.
-    right = _blocks(good.where("query").select("id", "v").coalesce(1 + good.rdd.getNumPartitions() // 16), dim, QUERIES)
+    right = _blocks(good.where("query").select("id", "v").coalesce(1 + good.rdd.getNumPartitions() // 16), QUERIES)
     right = right.select(F.col("ids").alias("query_ids"), F.col("data").alias("queries"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +91,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
             for row in range(batch.num_rows):
                 get = {name: batch[name][row].as_py() for name in batch.schema.names}
                 ids, query_ids = np.frombuffer(get["ids"], np.int64), np.frombuffer(get["query_ids"], np.int64)
-                data = np.frombuffer(get["data"]).reshape(-1, dim)
-                queries = np.frombuffer(get["queries"]).reshape(-1, dim)
+                data = np.frombuffer(get["data"]).reshape(len(ids), -1)
+                queries = np.frombuffer(get["queries"]).reshape(len(query_ids), -1)
+                if data.shape[1] != queries.shape[1]:
+                    continue
                 different = np.unique(ids)
                 guess, error = estimate(np.frombuffer(get["bits"], np.uint8).reshape(len(ids), -1),
                                         np.frombuffer(get["captured"]), queries)

@@ -48,6 +48,13 @@ def test_repeated_rows_leave_room_for_other_neighbours(spark):
     assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
 
 
+def test_a_longer_vector_affects_only_itself(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(4)] + [(9, [1.0, 0.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = vector_search.nearest(frame, F.col("vec_id").isin(0, 9)).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(0, 1), (0, 2), (0, 3)]
+
+
 def test_archives_round_trip(spark, scratch):
     rng = random.Random(1)
     pages = [(i, f"http://host.example/{i}\r\nX: y", "<p>" + " ".join(rng.choices(["tide", "küste", "\r\n\r\n", "WARC/1.1"], k=rng.randint(0, 600))))

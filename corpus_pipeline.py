@@ -39,9 +39,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document also has; drop texts of which nothing is left."""
-    cut = suffix_dedup.drop_repeated_bytes(docs).select("doc_id", suffix_dedup.readable("kept").alias("text"))
-    rest = docs.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
-    return (cut.where(F.trim("text") != "").join(rest, "doc_id")
+    cut = suffix_dedup.drop_repeated_bytes(docs, keep=("lang", "source"))
+    return (cut.withColumn("text", suffix_dedup.readable("kept")).where(F.trim("text") != "")
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 

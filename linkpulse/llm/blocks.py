@@ -30,10 +30,14 @@ NO_ID = np.iinfo(np.int64).max  # stands for a null id: greater than every other
 class Block:
     """Whole texts, one after the other, as bytes."""
 
-    def __init__(self, ids: np.ndarray, ends: np.ndarray, data: np.ndarray):
-        self.ids, self.ends, self.data = ids, ends, data
+    def __init__(self, ids: np.ndarray, ends: np.ndarray, data: np.ndarray, more: bytes = b""):
+        self.ids, self.ends, self.data, self.more = ids, ends, data, more
         self.starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
 
+    def columns(self) -> list[pa.Array]:
+        """Further columns of the documents that were packed with the texts."""
+        return pa.ipc.open_stream(self.more).read_next_batch().columns if self.more else []
+
     def doc_at(self, positions: np.ndarray) -> np.ndarray:
         """Index of the document that holds each byte position."""
         return np.searchsorted(self.ends, positions, side="right")
@@ -110,29 +114,43 @@ def map_docs(docs: DataFrame, work: Callable, schema: str, id_col: str = "doc_id
     return _source(docs, id_col, text_col, *more).mapInArrow(run, schema)
 
 
+def _stream(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def to_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-              block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Pack ``docs`` into checkpointed rows (block, ids, ends, data); null texts count as empty."""
+              block_bytes: int = BLOCK_BYTES, more: tuple = ()) -> DataFrame:
+    """Pack ``docs`` into checkpointed rows (block, ids, ends, data, more); null texts count as empty.
+
+    ``more`` holds the columns of that name, which a block gives back by ``columns()``.
+    """
+    with_more = bool(more)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=6)  # texts move with each join: size counts
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for _, _, block in _cut(batch, block_bytes):
+            for first, last, block in _cut(batch, block_bytes):
+                rows = batch.slice(first, last - first).select(list(range(2, batch.num_columns)))
                 yield pa.record_batch({
                     "block": pa.array([number], pa.int64()),
                     "ids": pa.array([block.ids.tobytes()], pa.binary()),
                     "ends": pa.array([block.ends.tobytes()], pa.binary()),
-                    "data": pa.array([squeeze.compress(block.data.tobytes())], pa.binary())})
+                    "data": pa.array([squeeze.compress(block.data.tobytes())], pa.binary()),
+                    "more": pa.array([_stream(rows) if with_more else b""], pa.binary())})
                 number += 1
 
-    return checkpointed(_source(docs, id_col, text_col)
-                        .mapInArrow(pack, "block long, ids binary, ends binary, data binary"))
+    return checkpointed(_source(docs, id_col, text_col, *more)
+                        .mapInArrow(pack, "block long, ids binary, ends binary, data binary, more binary"))
 
 
 def _opened(row: dict) -> Block:
     data = zstandard.ZstdDecompressor().decompress(row["data"])
     return Block(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["ends"], np.int64),
-                 np.frombuffer(data, np.uint8))
+                 np.frombuffer(data, np.uint8), row["more"])
 
 
 def _answers(row: dict, name: str, dtype) -> np.ndarray:

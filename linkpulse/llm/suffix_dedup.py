@@ -169,18 +169,19 @@ def _expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        window: int = WINDOW_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
+                        window: int = WINDOW_BYTES, gram: int = GRAM_BYTES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove bytes of passages that a document with a smaller id also has.
 
     A byte goes when it lies in a string of ``window`` bytes that also starts in a
     document with a smaller id. Returns (id, n_bytes, spans, kept): the removed
-    spans as (start, end) and the remaining bytes, joined.
+    spans as (start, end) and the remaining bytes, joined; with the columns ``keep``.
 
     Null and empty texts have no bytes and no spans. Rows with equal ids do not
     remove each other's bytes; a null id counts as greater than any other. An
     empty table gives an empty result.
     """
-    blocks = to_blocks(docs, id_col, text_col)
+    blocks = to_blocks(docs, id_col, text_col, more=tuple(F.col(name).alias(f"_keep_{name}") for name in keep))
+    types = dict(docs.dtypes)
 
     def keys(block: Block):
         return _Passages(block, window, gram).runs.keys, []
@@ -253,14 +254,16 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             "id": block_ids(block),
             "n_bytes": pa.array(block.ends - block.starts, pa.int64()),
             "spans": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans),
-            "kept": pa.array(cut_texts(block.data[~gone], np.cumsum(per_doc(block.ends, ~gone))), pa.binary())})
+            "kept": pa.array(cut_texts(block.data[~gone], np.cumsum(per_doc(block.ends, ~gone))), pa.binary())}
+            | dict(zip(keep, block.columns())))
 
     first, second = {"elsewhere": bool}, {"elsewhere": bool, "equal": EQUAL_PASSAGES}
     asked = ask(blocks, "elsewhere", keys, held_elsewhere)
     asked = ask(asked, "equal", contents, compare_contents, first)
     asked = ask(asked, "least", texts, compare_texts, second)
-    out = map_blocks(asked, cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary",
-                     second | {"least": np.int64})
+    schema = "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
+    schema += "".join(f", `{name}` {types[name]}" for name in keep)
+    out = map_blocks(asked, cut, schema, second | {"least": np.int64})
     return out.withColumnRenamed("id", id_col)
 
 

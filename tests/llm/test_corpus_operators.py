@@ -206,6 +206,14 @@ def test_patterns_are_near_the_bound():
     assert sum(n for _, n in plan) <= 1.01 * (demand * np.arange(1, 257)).sum() / 256 + 1 + 0.2 * demand[128:].sum()
 
 
+def test_repeated_passages_keep_documents_without_id(spark):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(None, "a text of its own", "en", "web", 17), (1, "another one", "de", None, 11)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    rows = corpus_pipeline.without_repeats(spark, docs, "").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, docs.collect()), key=str)
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_pipeline_keeps_columns_and_ids(spark, data_root, folder):
     import corpus_pipeline

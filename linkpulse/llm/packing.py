@@ -87,16 +87,29 @@ def byte_level(path: str):
 
 
 @cache
-def encoder(path: str) -> Encoder:
-    """One for each worker process, kept between its tasks."""
+def encoder(path: str) -> Callable[[str], bytes]:
+    """Token ids of a text as bytes; one for each worker process, kept between its tasks.
+
+    Texts that contain a token added to the vocabulary go to the ``tokenizers`` library.
+    """
+    from tokenizers import Tokenizer
     one = byte_level(path).encode_ordinary
-    return Encoder(lambda texts: list(map(one, texts)))
+    by_word = Encoder(lambda texts: list(map(one, texts)))
+    whole = Tokenizer.from_file(path)
+    added = [token.content for token in whole.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> bytes:
+        if any(token in text for token in added):
+            return array("I", whole.encode(text, add_special_tokens=False).ids).tobytes()
+        return by_word.encode(text)
+
+    return encode
 
 
 def cut_to_pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str) -> DataFrame:
     """One row per piece: whole sequences first, then what is left of a document."""
     def pieces(block: Block, _: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer)
         whole, end = block.data.tobytes(), np.array([END_OF_TEXT], "<u4").tobytes()
         rows = []
         for i, a, b in zip(block.ids.tolist(), block.starts, block.ends):

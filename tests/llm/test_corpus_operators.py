@@ -175,6 +175,7 @@ def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
     rng = random.Random(6)
     texts = ODD + [" ".join(rng.choices(["alpha", "beta,", "it's", "x\n\ny", "ünï"], k=rng.choice([5, 300, 700, 3000]))) for _ in range(60)]
+    texts += ["one<|endoftext|>two <|endoftext|> three", "<|endoftext|>"]   # made up: texts that hold an added token
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     rows = packing.pack(frame(spark, texts), packing.default_tokenizer()).collect()
     by_doc, by_sequence = {}, {}

@@ -81,7 +81,7 @@ class PieceTokenizer:
         self.tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*|[^{MARK}]+"), "isolated")
         # Pieces never run on into the next word, so a word's ids can be kept.
         self.memory = Encoder(self._ids, lead="" if self.prefix else " ")
-        self.reference, self.disagreed = None, set()
+        self.reference = None
         self.bytes = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode() if kind == NORMAL else b""
                       for p, _, kind in self.pieces]
 
@@ -100,14 +100,11 @@ class PieceTokenizer:
         return [np.frombuffer(self.memory.encode(t), "<u4") for t in texts]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        if self.reference:
-            self.disagreed |= {t for t, ids, other in zip(texts, found, self.reference.encode(texts, num_threads=1)) if ids != other}
-        return found
+        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def agrees(self, text: str) -> bool:
-        """Whether the reference gave the same ids for the text or each word of it."""
-        return not self.disagreed or (text not in self.disagreed and self.disagreed.isdisjoint(text.split(" ")))
+    def agree(self, texts: list[str], found: list[np.ndarray]) -> list[bool]:
+        """Whether the reference gives these ids for each whole text."""
+        return [ids.tolist() == other for ids, other in zip(found, self.reference.encode(texts, num_threads=1))]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -133,15 +130,14 @@ def tokenize(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str
 
     Returns (id, ids, round_trip, parity): the token ids; whether decoding gives the
     text back as far as the model's normaliser keeps it; whether the reference library
-    gives the same ids. Each word is compared when it is first met, since pieces never
-    run on into the next word. Null and empty texts have no tokens.
+    gives the same ids for the whole text. Null and empty texts have no tokens.
     """
     def run(block: Block, _: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokenizer = _load(model)
         whole = block.data.tobytes()
         texts = [whole[a:b].decode("utf-8", "replace") for a, b in zip(block.starts, block.ends)]
         found = tokenizer.encode(texts)
-        same = [tokenizer.agrees(t) for t in texts]
+        same = tokenizer.agree(texts, found)
         back = [tokenizer.decode(ids) == tokenizer.plain(t) for ids, t in zip(found, texts)]
         yield pa.record_batch([block_ids(block), pa.array([ids.astype(np.int32) for ids in found], pa.list_(pa.int32())),
                                pa.array(back, pa.bool_()), pa.array(same, pa.bool_())], ["id", "ids", "round_trip", "parity"])

@@ -84,6 +84,16 @@ def test_no_pages(spark, scratch):
     assert warc.read_archives(spark, scratch).collect() == []
 
 
+def test_parity_is_of_the_returned_ids():
+    import sentencepiece
+    tokenizer = sentence_pieces.PieceTokenizer(sentence_pieces.default_model())
+    tokenizer.reference = sentencepiece.SentencePieceProcessor(model_file=sentence_pieces.default_model())
+    texts = ["the tide is high", "low water"]
+    assert tokenizer.agree(texts, tokenizer.encode(texts)) == [True, True]
+    tokenizer.memory.known["tide"] = b""       # a word that gets lost when the text is put together
+    assert tokenizer.agree(texts, tokenizer.encode(texts)) == [False, True]
+
+
 def test_pieces_agree_with_the_reference(spark, data_root):
     odd = [None, "", " ", "  a  b ", "日本 x\ny\t<s> <0x41> é", "🙂" * 50, "w" * 3000, "trail \n"]
     frame = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(odd)], "doc_id long, text string, ids array<int>")

@@ -22,6 +22,7 @@ order position ever has to fit in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -232,19 +233,26 @@ def count_windows(ordered: DataFrame, value: str, size: int, slide: int,
     never fires. Rows are first folded into blocks of ``gcd(size, slide)``
     ordinals so that each block, not each row, is copied into its windows.
     """
-    if size < 1 or slide < 1:
-        raise ValueError("size and slide must be >= 1")
     if total_rows is None:
         total_rows = ordered.count()
-    last_window = total_rows // slide
-    g = int(np.gcd(size, slide))
-    blocks = (ordered
-              .groupBy(F.ceil(F.col(ordinal) / F.lit(g)).cast("long").alias("_b"))
-              .agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).cast("long").alias("_sum")))
-    # block b covers ordinals (b-1)*g+1 .. b*g; its last ordinal decides the windows
-    ids = count_window_ids(F.col("_b") * F.lit(g), size, slide)
+    return block_windows(count_blocks(ordered, value, size, slide, ordinal), size, slide, total_rows // slide)
+
+
+def count_blocks(ordered: DataFrame, value: str, size: int, slide: int, ordinal: str = "ordinal") -> DataFrame:
+    """``(_b, _rows, _sum)``: block b holds the ordinals after ``(b - 1) * gcd(size, slide)`` up to ``b * gcd``."""
+    if size < 1 or slide < 1:
+        raise ValueError("size and slide must be >= 1")
+    return (ordered
+            .groupBy(F.ceil(F.col(ordinal) / F.lit(math.gcd(size, slide))).cast("long").alias("_b"))
+            .agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).cast("long").alias("_sum")))
+
+
+def block_windows(blocks: DataFrame, size: int, slide: int, last: int, first: int = 1) -> DataFrame:
+    """``(window_no, rows, sum)`` of the count windows ``first`` to ``last``, from the blocks they cover."""
+    # a block's last ordinal decides its windows
+    ids = count_window_ids(F.col("_b") * F.lit(math.gcd(size, slide)), size, slide)
     return (blocks.select(F.explode(ids).alias("window_no"), "_rows", "_sum")
-            .where((F.col("window_no") >= 1) & (F.col("window_no") <= F.lit(last_window)))
+            .where(F.col("window_no").between(first, last))
             .groupBy("window_no")
             .agg(F.sum("_rows").cast("long").alias("rows"),
                  F.coalesce(F.sum("_sum"), F.lit(0)).cast("long").alias("sum")))

@@ -82,6 +82,11 @@ def one_per_count_per_group(df: DataFrame, group: Sequence[str], key: str, count
             .drop("_d"))
 
 
+def latest_entries(entries: DataFrame, key: str, count: str, seq: str) -> DataFrame:
+    """``(key, count)``: for each key the entry with the greatest ``seq``."""
+    return entries.groupBy(key).agg(F.max_by(F.col(count), F.col(seq)).alias(count))
+
+
 def merge_rankings(rankings: Sequence[DataFrame], key: str, count: str, seq: str, n: int = 10,
                    rank_col: str = "rank") -> DataFrame:
     """Merge partial rankings ``(key, count, seq)``: for each key the entry with
@@ -90,5 +95,5 @@ def merge_rankings(rankings: Sequence[DataFrame], key: str, count: str, seq: str
     merged = rankings[0]
     for r in rankings[1:]:
         merged = merged.unionByName(r)
-    latest = merged.groupBy(key).agg(F.max_by(F.col(count), F.col(seq)).alias(count))
+    latest = latest_entries(merged, key, count, seq)
     return top_n(latest.where(F.col(count) > 0), [F.desc(count), F.asc(key)], n, rank_col)

@@ -6,14 +6,20 @@ and are identical, so which copy takes which ordinal does not matter.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.operators.aggregates import exact_rank_values
-from linkpulse.operators.ordered import count_windows, running_aggregates, with_ordinal
+from linkpulse.operators.ordered import (block_windows, count_blocks, count_windows, running_aggregates,
+                                         with_ordinal)
 from linkpulse.operators.sequences import sequence_violations
 from linkpulse.operators.windows import to_micros, window_counts, window_starts_micros
-from linkpulse.sources.tables import read_table
+from linkpulse.session import materialize
+from linkpulse.sources.tables import read_table, stream_table
+from linkpulse.streaming.batches import Step, fold_batches, run_to_end, state_dir
+from linkpulse.streaming.snapshots import batch_rows, latest_snapshot
 
 ARRIVAL = ["received_at", "msgid"]
 
@@ -41,8 +47,57 @@ def tumbling_count_sums(df: DataFrame, size: int = 1000) -> DataFrame:
             .select(F.col("window_no").alias("block_no"), F.col("rows").alias("count"), "sum"))
 
 
-def tumbling_count_window_sum_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tumbling_count_sums(numbers(spark, data_dir))
+def count_window_step(size: int, slide: int) -> Step:
+    """Fires the count windows that a batch completes: ``(window_no, rows, window_sum, total)``.
+
+    The state is one row: how many rows came so far, the total of all windows fired, and
+    the sums of the blocks that later windows still need (at most ``size`` rows' worth).
+    """
+    def step(batch: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        spark = batch.sparkSession
+        before = state.first() if state is not None else None
+        seen, total, kept = (before["seen"], before["total"], before["kept"]) if before else (0, 0, [])
+        ordered = with_ordinal(batch.select(*ARRIVAL, "value"), ARRIVAL).withColumn("ordinal", F.col("ordinal") + seen)
+        blocks = count_blocks(ordered, "value", size, slide).unionByName(
+            spark.createDataFrame(kept, "_b long, _rows long, _sum long"))
+        blocks = materialize(blocks.groupBy("_b").agg(F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum")), "blocks")
+        came = blocks.agg(F.sum("_rows")).first()[0] or 0
+        now = seen + came - sum(b["_rows"] for b in kept)
+        windows = block_windows(blocks, size, slide, now // slide, seen // slide + 1)
+        fired = materialize(running_aggregates(windows.withColumnRenamed("sum", "window_sum"), ["window_no"],
+                                               [("total", "window_sum", "sum")]), "fired")
+        added = fired.agg(F.sum("window_sum")).first()[0] or 0
+        needed = F.col("_b") * math.gcd(size, slide) > (now // slide + 1) * slide - size
+        state = (blocks.where(needed).agg(F.collect_list(F.struct("_b", "_rows", "_sum")).alias("kept"))
+                 .select(F.lit(now).cast("long").alias("seen"), F.lit(total + added).cast("long").alias("total"), "kept"))
+        return fired.select("window_no", "rows", "window_sum", (F.col("total") + total).alias("total")), state
+
+    return step
+
+
+COUNT_WINDOWS = "window_no long, rows long, window_sum long, total long"
+
+
+def count_windows_stream(rows: DataFrame, size: int, slide: int, out_dir: str, checkpoint: str,
+                         available_now: bool = False, every: str = "10 seconds"):
+    """Every ``slide`` rows, the sum of the last ``size`` values and the total of all such sums so far.
+
+    An unfinished window goes on in the next batch, also after a restart, so the
+    result doesn't depend on how the stream is cut into batches. Batches must follow
+    the arrival order.
+    """
+    return fold_batches(rows, count_window_step(size, slide), out_dir, checkpoint, available_now, every)
+
+
+def _streamed_count_windows(spark: SparkSession, data_dir: str, name: str, size: int, slide: int) -> DataFrame:
+    rows = stream_table(spark, data_dir, "number_stream")
+    out = run_to_end(spark, name, lambda out, ck: count_windows_stream(rows, size, slide, out, ck, available_now=True))
+    return batch_rows(spark, out, COUNT_WINDOWS)
+
+
+def tumbling_count_window_sum_query(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    windows = _streamed_count_windows(spark, data_dir, "tumbling_count_window_sum", size, size)
+    return windows.select(F.col("window_no").alias("block_no"), F.col("rows").alias("count"), F.col("window_sum").alias("sum"))
 
 
 TUMBLING_COUNT_WINDOW_SUM_SQL = """
@@ -77,20 +132,63 @@ def watermarked_sums(df: DataFrame, length: str = "5 seconds", slide: str = "3 s
     holds its ``ts`` only if the window ends after that watermark, so a window
     once closed is never revised. The running maximum is a parallel prefix scan.
     """
-    length_us, slide_us, lag_us = to_micros(length), to_micros(slide), to_micros(lag)
+    return _accepted_sums(df, to_micros(length), to_micros(slide), to_micros(lag))
+
+
+def _accepted_sums(df: DataFrame, length_us: int, slide_us: int, lag_us: int, greatest: int | None = None) -> DataFrame:
+    """``watermarked_sums`` of rows that follow others whose greatest time was ``greatest`` (microseconds)."""
     scanned = running_aggregates(df.select(*ARRIVAL, "ts", "value"), ARRIVAL,
                                  [("_seen", "ts", "max", True)])
     starts = window_starts_micros(F.col("ts"), length_us, slide_us)
     rows = (scanned.where(F.col("value").isNotNull())
             .select("ts", "value", "_seen", F.explode(starts).alias("_start")))
-    closed_before = F.unix_micros("_seen") - F.lit(lag_us)
-    open_ = F.col("_seen").isNull() | ((F.col("_start") + F.lit(length_us)) > closed_before)
+    seen = F.greatest(F.unix_micros("_seen"), F.lit(greatest).cast("long"))  # nulls are skipped
+    open_ = seen.isNull() | ((F.col("_start") + F.lit(length_us)) > seen - F.lit(lag_us))
     return (rows.where(open_).groupBy("_start").agg(F.sum("value").cast("long").alias("sum"))
             .select(F.timestamp_micros("_start").alias("window_start"),
                     F.timestamp_micros(F.col("_start") + F.lit(length_us)).alias("window_end"),
                     "sum"))
 
 
+WINDOW_SUMS = "window_start timestamp, window_end timestamp, sum long"
+
+
+def watermarked_sum_stream(rows: DataFrame, out_dir: str, checkpoint: str, length: str = "5 seconds",
+                           slide: str = "3 seconds", lag: str = "5 seconds",
+                           available_now: bool = False, every: str = "10 seconds"):
+    """``watermarked_sums`` of a stream, each window written once, when the watermark passes its end.
+
+    The greatest time so far goes from batch to batch and is applied row by row, so the
+    result is the same however the stream is cut. ``open_window_sums`` has the windows
+    that are still open.
+    """
+    length_us, slide_us, lag_us = map(to_micros, (length, slide, lag))
+
+    def step(batch: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        greatest = state.first()["greatest"] if state is not None else None
+        sums = _accepted_sums(batch, length_us, slide_us, lag_us, greatest)
+        if state is not None:
+            sums = (sums.unionByName(state.where("sum is not null").drop("greatest"))
+                    .groupBy("window_start", "window_end").agg(F.sum("sum").alias("sum")))
+        sums = materialize(sums, "window_sums")
+        latest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        greatest = max((t for t in (greatest, latest) if t is not None), default=None)
+        closed = F.coalesce(F.unix_micros("window_end") <= F.lit(greatest).cast("long") - lag_us, F.lit(False))
+        # one row without a window keeps the greatest time when no window is open
+        mark = batch.sparkSession.createDataFrame([(None, None, None)], WINDOW_SUMS)
+        state = sums.where(~closed).unionByName(mark).withColumn("greatest", F.lit(greatest).cast("long"))
+        return sums.where(closed), state
+
+    return fold_batches(rows, step, out_dir, checkpoint, available_now, every)
+
+
+def open_window_sums(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Sums so far of the windows that ``watermarked_sum_stream`` has not closed yet."""
+    state = latest_snapshot(spark, state_dir(out_dir))
+    return (spark.createDataFrame([], WINDOW_SUMS) if state is None
+            else state.where("sum is not null").drop("greatest"))
+
+
 def stateful_running_sum_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_sum(numbers(spark, data_dir))
 
@@ -104,11 +202,15 @@ def tumbling_count_average_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def cumulative_window_sum_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cumulative_window_sums(numbers(spark, data_dir))
+    return _streamed_count_windows(spark, data_dir, "cumulative_window_sum", 5, 3).drop("rows")
 
 
 def watermarked_window_sum_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watermarked_sums(numbers(spark, data_dir))
+    """The sums of a finished stream: windows that were closed, and those open at its end."""
+    rows = stream_table(spark, data_dir, "number_stream")
+    out = run_to_end(spark, "watermarked_window_sum",
+                     lambda out, ck: watermarked_sum_stream(rows, out, ck, available_now=True))
+    return batch_rows(spark, out, WINDOW_SUMS).unionByName(open_window_sums(spark, out))
 
 
 def duration_window_count_query(spark: SparkSession, data_dir: str, length: str = "6 seconds",

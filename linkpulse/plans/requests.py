@@ -10,7 +10,9 @@ from linkpulse.functions.text import split_spaces
 from linkpulse.operators.aggregates import count_by_key
 from linkpulse.operators.ranking import top_n
 from linkpulse.plans.tweets import posts, raw_words
-from linkpulse.sources.tables import read_table
+from linkpulse.sources.tables import read_table, stream_table
+from linkpulse.streaming.batches import answer_requests, run_to_end
+from linkpulse.streaming.snapshots import batch_rows
 
 
 def requests(spark: SparkSession, data_dir: str, func: str) -> DataFrame:
@@ -73,9 +75,24 @@ def answer_reach(reqs: DataFrame, tweets: DataFrame, followers: DataFrame) -> Da
             .select("request_id", "url", F.coalesce("reach", F.lit(0)).cast("long").alias("reach")))
 
 
+REACH = "request_id long, url string, reach long"
+
+
+def reach_stream(reqs: DataFrame, data_dir: str, out_dir: str, checkpoint: str,
+                 available_now: bool = False, every: str = "5 seconds"):
+    """Answer reach requests as they arrive, each once, from the posts and followers stored by then."""
+    def answer(batch: DataFrame) -> DataFrame:
+        spark = batch.sparkSession
+        return answer_reach(batch, posts(spark, data_dir), read_table(spark, data_dir, "followers"))
+
+    return answer_requests(reqs.where(F.col("func") == "reach"), answer, out_dir, checkpoint,
+                           available_now=available_now, every=every)
+
+
 def url_reach_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return answer_reach(requests(spark, data_dir, "reach"), posts(spark, data_dir),
-                        read_table(spark, data_dir, "followers"))
+    reqs = stream_table(spark, data_dir, "drpc_requests")
+    out = run_to_end(spark, "url_reach", lambda out, ck: reach_stream(reqs, data_dir, out, ck, available_now=True))
+    return batch_rows(spark, out, REACH)
 
 
 # -- word lookups ------------------------------------------------------------------

@@ -23,6 +23,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The table as a stream of its files: a batch takes what has landed since the last, or ``max_files`` of it."""
+    path = table_path(data_dir, name)
+    source = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        source = source.option("maxFilesPerTrigger", str(max_files))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory():
+        return source.parquet(path)
+    return source.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)     # streams read folders only
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
     """One table of a data folder; Catalyst prunes columns and pushes filters into the scan."""
     df = spark.read.parquet(table_path(data_dir, name))

@@ -336,18 +336,7 @@ def test_text_ingest_resumes_without_rereading(spark, scratch):
     assert not [f for f in os.listdir(land) if not f.startswith(".")]
 
 
-def test_watermark_and_latency_streams_emit_closed_windows(spark, scratch):
-    rows = _numbers_rows(90)
-    land = os.path.join(scratch, "land")
-    _land_parquet(spark, rows, NUMBER_SCHEMA, land, 3)
-    out = os.path.join(scratch, "sums")
-    jobs.watermarked_sum_stream(_number_stream(spark, land), out, os.path.join(scratch, "c1"),
-                                available_now=True).awaitTermination()
-    got = {r.window_start: r.sum for r in spark.read.parquet(out).collect()}
-    want = {r.window_start: r.sum for r in pn.watermarked_sums(spark.createDataFrame(rows, NUMBER_SCHEMA)).collect()}
-    # in-order input: every emitted window is final and equals the batch rule
-    assert got and all(want[w] == v for w, v in got.items())
-
+def test_latency_stream_emits_closed_windows(spark, scratch):
     lat_schema = "sample_id long, ts timestamp, worker string, latency long"
     lat = [(i, EPOCH + dt.timedelta(seconds=i), "w", (i * 37) % 100) for i in range(200)]
     lat_land = os.path.join(scratch, "lat")

@@ -11,6 +11,7 @@ each with all texts of the other groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -164,15 +165,21 @@ def allowed(n: int | np.ndarray, similarity: float) -> int | np.ndarray:
 def _links_between(buckets: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) of groups of which two texts share a bucket and align.
 
-    In each bucket, the texts outside its largest group are compared with all texts
-    of other groups, in cells of TOGETHER by TOGETHER texts.
+    Texts that differ too much in length can't align, so a bucket is split by length:
+    a text belongs to its own length class and to the next, and so meets all texts of
+    neighbouring classes. In each part, the texts outside its largest group are compared
+    with all texts of other groups, in cells of TOGETHER by TOGETHER texts.
     """
+    width = 1.0001 / similarity     # a little wider than any two lengths that align
+    length_class = F.floor(F.log(F.col("n")) / F.log(F.lit(width))).cast("int")
     members = (buckets.where("size > 2").join(groups.toDF("id", "linked"), "id", "left")
-               .select("sketch", "id", "size", F.coalesce("linked", "id").alias("label")))
-    by_label = members.groupBy("sketch", "label").agg(F.count("*").alias("n"))
-    split = (by_label.groupBy("sketch").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("labels"))
-             .where("labels > 1").select("sketch", F.col("main.label").alias("main"), (F.col("all") - F.col("main.n")).alias("outside")))
-    members = members.join(split, "sketch").withColumn("open", F.col("label") != F.col("main"))
+               .join(texts.select("id", length_class.alias("own")), "id")
+               .select("sketch", "id", "own", F.coalesce("linked", "id").alias("label"), F.explode(F.array("own", F.col("own") + 1)).alias("class")))
+    key = ["sketch", "class"]
+    by_label = members.groupBy(*key, "label").agg(F.count("*").alias("n"))
+    split = (by_label.groupBy(*key).agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("labels"))
+             .where("labels > 1").select(*key, "size", F.col("main.label").alias("main"), (F.col("size") - F.col("main.n")).alias("outside")))
+    members = members.join(split, key).withColumn("open", F.col("label") != F.col("main"))
 
     def parts(size: str) -> Column:
         return F.ceil(F.col(size) / TOGETHER).cast("int")
@@ -183,21 +190,22 @@ def _links_between(buckets: DataFrame, groups: DataFrame, texts: DataFrame, simi
     def each(size: str) -> Column:
         return F.explode(F.sequence(F.lit(0), parts(size) - 1))
 
-    columns = ["sketch", "id", "label", "open"]
+    columns = [*key, "id", "own", "label", "open"]
     asking = members.where("open").select(*columns, F.lit(True).alias("asks"), part("outside").alias("i"), each("size").alias("j"))
     asked = members.select(*columns, F.lit(False).alias("asks"), each("outside").alias("i"), part("size").alias("j"))
     cells = asking.unionByName(asked).join(texts.select("id", "words", "sketches"), "id")
 
     def compare(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
-        ids, labels, open_, asks = (cell[c].to_numpy() for c in ("id", "label", "open", "asks"))
+        ids, labels, open_, asks, own = (cell[c].to_numpy() for c in ("id", "label", "open", "asks", "own"))
         words = [np.frombuffer(w, np.uint16) for w in cell["words"].to_pylist()]
         counts, lengths = np.array([bins(w) for w in words]), np.array([len(w) for w in words])
         sketches = np.array(cell["sketches"].to_pylist(), np.int64)
         here, now, links = cell["sketch"][0].as_py(), labels.copy(), []
+        upper = own == cell["class"][0].as_py()     # two texts of the class below meet there
         for x in np.flatnonzero(asks):
             # Two open texts meet twice in a bucket, and two texts may share several buckets: once is enough.
-            others = np.flatnonzero(~asks & (now != now[x]) & (~open_ | (ids > ids[x])))
+            others = np.flatnonzero(~asks & (now != now[x]) & (~open_ | (ids > ids[x])) & (upper | upper[x]))
             shared = sketches[others] == sketches[x]
             others = others[sketches[x][shared.argmax(axis=1)] == here]
             bound, band = least_changes(counts[others], counts[x]), allowed(np.maximum(lengths[others], lengths[x]), similarity)
@@ -208,7 +216,7 @@ def _links_between(buckets: DataFrame, groups: DataFrame, texts: DataFrame, simi
                     now[now == now[y]] = now[x]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return cells.groupBy("sketch", "i", "j").applyInArrow(compare, "a long, b long")
+    return cells.groupBy(*key, "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -217,21 +225,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns (id, group, copies): the least id of the document's group and the number
     of rows with exactly its words. Texts without words, null texts and null ids
-    stay alone. Rows with equal ids are one document.
+    stay alone. Repeated rows are copies of one text; an empty table gives an empty result.
+    Ids should be unique: of the texts under one id, only one is compared.
     """
     def describe(block: Block, _: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words(block)
         found = sketch(words.codes, words.docs, len(block.ids))
         cuts = np.searchsorted(words.docs, np.arange(len(block.ids) + 1))
-        digest = SliceHash(words.codes, BASES[1]).of(cuts[:-1], cuts[1:])
+        text, begin, end = block.data.tobytes(), words.starts.tolist(), words.ends.tolist()
         short = (words.codes >> U64(48)).astype(np.uint16).tobytes()  # enough to compare words in place
         yield pa.record_batch({
             "id": block_ids(block), "n": pa.array(np.diff(cuts), pa.int32()),
-            "digest": pa.array(digest.view(np.int64)),
+            "digest": pa.array([blake2b(b" ".join(text[a:b] for a, b in zip(begin[i:j], end[i:j])), digest_size=16).digest()
+                                for i, j in zip(cuts, cuts[1:])], pa.binary()),
             "sketches": pa.array(list(found.view(np.int64)), pa.list_(pa.int64())),
             "words": pa.array([short[2 * a:2 * b] for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
-    all_ = checkpointed(map_docs(docs, describe, "id long, n int, digest long, sketches array<long>, words binary",
+    all_ = checkpointed(map_docs(docs, describe, "id long, n int, digest binary, sketches array<long>, words binary",
                                  id_col, text_col))
     texts = all_.where("n > 0 and id is not null")
     same = texts.groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))

@@ -15,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm.blocks import Block, Words, _cut, block_ids, map_docs
+from linkpulse.llm.blocks import Block, Words, block_ids, checkpointed, map_docs
 from linkpulse.llm.hashing import U64, mix
 from linkpulse.llm.language_id import in_fold
 from linkpulse.sources.tables import read_table
 
-MAX_TRAINING_TEXTS = 1000   # of each label; a bound on what the driver fits
+MAX_TRAINING_TEXTS = 1000   # of each label; with the next two, a bound on what the driver fits
+MAX_SENTENCES = 12          # without a marked word, from each of these texts
+MAX_TRAINING_CHAIN = 64     # words; longer sentences are learned from in parts, but scored whole
 WEIGHT_BITS = 18
 PREFIXES = (4, 5, 6)        # bytes; inflected forms share their beginning
-MAX_CHAIN = 64              # words; longer sentences are cut
 MIN_SUPPORT = 4             # toxic texts that a marked word form explains
 COMMON = 0.04               # share of toxic texts that makes a form a mark by itself
 LIKELY = 0.1                # least probability of a word that counts for its text
@@ -33,9 +34,9 @@ SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
 class Chains:
-    """Words of lower-case texts, their features, and the sentences they form."""
+    """Words of lower-case texts, their features, and the sentences they form (cut to ``longest`` words if given)."""
 
-    def __init__(self, block: Block):
+    def __init__(self, block: Block, longest: int | None = None):
         self.words = words = Words(block, NOT_LETTER)
         n = len(words.starts)
         whole = [words.codes] + [mix(words.hash.of(words.starts, np.minimum(words.starts + k, words.ends)) + U64(k))
@@ -45,8 +46,9 @@ class Chains:
         sentence = stops[words.starts]
         new = np.ones(n, bool)
         new[1:] = (sentence[1:] != sentence[:-1]) | (words.docs[1:] != words.docs[:-1])
-        first = np.flatnonzero(new)
-        new[np.flatnonzero((np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))) % MAX_CHAIN == 0)] = True
+        if longest:
+            first = np.flatnonzero(new)
+            new |= (np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))) % longest == 0
         self.starts = np.flatnonzero(new)
         self.lengths = np.diff(np.append(self.starts, n))
 
@@ -79,45 +81,35 @@ def marginals(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, links
     return 1 / (1 + np.exp(-np.clip(ahead + back, -500, 500))), expected
 
 
-def mark_words(features: np.ndarray, docs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Words of toxic texts with a form that marks toxicity: common in toxic texts
-    alone, or one of the fewest that explain the remaining ones."""
-    form, pairs, n_forms = np.empty(features.shape, np.int32), [], 0
-    for k in range(features.shape[1]):  # one kind of form at a time: this runs on the driver
-        kinds, which = np.unique(features[:, k], return_inverse=True)
-        form[:, k] = which + n_forms
-        pairs.append(np.unique((which + n_forms) * len(toxic) + docs))
-        n_forms += len(kinds)
-    pairs = np.concatenate(pairs)
-    form_of, doc_of = pairs // len(toxic), pairs % len(toxic)
-    bad = toxic[doc_of]
-    clean = np.bincount(form_of[~bad], minlength=n_forms)
-    support = np.bincount(form_of[bad], minlength=n_forms)
-    usable = (support >= MIN_SUPPORT) & (clean * 50 <= support)
-    keep = bad & usable[form_of]
-    form_of, doc_of = form_of[keep], doc_of[keep]
-    chosen = usable & (support >= max(10, COMMON * np.count_nonzero(toxic)))
-    explained = np.zeros(len(toxic), bool)
-    explained[doc_of[chosen[form_of]]] = True
-    form_of, doc_of = form_of[~explained[doc_of]], doc_of[~explained[doc_of]]
+def marking_forms(forms: np.ndarray, docs: np.ndarray, n_toxic: int) -> np.ndarray:
+    """Word forms that mark toxicity, from pairs of a form hardly found in clean texts and a toxic text.
+
+    Those common in toxic texts, and the fewest that explain the remaining texts.
+    """
+    names, form_of = np.unique(forms, return_inverse=True)
+    _, doc_of = np.unique(docs, return_inverse=True)
+    chosen = np.bincount(form_of, minlength=len(names)) >= max(10, COMMON * n_toxic)
+    newly = chosen.copy()
     while len(form_of):
-        counts = np.bincount(form_of)
-        best = int(counts.argmax())
-        if counts[best] < MIN_SUPPORT:
-            break
-        chosen[best] = True
-        explained = np.zeros(len(toxic), bool)
-        explained[doc_of[form_of == best]] = True
+        explained = np.zeros(doc_of.max() + 1, bool)
+        explained[doc_of[newly[form_of]]] = True
         open_ = ~explained[doc_of]
         form_of, doc_of = form_of[open_], doc_of[open_]
-    return chosen[form].any(axis=1) & toxic[docs]
+        counts = np.bincount(form_of, minlength=len(names))
+        newly = np.arange(len(names)) == counts.argmax()
+        if counts.max() < MIN_SUPPORT:
+            break
+        chosen |= newly
+    return names[chosen]
 
 
 def fit(docs: DataFrame, labels: DataFrame, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """Word weights and links, from at most MAX_TRAINING_TEXTS texts of each label.
 
-    Which texts are taken depends on a hash of the id alone. Without toxic texts
-    all weights are 0 and all words improbable.
+    Which texts are taken depends on a hash of the id alone. Their words are looked at
+    on the executors; the driver gets the sentences to learn from. Without toxic texts
+    (or with an empty table) all weights are 0 and all words improbable. Labels that are
+    null or repeated do no harm.
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     counts = dict(labels.groupBy("toxic").count().collect())
@@ -126,29 +118,56 @@ def fit(docs: DataFrame, labels: DataFrame, rounds: int = 60) -> tuple[np.ndarra
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).limit(3 * MAX_TRAINING_TEXTS)
     texts = docs.select("doc_id", F.lower("text").cast("binary").alias("text")).where("text is not null")
     # The bound above keeps this side small.
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().combine_chunks()
+    sample = checkpointed(texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic"))
     weights, links = np.zeros(1 << WEIGHT_BITS), np.zeros((2, 2))
-    batches = sample.to_batches()
     bias = np.array([-8.0])
-    if not batches or not (toxic := sample["toxic"].to_numpy() == 1).any():
+
+    def forms(block: Block, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        chains = Chains(block)
+        docs_ = np.tile(chains.words.docs, chains.features.shape[1])
+        pairs = np.unique(np.column_stack([docs_.astype(U64), chains.features.T.ravel()]), axis=0)
+        which = pa.array(pairs[:, 0].astype(np.int64))
+        yield pa.record_batch([block_ids(block).take(which), pa.array(pairs[:, 1].view(np.int64)), rows.column(2).take(which)],
+                              ["id", "form", "toxic"])
+
+    seen_in = map_docs(sample, forms, "id long, form long, toxic int", more=(F.col("toxic").cast("int"),))
+    bad = F.count_if(F.col("toxic") == 1)
+    telling = seen_in.groupBy("form").agg(bad.alias("bad"), F.count_if(F.col("toxic") == 0).alias("clean")).where(
+        (F.col("bad") >= MIN_SUPPORT) & (F.col("clean") * 50 <= F.col("bad"))).select("form")
+    pairs = seen_in.where("toxic = 1").join(telling, "form", "left_semi").select("id", "form").toArrow()
+    if not len(pairs):
         return np.append(weights, bias), links
-    (_, _, block), = _cut(batches[0], 1 << 62)
-    chains = Chains(block)
-    marks = mark_words(chains.features, chains.words.docs, toxic)
-    # Sentences with a marked word, and as many others again and more.
-    marked = np.add.reduceat(marks, chains.starts) > 0
-    others = np.flatnonzero(~marked)
-    take = np.sort(np.concatenate([np.flatnonzero(marked), others[::max(1, len(others) // 20_000)]]))
-    lengths = chains.lengths[take]
-    starts = np.cumsum(lengths) - lengths
-    at = np.repeat(chains.starts[take] - starts, lengths) + np.arange(lengths.sum())
-    columns = (chains.features[at] >> U64(64 - WEIGHT_BITS)).astype(np.int64)
-    truth = marks[at].astype(float)
-    inner = np.ones(len(at), bool)
+    marking = marking_forms(pairs["form"].to_numpy().view(U64), pairs["id"].to_numpy(), sample.where("toxic = 1").count())
+
+    def sentences(block: Block, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        chains = Chains(block, MAX_TRAINING_CHAIN)
+        if not len(chains.starts):
+            return
+        toxic = rows.column(2).to_numpy() == 1
+        marks = np.isin(chains.features, marking).any(axis=1) & toxic[chains.words.docs]
+        # Sentences with a marked word, and some others from all over each text.
+        marked = np.add.reduceat(marks, chains.starts) > 0
+        owner = chains.words.docs[chains.starts]
+        first = np.searchsorted(owner, np.arange(len(toxic) + 1))
+        step = -(-np.diff(first) // MAX_SENTENCES)[owner]
+        take = np.flatnonzero(marked | ((np.arange(len(owner)) - first[owner]) % step == 0))
+        lengths = chains.lengths[take]
+        at = np.repeat(chains.starts[take] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        columns = (chains.features[at] >> U64(64 - WEIGHT_BITS)).astype(np.int32)
+        yield pa.record_batch([pa.array([a.tobytes()], pa.binary()) for a in (columns, marks[at], lengths.astype(np.int32))],
+                              ["columns", "marks", "lengths"])
+
+    found = map_docs(sample, sentences, "columns binary, marks binary, lengths binary",
+                     more=(F.col("toxic").cast("int"),)).collect()
+    columns = np.frombuffer(b"".join(r["columns"] for r in found), np.int32).reshape(-1, 1 + len(PREFIXES))
+    marks = np.frombuffer(b"".join(r["marks"] for r in found), bool)
+    lengths = np.frombuffer(b"".join(r["lengths"] for r in found), np.int32).astype(np.int64)
+    starts, truth = np.cumsum(lengths) - lengths, marks.astype(float)
+    inner = np.ones(len(marks), bool)
     inner[starts] = False
     inner = np.flatnonzero(inner)
     seen = np.zeros((2, 2))
-    np.add.at(seen, (marks[at][inner - 1].astype(int), marks[at][inner].astype(int)), 1)
+    np.add.at(seen, (marks[inner - 1].astype(int), marks[inner].astype(int)), 1)
     squares, link_squares, bias_square = np.full(len(weights), 1e-6), np.full((2, 2), 1e-6), 1e-6
     for _ in range(rounds):  # gradient ascent with a step size for each weight
         p, expected = marginals(weights[columns].sum(axis=1) + bias[0], starts, lengths, links)
@@ -170,6 +189,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str = "
 
     ``spans`` lists likely toxic runs of words as (start, end, probability), in
     bytes of the lower-case text. Null and empty texts have score 0 and no spans.
+    Repeated rows are scored one by one; an empty table gives an empty result.
     """
     weights, links = model
     spark = docs.sparkSession

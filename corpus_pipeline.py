@@ -2,7 +2,9 @@
 of each group of near copies, cut repeated passages, and pack what is left.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; ``run`` writes
-each result to the shared checkpoint folder and hands it to the next stage.
+each result to the shared checkpoint folder and hands it to the next stage. Null
+texts go with the first stage. Ids may be null or repeated: every row is judged by
+its text. An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -32,9 +34,14 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group."""
-    groups = order_minhash.near_duplicates(docs)
-    return docs.join(groups.where("`group` != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one row of each near-duplicate group.
+
+    ``docs`` has to be a stored table: its rows are told apart by their place in it, as
+    ids may be null or repeated. Texts without words are no copies of one another.
+    """
+    placed = docs.withColumn("place", F.monotonically_increasing_id())
+    groups = order_minhash.near_duplicates(placed, "place")
+    return placed.join(groups.where("`group` != place").select("place"), "place", "left_anti").select(*COLUMNS)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

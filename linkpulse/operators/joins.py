@@ -116,30 +116,46 @@ def one_to_one_expired(left: DataFrame, right: DataFrame, key: str,
                          .select(key, F.lit("right").alias("side"))))
 
 
-def _stream_join(frames: Sequence[DataFrame], keys: Sequence[str], fields: Sequence[str],
-                 timeout: str | int, ts: str) -> DataFrame:
-    """One-to-one join of streams on ``keys``.
+def key_sessions(frames: Sequence[DataFrame], keys: Sequence[str], gap: str | int, ts: str,
+                 marks: Sequence[DataFrame] = ()) -> DataFrame:
+    """Rows of each key with no pause longer than ``gap``, as one row: ``_i_rows`` and a row ``_i`` of input i.
 
-    Rows of a key at most ``timeout`` apart form a session. It is reported once the
-    watermark (``timeout`` behind the latest row of the slowest input) has passed it, if
-    it holds exactly one row of each input; then its state is dropped.
+    A session is complete once the watermark (``gap`` behind the latest row of the slowest
+    input) has passed it; then its state is dropped. ``marks`` are streams ``(_ts)``, one
+    for each input, that move the watermark without adding a row.
     """
-    us = to_micros(timeout)
-    names = [f"_{i}" for i in range(len(frames))]
+    us = to_micros(gap)
     rows = None
-    for name, df in zip(names, frames):
-        side = (df.dropna(subset=list(keys)).select(*keys, F.col(ts).alias("_ts"), F.struct(*df.columns).alias(name))
-                .withWatermark("_ts", f"{us} microseconds"))
+    for i, df in enumerate(frames):
+        side = df.dropna(subset=list(keys)).select(*keys, F.col(ts).alias("_ts"), F.struct(*df.columns).alias(f"_{i}"))
+        if marks:
+            # any value does as the key: the mark's own session is never complete
+            side = side.unionByName(marks[i].select(*[F.lit(0).cast(df.schema[k].dataType).alias(k) for k in keys], "_ts"),
+                                    allowMissingColumns=True)
+        side = side.withWatermark("_ts", f"{us} microseconds")
         rows = side if rows is None else rows.unionByName(side, allowMissingColumns=True)
-    gap = f"{us + 1} microseconds"  # a session ends before its gap is over
-    sessions = rows.groupBy(F.session_window("_ts", gap), *keys).agg(
+    names = [f"_{i}" for i in range(len(frames))]
+    # a session ends before its gap is over
+    return rows.groupBy(F.session_window("_ts", f"{us + 1} microseconds"), *keys).agg(
         *[F.count(n).alias(f"{n}_rows") for n in names], *[F.first(n, ignorenulls=True).alias(n) for n in names])
+
+
+def joined_sessions(frames: Sequence[DataFrame], timeout: str | int, ts: str) -> Column:
+    """Whether a session holds exactly one row of each input, all within ``timeout``."""
+    names = [f"_{i}" for i in range(len(frames))]
     times = [F.unix_micros(F.col(n)[ts]) for n in names]
-    complete = F.greatest(*times) - F.least(*times) <= us
+    complete = F.greatest(*times) - F.least(*times) <= to_micros(timeout)
     for n in names:
         complete &= F.col(f"{n}_rows") == 1
-    source = {f: n for n, df in reversed(list(zip(names, frames))) for f in df.columns}
-    return sessions.where(complete).select(*keys, *[F.col(source[f])[f].alias(f) for f in fields])
+    return F.coalesce(complete, F.lit(False))
+
+
+def _stream_join(frames: Sequence[DataFrame], keys: Sequence[str], fields: Sequence[str],
+                 timeout: str | int, ts: str) -> DataFrame:
+    """One-to-one join of streams on ``keys``, reported once a key's rows are complete."""
+    source = {f: f"_{i}" for i, df in reversed(list(enumerate(frames))) for f in df.columns}
+    return (key_sessions(frames, keys, timeout, ts).where(joined_sessions(frames, timeout, ts))
+            .select(*keys, *[F.col(source[f])[f].alias(f) for f in fields]))
 
 
 def stream_one_to_one_join(left: DataFrame, right: DataFrame, key: str, fields: Sequence[str],
@@ -151,7 +167,7 @@ def stream_one_to_one_join(left: DataFrame, right: DataFrame, key: str, fields:
 def stream_natural_join(frames: Sequence[DataFrame], fields: Sequence[str],
                         timeout: str | int = "30 seconds", ts: str = "ts") -> DataFrame:
     """Stream form of ``natural_one_to_one_join``: any number of streams, joined on all fields they share."""
-    return _stream_join(frames, _shared_fields(frames, fields, ts), fields, timeout, ts)
+    return _stream_join(frames, shared_fields(frames, fields, ts), fields, timeout, ts)
 
 
 def anti_join(df: DataFrame, table: DataFrame, col: str, table_col: str | None = None) -> DataFrame:
@@ -160,7 +176,7 @@ def anti_join(df: DataFrame, table: DataFrame, col: str, table_col: str | None =
     return df.join(table.select(F.col(table_col).alias(col)), col, "left_anti")
 
 
-def _shared_fields(frames: Sequence[DataFrame], fields: Sequence[str], ts: str) -> list[str]:
+def shared_fields(frames: Sequence[DataFrame], fields: Sequence[str], ts: str) -> list[str]:
     """Fields that all inputs have, ``ts`` excepted; an error if there are none or if no input has an output field."""
     shared = set(frames[0].columns)
     for f in frames[1:]:
@@ -182,7 +198,7 @@ def natural_one_to_one_join(frames: Sequence[DataFrame], fields: Sequence[str],
     A key joins when it has exactly one row in every input and all their times
     lie within ``timeout`` of each other. Output: the key fields and ``fields``.
     """
-    keys = _shared_fields(frames, fields, ts)
+    keys = shared_fields(frames, fields, ts)
     t_us = to_micros(timeout)
     joined = None
     for i, f in enumerate(frames):

@@ -24,8 +24,9 @@ from linkpulse.operators.ordered import running_aggregates, with_ordinal
 from linkpulse.operators.ranking import (one_per_count_per_group, rank_fraction, top_n,
                                          top_n_per_group)
 from linkpulse.operators.windows import interval, sliding_sums, to_micros, window_counts
-from linkpulse.session import materialize, scratch_dir
-from linkpulse.sources.tables import read_table
+from linkpulse.session import scratch_dir
+from linkpulse.sources.tables import read_table, stream_table, table_path
+from linkpulse.streaming.batches import run_to_end
 
 DEFAULT_FRIEND_LIMIT = 300_000
 REPORT_WINDOW = "30 seconds"
@@ -263,10 +264,12 @@ def hashtag_window_tweets_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hashtag_window_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both reports of every window and return their lines."""
-    path = scratch_dir(spark, "hashtag_window_reports")
-    tweets, top = hashtag_reports(posts(spark, data_dir), controls(spark, data_dir))
-    write_window_reports(materialize(tweets, "window_tweets"), materialize(top, "top_words"), path)
-    return read_window_reports(spark, path)
+    from linkpulse.streaming.jobs import hashtag_reports_stream
+
+    tweets = stream_table(spark, data_dir, "tweets")
+    out = run_to_end(spark, "hashtag_window_reports", lambda out, ck: hashtag_reports_stream(
+        tweets, table_path(data_dir, "controls"), out, ck, available_now=True))
+    return read_window_reports(spark, f"{out}/reports")
 
 
 def tweet_window_dedup_query(spark: SparkSession, data_dir: str,

@@ -44,7 +44,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tu
         yield pa.record_batch({"lang": langs.dictionary.take(pa.array(full // BUCKETS)),
                                "bucket": pa.array(full % BUCKETS, pa.int32()), "n": pa.array(counts[full], pa.int64())})
 
-    counts = (map_docs(labelled, count, "lang string, bucket int, n long", "none", "text", ("lang",), 8 << 20)
+    counts = (map_docs(labelled, count, "lang string, bucket int, n long", "none", "text", ("lang",), 2 << 20)
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())  # at most BUCKETS rows a language
     languages = sorted(counts["lang"].unique())
     table = np.full((BUCKETS, len(languages)), 0.5)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.text import split_spaces
 from linkpulse.operators.aggregates import count_by_key
+from linkpulse.operators.audience import audience_sizes
 from linkpulse.operators.ranking import top_n
 from linkpulse.plans.tweets import posts, raw_words
+from linkpulse.session import materialize
 from linkpulse.sources.tables import read_table, stream_table
 from linkpulse.streaming.batches import answer_requests, run_to_end
 from linkpulse.streaming.snapshots import batch_rows
@@ -27,25 +29,10 @@ def link_posters(tweets: DataFrame) -> DataFrame:
             .where(F.col("url").isNotNull()).distinct())
 
 
-def follower_pairs(followers: DataFrame) -> DataFrame:
-    """``(user_id, follower)``: the non-null followers of each user (repeats kept;
-    the audience is de-duplicated after the join, which covers them)."""
-    return (followers.select("user_id", F.explode("followers").alias("follower"))
-            .where(F.col("follower").isNotNull()))
-
-
 def link_reach(posters: DataFrame, followers: DataFrame) -> DataFrame:
-    """``(url, posters, reach)``: distinct posters and distinct followers of the posters.
-
-    Only the posters' follower lists are exploded (a semi join first). The
-    audience is built as distinct ``(url, follower)`` pairs and then counted,
-    both with partial aggregation, so a popular link or account is spread over
-    tasks rather than collected into one set.
-    """
-    relevant = followers.join(posters.select("user_id").distinct(), "user_id", "left_semi")
-    audience = (posters.join(follower_pairs(relevant), "user_id")
-                .select("url", "follower").distinct())
-    reach = count_by_key(audience, ["url"], "reach")
+    """``(url, posters, reach)``: distinct posters and distinct followers of the posters."""
+    posters = materialize(posters, "posters")
+    reach = audience_sizes(posters, "url", followers, "reach")
     n_posters = count_by_key(posters, ["url"], "posters")
     return (n_posters.join(reach, "url", "left")
             .select("url", "posters", F.coalesce("reach", F.lit(0)).cast("long").alias("reach")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkpulse.operators.audience import audience_sizes
 from linkpulse.operators.joins import asof_lookup
 from linkpulse.plans.tweets import _SETTINGS, controls, posts, selected_posts
 from linkpulse.session import materialize
@@ -27,9 +28,7 @@ def campaign_audience(df: DataFrame, ctl: DataFrame, followers: DataFrame) -> Da
     post_counts = placed.select("period", "id").distinct().groupBy("period").agg(F.count(F.lit(1)).alias("posts"))
     authors = placed.select("period", "user_id").distinct()
     author_counts = authors.groupBy("period").agg(F.count(F.lit(1)).alias("authors"))
-    reached = (authors.join(followers, "user_id").select("period", F.explode("followers").alias("follower"))
-               .where(F.col("follower").isNotNull()).distinct()
-               .groupBy("period").agg(F.count(F.lit(1)).alias("audience")))
+    reached = audience_sizes(authors, "period", followers, "audience")
     out = periods.withColumnRenamed("control_id", "period")
     for part in (post_counts, author_counts, reached):
         out = out.join(part, "period", "left")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from linkpulse.llm.hashing import mix
+
 
 class KeyRuns:
     """Maximal runs of neighbouring windows of one document with the same key."""
@@ -24,7 +26,8 @@ class KeyRuns:
         keep = valid[starts] if n else np.zeros(0, bool)
         self.starts, self.lengths = starts[keep], lengths[keep]
         self.docs = doc_of(self.starts)
-        self.keys, self.item = np.unique(keys[self.starts], return_inverse=True)
+        # A key is the least of many hashes, so mostly small; mixed keys are dealt evenly.
+        self.keys, self.item = np.unique(mix(keys[self.starts]), return_inverse=True)
         order = np.argsort(self.item, kind="stable")
         first = np.searchsorted(self.item[order], np.arange(len(self.keys) + 1))
         docs = self.docs[order]

@@ -24,6 +24,7 @@ from linkpulse.llm.hashing import SliceHash
 from linkpulse.session import checkpoint_root
 
 BLOCK_BYTES = 2 << 20
+BLOCKS_A_BUCKET = 16  # a bucket of ``ask`` gets as much as so many blocks send
 NO_ID = np.iinfo(np.int64).max  # stands for a null id: greater than every other
 
 
@@ -77,8 +78,14 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {name: batch.column(k)[i].as_py() for k, name in enumerate(batch.schema.names)}
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(blocks: DataFrame) -> int:
+    """Number of buckets for ``ask``: a few for each core, and more only where a bucket would grow too large.
+
+    Every block writes to nearly every bucket, so more buckets than needed mean many tiny messages.
+    """
+    spark = blocks.sparkSession
+    few = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * spark.sparkContext.defaultParallelism)
+    return max(few, blocks.count() // BLOCKS_A_BUCKET)
 
 
 def _source(docs: DataFrame, id_col: str, text_col: str, *more) -> DataFrame:
@@ -173,19 +180,18 @@ def map_blocks(blocks: DataFrame, work: Callable, schema: str,
     return blocks.mapInArrow(run, schema)
 
 
-def ask(blocks: DataFrame, name: str, question: Callable, answer: Callable,
+def ask(blocks: DataFrame, name: str, question: Callable, answer: Callable, buckets: int,
         answered: dict[str, type] | None = None) -> DataFrame:
-    """Add a column ``name`` with what the buckets answer each block.
+    """Add a column ``name`` with what the buckets (see ``bucket_count``) answer each block.
 
     ``question(block, *earlier_answers)`` returns (hashes, arrays): ascending
     64-bit hashes of distinct items, and arrays with one entry per item, or lists
-    of binaries. ``answer(items)`` gets, for all that one bucket range received, a
+    of binaries. ``answer(items)`` gets, for all that one bucket received, a
     list with one tuple (hashes, *arrays) per sender, and returns one array for
     each, ordered like that sender's items. Hashes travel shortened to the bucket
     and 32 bits, so operators that need certainty send more to compare.
     """
     answered = answered or {}
-    buckets = 4 * _partitions(blocks)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
@@ -217,7 +223,7 @@ def ask(blocks: DataFrame, name: str, question: Callable, answer: Callable,
             "answer": pa.array([pack(np.ascontiguousarray(a).tobytes()) for a in found], pa.binary())})
 
     sent = blocks.mapInArrow(send, "bucket int, block long, parts array<binary>")
-    replies = (sent.repartition(buckets // 4, "bucket")
+    replies = (sent.repartitionById(buckets, "bucket")
                .mapInArrow(reply, "block long, bucket int, answer binary")
                .groupBy("block").agg(F.collect_list(F.struct("bucket", "answer")).alias(name)))
     return blocks.join(checkpointed(replies), "block", "left")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm.blocks import Block, Words, ask, block_ids, map_blocks, to_blocks
+from linkpulse.llm.blocks import Block, Words, ask, block_ids, bucket_count, map_blocks, to_blocks
 from linkpulse.llm.hashing import BASES, U64, SliceHash, mix
 from linkpulse.llm.repeats import (KeyRuns, covered, cut_texts, differs, group_min,
                                    held_elsewhere, joined, per_doc, per_sender)
@@ -141,8 +141,9 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             "n_removed": pa.array(count - np.bincount(words.docs[kept], minlength=len(block.ids)), pa.int64()),
             "kept": pa.array(cut_texts(data[keep], ends), pa.binary())})
 
-    asked = ask(blocks, "holders", keys, held_elsewhere)
-    asked = ask(asked, "least", prints, least_ids, {"holders": bool})
+    buckets = bucket_count(blocks)
+    asked = ask(blocks, "holders", keys, held_elsewhere, buckets)
+    asked = ask(asked, "least", prints, least_ids, buckets, {"holders": bool})
     out = map_blocks(asked, cut, "id long, n_words long, n_removed long, kept binary",
                      {"holders": bool, "least": np.int64})
     return out.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm.blocks import Block, ask, block_ids, map_blocks, to_blocks
-from linkpulse.llm.hashing import U64, SliceHash
+from linkpulse.llm.blocks import Block, ask, block_ids, bucket_count, map_blocks, to_blocks
+from linkpulse.llm.hashing import BASES, U64, SliceHash
 from linkpulse.llm.repeats import (KeyRuns, covered, cut_texts, differs, group_min,
                                    held_elsewhere, joined, per_doc, per_sender)
 from linkpulse.sources.tables import read_table
@@ -27,7 +27,8 @@ GRAM_BYTES = 20      # a window's key is its least hash of so many bytes
 MOST_WINDOWS = 32    # in one passage
 BATCH_BYTES = 1 << 19  # passages sorted at once; passages with one key stay together
 # A key with more different passages than this is hot: its windows are spread over
-# the buckets by their own content instead of meeting in the key's bucket.
+# the buckets by their own content instead of meeting in the key's bucket. Single
+# windows are equal as a whole or not at all, so two hashes stand for their text.
 HOT_PASSAGES = 1000
 SETTLED, OPEN, HOT = 0, 1, 2
 EQUAL_PASSAGES = np.dtype([("least", np.int64), ("state", np.uint8)])
@@ -157,8 +158,9 @@ class _Passages:
         self.starts = np.concatenate([starts[~hot], single])
         self.counts = np.concatenate([counts[~hot], np.ones(len(single), np.int64)])
         self.ids = np.concatenate([ids[~hot], np.repeat(ids[hot], counts[hot])])
+        self.single = np.repeat([False, True], [len(starts[~hot]), len(single)])
         self.content = self.hash.of(self.starts, self.starts + self.counts + self.size - 1)
-        self.keys = np.concatenate([keys[~hot], self.content[len(self.content) - len(single):]])
+        self.keys = np.concatenate([keys[~hot], self.content[self.single]])
         self.distinct()
         return removed
 
@@ -205,32 +207,38 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         found = _Passages(block, window, gram)
         found.find(elsewhere)
         found.keep_open(equal)
-        starts = found.starts[found.chosen]
-        sizes = found.counts[found.chosen] + window - 1
+        starts, counts, single = (x[found.chosen] for x in (found.starts, found.counts, found.single))
         whole = block.data.tobytes()
-        return found.keys[found.chosen], [sizes.astype(np.int32), [whole[a:a + n] for a, n in zip(starts, sizes)],
-                                          found.least]
+        sent = [b"" if one else whole[a:a + n] for a, n, one in zip(starts, counts + window - 1, single)]
+        prints = np.zeros(len(starts), U64)
+        if single.any():
+            prints[single] = SliceHash(block.data, BASES[1]).of(starts[single], starts[single] + window)
+        return found.keys[found.chosen], [np.where(single, 0, counts).astype(np.int32), sent, prints, found.least]
 
     def compare_texts(items: list[tuple]) -> list[np.ndarray]:
-        key, sizes, ids = np.concatenate([x[0] for x in items]), joined(items, 1, np.int32), joined(items, 3, np.int64)
+        key, counts = np.concatenate([x[0] for x in items]), joined(items, 1, np.int32)
         data = np.frombuffer(b"".join(x[2] for x in items), np.uint8)
+        prints, ids = joined(items, 3, U64), joined(items, 4, np.int64)
+        sizes = np.where(counts > 0, counts + window - 1, 0)
         starts = np.cumsum(sizes, dtype=np.int64) - sizes
-        order = np.argsort(key, kind="stable")
-        key_ends = np.append(np.flatnonzero(differs(key[order]))[1:], len(key))
+        answers = np.maximum(counts, 1)
+        first = np.cumsum(answers, dtype=np.int64) - answers
+        found = np.empty(answers.sum(), np.int64)
+        single, order = np.flatnonzero(counts == 0), np.flatnonzero(counts)
+        by_print = np.lexsort((prints[single], key[single]))
+        found[first[single]] = group_min(by_print, differs(key[single][by_print], prints[single][by_print]), ids[single])
+        order = order[np.argsort(key[order], kind="stable")]
+        key_ends = np.append(np.flatnonzero(differs(key[order]))[1:], len(order))
         filled = np.cumsum(sizes[order], dtype=np.int64)
-        found: list = [None] * len(key)
         begin = 0
-        while begin < len(key):  # whole keys: at least BATCH_BYTES, if so much is left
+        while begin < len(order):  # whole keys: at least BATCH_BYTES, if so much is left
             full = np.searchsorted(filled, (filled[begin - 1] if begin else 0) + BATCH_BYTES) + 1
             stop = int(key_ends[min(np.searchsorted(key_ends, full), len(key_ends) - 1)])
             part = order[begin:stop]
-            least = least_owner(data[_expand(starts[part], sizes[part])], np.cumsum(sizes[part], dtype=np.int64),
-                                ids[part], window)
-            for i, one in zip(part, np.split(least, np.cumsum(sizes[part] - window + 1)[:-1])):
-                found[i] = one
+            found[_expand(first[part], counts[part])] = least_owner(
+                data[_expand(starts[part], sizes[part])], np.cumsum(sizes[part], dtype=np.int64), ids[part], window)
             begin = stop
-        cuts = np.cumsum([0] + [len(x[0]) for x in items])
-        return [np.concatenate(found[a:b]) for a, b in zip(cuts, cuts[1:])]
+        return np.split(found, np.append(first, len(found))[np.cumsum([len(x[0]) for x in items])[:-1]])
 
     def cut(block: Block, elsewhere: np.ndarray, equal: np.ndarray, least: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = _Passages(block, window, gram)
@@ -258,9 +266,10 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             | dict(zip(keep, block.columns())))
 
     first, second = {"elsewhere": bool}, {"elsewhere": bool, "equal": EQUAL_PASSAGES}
-    asked = ask(blocks, "elsewhere", keys, held_elsewhere)
-    asked = ask(asked, "equal", contents, compare_contents, first)
-    asked = ask(asked, "least", texts, compare_texts, second)
+    buckets = bucket_count(blocks)
+    asked = ask(blocks, "elsewhere", keys, held_elsewhere, buckets)
+    asked = ask(asked, "equal", contents, compare_contents, buckets, first)
+    asked = ask(asked, "least", texts, compare_texts, buckets, second)
     schema = "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     schema += "".join(f", `{name}` {types[name]}" for name in keep)
     out = map_blocks(asked, cut, schema, second | {"least": np.int64})

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from linkpulse.llm import suffix_dedup
+from linkpulse.llm.blocks import ask, bucket_count, to_blocks
 from linkpulse.llm.recompression import drop_repeated_words
+from linkpulse.llm.repeats import held_elsewhere
 from linkpulse.llm.suffix_dedup import drop_repeated_bytes, suffix_order
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,6 +77,21 @@ def test_bytes_match_brute_force(spark, hot, monkeypatch):
     assert sorted(got) == sorted(want)
 
 
+def test_messages_follow_the_texts_not_the_partitions(spark):
+    """A block writes to a bounded number of buckets, however many shuffle partitions there are."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    blocks = to_blocks(frame(spark, made_up_docs()))
+    spark.conf.set("spark.sql.shuffle.partitions", 5000)
+    try:
+        buckets = bucket_count(blocks)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    keys = np.arange(100_000, dtype=np.uint64) << np.uint64(47)
+    asked = ask(blocks, "held", lambda block: (keys, []), held_elsewhere, buckets).collect()
+    assert buckets == 8 * spark.sparkContext.defaultParallelism
+    assert len(asked) == 3 and all(len(row.held) <= buckets for row in asked)
+
+
 @pytest.mark.parametrize("drop", [drop_repeated_words, drop_repeated_bytes])
 def test_empty_table(spark, drop):
     assert drop(frame(spark, [])).collect() == []

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from linkpulse.operators.audience import audience_sizes
+from linkpulse.plans.requests import top_reach_urls_query
 
 
 @pytest.mark.parametrize("tile_rows", [50, 1_000_000])
@@ -28,3 +29,14 @@ def test_pairs_of_key_and_follower_are_no_rows(spark):
     sizes = audience_sizes(members, "url", followers, "reach")
     assert {r.reach for r in sizes.collect()} == {2000}
     assert "cogroup" in sizes._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_top_reach_urls_of_shared_audiences(spark, scratch):
+    """Links by users with the same followers: ties go to the lesser link, and no pair is a row."""
+    (spark.range(600).selectExpr("concat('link', id % 30) AS url", "id div 30 AS user_id")
+     .selectExpr("user_id", "array(url, null) AS urls").write.parquet(f"{scratch}/tweets.parquet"))
+    spark.range(20).selectExpr("id AS user_id", "sequence(1L, 500L) AS followers").write.parquet(f"{scratch}/followers.parquet")
+    top = top_reach_urls_query(spark, scratch)
+    assert [(r.rank, r.url, r.reach) for r in top.orderBy("rank").collect()] == [
+        (i + 1, url, 500) for i, url in enumerate(sorted(f"link{k}" for k in range(30))[:10])]
+    assert "cogroup" in top._jdf.queryExecution().executedPlan().toString().lower()

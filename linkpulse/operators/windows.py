@@ -60,14 +60,16 @@ def window_starts_micros(ts: Column, length_us: int, slide_us: int) -> Column:
 
 
 def sliding_sums(df: DataFrame, ts: str, keys: Sequence[str], length: str | int,
-                 slide: str | int, value: str | None = None, out_col: str = "count") -> DataFrame:
+                 slide: str | int, value: str | None = None, out_col: str = "count",
+                 tasks: int | None = None) -> DataFrame:
     """Per window end and key, the count (or sum of ``value``) of rows in ``[end - length, end)``.
 
     Rows are first totalled per ``slide``-long bucket and key, so a row is read
     once no matter how many windows cover it; each bucket is then copied into
-    the ``length / slide`` windows that hold it. ``length`` is rounded down to a
-    whole number of slides. Output: ``(window_end, *keys, out_col)`` for the
-    windows with at least one row.
+    the ``length / slide`` windows that hold it. The copies are dealt out before they
+    are added up: hardly any two of a window meet earlier, so totals in front of the
+    shuffle would only fill memory. ``tasks`` sets how many tasks add up. ``length`` is rounded down to a whole number of
+    slides. Output: ``(window_end, *keys, out_col)`` for the windows with at least one row.
     """
     slide_us = to_micros(slide)
     n_slides = to_micros(length) // slide_us
@@ -79,6 +81,7 @@ def sliding_sums(df: DataFrame, ts: str, keys: Sequence[str], length: str | int,
                   .groupBy(bucket.alias("_bucket"), *keys).agg(measure.alias("_n")))
     ends = F.sequence(F.col("_bucket") + 1, F.col("_bucket") + F.lit(n_slides))
     return (per_bucket.select(F.explode(ends).alias("_end"), *keys, "_n")
+            .repartition(*([tasks] if tasks else []), "_end", *keys)
             .groupBy("_end", *keys).agg(F.sum("_n").cast("long").alias(out_col))
             .select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
                     *keys, out_col))

@@ -10,6 +10,7 @@ Two notions of "word" are used, as the jobs require:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from linkpulse.operators.ranking import (one_per_count_per_group, rank_fraction,
                                          top_n_per_group)
 from linkpulse.operators.windows import interval, sliding_sums, to_micros, window_counts
 from linkpulse.session import scratch_dir
-from linkpulse.sources.tables import read_table, stream_table, table_path
+from linkpulse.sources.tables import deal, read_table, stream_table, table_path
 from linkpulse.streaming.batches import run_to_end
 
 DEFAULT_FRIEND_LIMIT = 300_000
@@ -33,12 +34,24 @@ REPORT_WINDOW = "30 seconds"
 # Phrases that the registered collection looks for: posts with a refusal.
 REFUSALS = ("don't", "can't", "won't")
 MAX_COLLECTED = 499_999
+TASK_POSTS = 50_000  # posts whose words one task counts by time
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tweets", spread_rows=True)
 
 
+def dealt_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts for counts per short time and word, of which a task holds nearly one for each word it reads."""
+    return deal(read_table(spark, data_dir, "tweets"), ["id"], TASK_POSTS)
+
+
+def window_tasks(spark: SparkSession, data_dir: str) -> int:
+    """Tasks that add up words by window: more than for posts, as each word is in several windows."""
+    rows = read_table(spark, data_dir, "tweets").count()
+    return max(spark.sparkContext.defaultParallelism, math.ceil(3 * rows / TASK_POSTS))
+
+
 def controls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "controls")
 
@@ -155,7 +168,7 @@ def read_window_reports(spark: SparkSession, path: str) -> DataFrame:
 # -- sliding word and tag counts -------------------------------------------------
 
 def trending(items: DataFrame, key: str, length: str, every: str, n: int,
-             salts: int = 0) -> DataFrame:
+             salts: int = 0, tasks: int | None = None) -> DataFrame:
     """Top ``n`` keys per report time over the last ``length``, every ``every``.
 
     With ``salts > 0`` each key's first aggregation is split over ``salts``
@@ -166,7 +179,7 @@ def trending(items: DataFrame, key: str, length: str, every: str, n: int,
     if salts:
         items = items.withColumn("_salt", F.pmod(F.xxhash64(*items.columns), F.lit(salts)))
         keys = [key, "_salt"]
-    counts = sliding_sums(items, "created_at", keys, length, every)
+    counts = sliding_sums(items, "created_at", keys, length, every, tasks=tasks)
     if salts:
         counts = counts.groupBy("window_end", key).agg(F.sum("count").cast("long").alias("count"))
     ranked = top_n_per_group(counts, ["window_end"], [F.desc("count"), F.asc(key)], n)
@@ -319,32 +332,32 @@ def running_word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_words_query(spark: SparkSession, data_dir: str, length: str = "9 seconds",
                          every: str = "3 seconds", n: int = 5) -> DataFrame:
-    tokens = post_tokens(posts(spark, data_dir), keep=["created_at"]).select("created_at", "word")
-    return trending(tokens, "word", length, every, n)
+    tokens = post_tokens(dealt_posts(spark, data_dir), keep=["created_at"]).select("created_at", "word")
+    return trending(tokens, "word", length, every, n, tasks=window_tasks(spark, data_dir))
 
 
 def skewed_trending_words_query(spark: SparkSession, data_dir: str, length: str = "9 seconds",
                                 every: str = "3 seconds", n: int = 5, salts: int = 4) -> DataFrame:
-    tokens = post_tokens(posts(spark, data_dir), keep=["created_at"]).select(
+    tokens = post_tokens(dealt_posts(spark, data_dir), keep=["created_at"]).select(
         "created_at", "word", "id", "pos")
     return trending(tokens, "word", length, every, n, salts=salts).select(
         "window_end", "rank", "word", "count")
 
 
 def rolling_hashtag_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = posts(spark, data_dir)
+    df = dealt_posts(spark, data_dir)
     origin = earliest_micros(df, "created_at", to_micros("60 seconds"))
     out = rolling_counts(post_hashtags(df), "tag", origin_us=origin)
     return out.select("window_end", "tag", "count", "actual_seconds")
 
 
 def trending_hashtags_query(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return trending(post_hashtags(posts(spark, data_dir)), "tag", "300 seconds", "60 seconds", n)
+    return trending(post_hashtags(dealt_posts(spark, data_dir)), "tag", "300 seconds", "60 seconds", n)
 
 
 def tumbling_word_counts_query(spark: SparkSession, data_dir: str,
                                length: str = REPORT_WINDOW) -> DataFrame:
-    tokens = post_tokens(posts(spark, data_dir), keep=["created_at"])
+    tokens = post_tokens(dealt_posts(spark, data_dir), keep=["created_at"])
     return window_counts(tokens, "created_at", ["word"], length)
 
 
@@ -354,7 +367,7 @@ def cumulative_tumbling_word_counts_query(spark: SparkSession, data_dir: str,
     """Word counts per 30-second report, cumulative since the last 5-minute reset."""
     from linkpulse.operators.windows import tumbling_key_counts
 
-    tokens = post_tokens(posts(spark, data_dir), keep=["created_at"])
+    tokens = post_tokens(dealt_posts(spark, data_dir), keep=["created_at"])
     return tumbling_key_counts(tokens, "created_at", "word", report_every, reset_every)
 
 

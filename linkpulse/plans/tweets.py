@@ -173,15 +173,16 @@ def trending(items: DataFrame, key: str, length: str, every: str, n: int,
 
     With ``salts > 0`` each key's first aggregation is split over ``salts``
     sub-keys, so one very frequent key is counted by several tasks; the result
-    is the same.
+    is the same. The parts are added up before they are copied into their windows.
     """
-    keys = [key]
+    value = None
     if salts:
-        items = items.withColumn("_salt", F.pmod(F.xxhash64(*items.columns), F.lit(salts)))
-        keys = [key, "_salt"]
-    counts = sliding_sums(items, "created_at", keys, length, every, tasks=tasks)
-    if salts:
-        counts = counts.groupBy("window_end", key).agg(F.sum("count").cast("long").alias("count"))
+        step = F.lit(to_micros(every))
+        salt = F.pmod(F.xxhash64(*items.columns), F.lit(salts)).alias("_salt")
+        items = (items.groupBy(F.timestamp_micros(F.floor(F.unix_micros("created_at") / step) * step).alias("created_at"), key, salt)
+                 .agg(F.count(F.lit(1)).alias("_part")))
+        value = "_part"
+    counts = sliding_sums(items, "created_at", [key], length, every, value, tasks=tasks)
     ranked = top_n_per_group(counts, ["window_end"], [F.desc("count"), F.asc(key)], n)
     return ranked.select("window_end", "rank", key, "count")
 
@@ -340,7 +341,7 @@ def skewed_trending_words_query(spark: SparkSession, data_dir: str, length: str
                                 every: str = "3 seconds", n: int = 5, salts: int = 4) -> DataFrame:
     tokens = post_tokens(dealt_posts(spark, data_dir), keep=["created_at"]).select(
         "created_at", "word", "id", "pos")
-    return trending(tokens, "word", length, every, n, salts=salts).select(
+    return trending(tokens, "word", length, every, n, salts=salts, tasks=window_tasks(spark, data_dir)).select(
         "window_end", "rank", "word", "count")
 
 

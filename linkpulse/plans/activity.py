@@ -15,9 +15,11 @@ from linkpulse.operators.ordered import running_aggregates
 from linkpulse.plans.interactions import INTERACTION_COLUMNS, VALID_KINDS, interactions
 from linkpulse.session import materialize, scratch_dir
 from linkpulse.sources.keys import path_exists
+from linkpulse.sources.tables import deal
 
 DAILY_COUNTS = {"mentions": "MT", "retweets": "RT", "replies": "RE"}
 EVENT = ["user1", "user2", "ts", "interaction"]
+TASK_EVENTS = 500_000  # interactions that one task compares or counts by pair of users
 ACTIVITY_SCHEMA = ("day date, user_id long, mentions_made long, retweets_made long, replies_made long, "
                    "mentions_received long, retweets_received long, replies_received long, contacts long")
 
@@ -32,7 +34,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
     sides = events.select(F.to_date("ts").alias("day"), "interaction", F.inline(F.array(side("user1", "user2", "made"), side("user2", "user1", "received"))))
     names = [(f"{what}_{role}", kind, role) for role in ("made", "received") for what, kind in DAILY_COUNTS.items()]
     # First per pair of users, so that a busy account is counted by many tasks.
-    pairs = sides.groupBy("day", "user_id", "other").agg(
+    pairs = deal(sides, ["day", "user_id", "other"], TASK_EVENTS).groupBy("day", "user_id", "other").agg(
         *[F.count_if((F.col("interaction") == kind) & (F.col("role") == role)).alias(name) for name, kind, role in names])
     return pairs.groupBy("day", "user_id").agg(
         *[F.sum(name).alias(name) for name, _, _ in names], F.count_if(F.col("other") != F.col("user_id")).alias("contacts"))
@@ -41,11 +43,10 @@ def daily_activity(events: DataFrame) -> DataFrame:
 def _add_to_days(rows: DataFrame, day: str, folder: str) -> DataFrame:
     """Add distinct rows to the days they belong to; returns all rows of these days."""
     spark = rows.sparkSession
-    rows = rows.distinct()
     if path_exists(spark, folder):
         kept = spark.read.schema(rows.schema).parquet(folder)
-        rows = rows.unionByName(kept.join(rows.select(day).distinct(), day, "left_semi")).distinct()
-    rows = materialize(rows, "days")  # complete before the folder is written
+        rows = rows.unionByName(kept.join(rows.select(day).distinct(), day, "left_semi"))
+    rows = materialize(deal(rows, rows.columns, TASK_EVENTS).distinct(), "days")  # complete before the folder is written
     _replace_days(rows, day, folder)
     return rows
 

@@ -1,27 +1,31 @@
 """SentencePiece models on the tokenizers library.
 
 The model file (a protocol buffer) is parsed here and rebuilt as a tokenizer:
-normaliser, space marker, piece scores or merges, and byte fallback.
+normaliser, space marker, piece scores or merges, and byte fallback. Pieces never
+run on into the next word, so each different word of a block is encoded once.
 """
 
 from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.llm.blocks import Block, block_ids, map_docs
-from linkpulse.llm.packing import Encoder
 from linkpulse.sources.tables import read_table
 
 MARK = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNIGRAM = 1
+MOST_KEPT = 400_000  # words that a worker remembers
+LONGEST_KEPT = 64    # characters: longer ones seldom return, and would fill the memory
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -50,11 +54,34 @@ def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
         at += size
 
 
+class WordMemory:
+    """Token ids of words, each kept without the mark (``lead``) in front of it."""
+
+    def __init__(self, model, lead: str):
+        self.model, self.lead = model, lead
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(self.lead + word.replace(" ", MARK))]).tobytes()
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as little-endian unsigned 32-bit numbers."""
+        if len(self.known) > MOST_KEPT:
+            self.known.clear()
+        found = list(map(self.known.get, words))
+        for i, word in enumerate(words):
+            if found[i] is None:
+                found[i] = self._encode(word)
+                if len(word) <= LONGEST_KEPT:
+                    self.known[word] = found[i]
+        return found
+
+
 class PieceTokenizer:
     """Encodes and decodes texts like the SentencePiece model in ``path``."""
 
     def __init__(self, path: str):
-        from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+        from tokenizers import Regex, models, normalizers
         with open(path, "rb") as f:
             parts = list(fields(f.read()))
         self.pieces = []
@@ -71,19 +98,16 @@ class PieceTokenizer:
             model = models.Unigram([(p, s) for p, s, _ in self.pieces], unknown, fallback)
         else:
             model = models.BPE({p: i for i, (p, _, _) in enumerate(self.pieces)}, self._merges(),
-                               unk_token=self.pieces[unknown][0], fuse_unk=True, byte_fallback=fallback)
+                               unk_token=self.pieces[unknown][0], fuse_unk=True, byte_fallback=fallback,
+                               cache_capacity=0)
         steps = [normalizers.Precompiled(rules[2])] if rules.get(2) else []
         if self.squeeze:
             steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
-        steps += [normalizers.Prepend(MARK)] if self.prefix else []
-        self.tokenizer = Tokenizer(model)
-        self.tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-        self.tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*|[^{MARK}]+"), "isolated")
-        # Pieces never run on into the next word, so a word's ids can be kept.
-        self.memory = Encoder(self._ids, lead="" if self.prefix else " ")
+        self.normalizer = normalizers.Sequence(steps) if steps else None
+        self.memory = WordMemory(model, MARK if self.prefix else "")
         self.reference = None
-        self.bytes = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode() if kind == NORMAL else b""
-                      for p, _, kind in self.pieces]
+        self.bytes = pa.array([bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode() if kind == NORMAL else b""
+                               for p, _, kind in self.pieces], pa.binary())
 
     def _merges(self) -> list[tuple[str, str]]:
         """Pairs of pieces in the order in which they join: best joined piece first."""
@@ -96,18 +120,35 @@ class PieceTokenizer:
         return [(a, b) for *_, a, b in sorted(pairs)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text; the library spreads new words over its threads."""
-        return [np.frombuffer(self.memory.encode(t), "<u4") for t in texts]
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        """Token ids of each text."""
+        if self.normalizer:
+            texts = list(map(self.normalizer.normalize_str, texts))
+        lead = " " if self.prefix else ""
+        parts = [(lead + t.replace(MARK, " ")).encode() if t else b"" for t in texts]
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
+        # A word begins with the spaces before it, or with its text.
+        first = data == ord(" ")
+        first[1:] &= data[:-1] != ord(" ")
+        first[[end - len(p) for end, p in zip(ends, parts) if p]] = True
+        starts = np.flatnonzero(first)
+        if not len(starts):
+            return [np.empty(0, "<u4") for _ in texts]
+        offsets = np.append(starts, len(data)).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        known = self.memory.ids(pc.utf8_slice_codeunits(words.dictionary, len(lead)).to_pylist())
+        _, until, ids = pa.array(known, pa.large_binary()).take(words.indices).buffers()
+        cuts = np.frombuffer(until, np.int64)[np.searchsorted(starts, np.append(0, ends))] // 4
+        ids = np.frombuffer(ids or b"", "<u4")
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
     def agree(self, texts: list[str], found: list[np.ndarray]) -> list[bool]:
         """Whether the reference gives these ids for each whole text."""
-        return [ids.tolist() == other for ids, other in zip(found, self.reference.encode(texts, num_threads=1))]
+        return [np.array_equal(ids, self.reference.encode(t, out_type="numpy")) for ids, t in zip(found, texts)]
 
     def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        pieces = pa.LargeListArray.from_arrays([0, len(ids)], self.bytes.take(pa.array(ids)))
+        text = pc.binary_join(pieces, b"")[0].as_py().decode("utf-8", "replace")
         return text[1:] if self.prefix else text
 
     def plain(self, text: str) -> str:

@@ -94,6 +94,25 @@ def test_parity_is_of_the_returned_ids():
     assert tokenizer.agree(texts, tokenizer.encode(texts)) == [False, True]
 
 
+def test_each_different_word_is_encoded_once():
+    import sentencepiece
+    tokenizer = sentence_pieces.PieceTokenizer(sentence_pieces.default_model())
+    reference = sentencepiece.SentencePieceProcessor(model_file=sentence_pieces.default_model())
+    model, met = tokenizer.memory.model, []
+
+    class Counted:
+        def tokenize(self, word):
+            met.append(word)
+            return model.tokenize(word)
+
+    tokenizer.memory.model = Counted()
+    texts = ["the tide  is high", "the tide\n  is high ", "", " ", "▁ the ▁tide", "x" * 100] * 3
+    for _ in range(2):
+        assert [ids.tolist() for ids in tokenizer.encode(texts)] == [reference.encode(t) for t in texts]
+    assert {w for w in met if met.count(w) > 1} == {"▁" + "x" * 100}       # too long to be remembered
+    assert tokenizer.encode([]) == []
+
+
 def test_pieces_agree_with_the_reference(spark, data_root):
     odd = [None, "", " ", "  a  b ", "日本 x\ny\t<s> <0x41> é", "🙂" * 50, "w" * 3000, "trail \n"]
     frame = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(odd)], "doc_id long, text string, ids array<int>")
